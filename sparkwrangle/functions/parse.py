@@ -57,7 +57,7 @@ def parse_date_text(c: str | Column) -> Column:
         F.regexp_extract(text, DATE_TEXT, 3),
         F.regexp_extract(text, DATE_TEXT, 4),
     )
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(ymd, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(ymd, "yyyy-MM-dd"))
 
 
 def clamp(c: str | Column, lo, hi) -> Column:
