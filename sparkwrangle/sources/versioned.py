@@ -40,11 +40,11 @@ class VersionedTable:
         return commits[-1] if commits else None
 
     # -- data ------------------------------------------------------------
-    def read(self, schema_from: DataFrame | None = None) -> DataFrame:
+    def read(self, schema_from: DataFrame | None = None, include_base: bool = True) -> DataFrame:
         """The base plus every committed version's rows."""
         versions = [c["version"] for c in self.commits() if c.get("rows", 0) > 0]
         like = schema_from if schema_from is not None else self.base
-        parts = [] if self.base is None else [self.base]
+        parts = [] if (self.base is None or not include_base) else [self.base]
         for v in versions:
             parts.append(self.spark.read.parquet(f"{self.root}/data/v={v}"))
         if not parts:
@@ -56,6 +56,10 @@ class VersionedTable:
             out = out.unionByName(p.select(*out.columns))
         return out
 
+    def read_deltas(self, like: DataFrame) -> DataFrame:
+        """Only the rows the committed versions added, without the base."""
+        return self.read(schema_from=like, include_base=False)
+
     def commit(self, rows: DataFrame | None, record: dict) -> dict:
         """Write ``rows`` as the next version, then its log record. Returns the record."""
         last = self.last_commit()
