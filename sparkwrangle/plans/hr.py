@@ -72,3 +72,14 @@ def featured_employees(spark: SparkSession, tables_dir: str,
 def department_label(column: str = "department_name") -> F.Column:
     """The department name with NULL relabelled 'Unknown'."""
     return F.coalesce(F.col(column), F.lit(UNKNOWN))
+
+
+# Job titles of the stored employees table: the twelve valid titles and the
+# wrong (non-IT) titles its damaged rows carry.
+VALID_TITLES = [
+    "BI Developer", "Data Steward", "ETL Developer", "Help Desk Technician",
+    "IT Project Coordinator", "Mobile Developer", "Platform Engineer", "Security Analyst",
+    "Site Reliability Engineer", "Solutions Architect", "Storage Administrator",
+    "Test Automation Engineer",
+]
+WRONG_TITLES = ["Baker", "Beekeeper", "Bus Driver", "Florist", "Lifeguard", "Tailor"]
