@@ -16,6 +16,8 @@ INT32_MAX = 2147483647
 
 # Number text: optional sign, digits, optional fraction, optional exponent.
 NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# The same without an exponent: sign, whole digits, fraction digits.
+PLAIN_NUMBER_TEXT = r"^([+-]?)([0-9]+)(\.([0-9]*))?$"
 # Date text: yyyy-MM-dd or yyyy/MM/dd (one separator throughout), optionally
 # followed by 'T' and a time of day.
 DATE_TEXT = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
@@ -33,15 +35,25 @@ def is_number_text(c: str | Column) -> Column:
 def parse_number_text(c: str | Column, scale: int = 0) -> Column:
     """Parse number text and round half away from zero; anything else is NULL.
 
-    The result is a DOUBLE holding the rounded value. Rounding is done on a
-    DECIMAL so that '85000.5' and '0.49999999999999999' round exactly; values
-    too large for DECIMAL(38, 9) fall back to DOUBLE rounding, which only
-    matters for magnitudes far beyond any 32-bit clamp.
+    The result is a DOUBLE holding the rounded value. For plain decimal text
+    and ``scale`` 0 the rounding is exact, from the digits themselves (the
+    first fraction digit decides), so '0.49999999999999999' gives 0. Text
+    with an exponent is rounded as a DECIMAL(38, 18), and magnitudes too
+    large for that as a DOUBLE; both only differ from exact rounding far
+    beyond any 32-bit clamp or at the 18th decimal.
     """
     text = strip_whitespace(c)
-    exact = F.round(text.try_cast("decimal(38,9)"), scale).cast("double")
+    exact = F.round(text.try_cast("decimal(38,18)"), scale).cast("double")
     approx = F.round(text.try_cast("double"), scale)
-    return F.when(text.rlike(NUMBER_TEXT), F.coalesce(exact, approx))
+    value = F.coalesce(exact, approx)
+    if scale == 0:
+        whole = F.regexp_extract(text, PLAIN_NUMBER_TEXT, 2).try_cast("decimal(38,0)")
+        round_up = F.substring(F.regexp_extract(text, PLAIN_NUMBER_TEXT, 4), 1, 1) >= F.lit("5")
+        magnitude = whole + F.when(round_up, F.lit(1)).otherwise(F.lit(0))
+        signed = F.when(F.regexp_extract(text, PLAIN_NUMBER_TEXT, 1) == "-", -magnitude).otherwise(magnitude)
+        value = F.when(text.rlike(PLAIN_NUMBER_TEXT), F.coalesce(signed.cast("double"), approx)) \
+            .otherwise(value)
+    return F.when(text.rlike(NUMBER_TEXT), value)
 
 
 def parse_date_text(c: str | Column) -> Column:
