@@ -32,7 +32,7 @@ def is_number_text(c: str | Column) -> Column:
     return strip_whitespace(c).rlike(NUMBER_TEXT)
 
 
-def parse_number_text(c: str | Column, scale: int = 0) -> Column:
+def parse_number_text(c: str | Column, scale: int = 0, stripped: bool = False) -> Column:
     """Parse number text and round half away from zero; anything else is NULL.
 
     The result is a DOUBLE holding the rounded value. For plain decimal text
@@ -40,9 +40,10 @@ def parse_number_text(c: str | Column, scale: int = 0) -> Column:
     first fraction digit decides), so '0.49999999999999999' gives 0. Text
     with an exponent is rounded as a DECIMAL(38, 18), and magnitudes too
     large for that as a DOUBLE; both only differ from exact rounding far
-    beyond any 32-bit clamp or at the 18th decimal.
+    beyond any 32-bit clamp or at the 18th decimal. Pass ``stripped=True``
+    for text already stripped (see :func:`strip_columns`).
     """
-    text = strip_whitespace(c)
+    text = _col(c) if stripped else strip_whitespace(c)
     exact = F.round(text.try_cast("decimal(38,18)"), scale).cast("double")
     approx = F.round(text.try_cast("double"), scale)
     value = F.coalesce(exact, approx)
@@ -56,13 +57,13 @@ def parse_number_text(c: str | Column, scale: int = 0) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), value)
 
 
-def parse_date_text(c: str | Column) -> Column:
+def parse_date_text(c: str | Column, stripped: bool = False) -> Column:
     """Parse 'yyyy-MM-dd' or 'yyyy/MM/dd' text, optionally with a 'T' time, to DATE.
 
     The text is trimmed first. Impossible dates such as 2021-02-30, other
     layouts such as 'dd.MM.yyyy', and empty text give NULL.
     """
-    text = strip_whitespace(c)
+    text = _col(c) if stripped else strip_whitespace(c)
     ymd = F.concat_ws(
         "-",
         F.regexp_extract(text, DATE_TEXT, 1),
@@ -72,6 +73,17 @@ def parse_date_text(c: str | Column) -> Column:
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(ymd, "yyyy-MM-dd"))
 
 
+def strip_columns(df, columns, suffix: str = "__text"):
+    """Add a stripped copy of each text column in its own projection.
+
+    Parsing refers to its text many times, partly inside conditional
+    branches that Spark's common-subexpression elimination does not share;
+    a separate, already-stripped column makes the white-space regex run once
+    per value.
+    """
+    return df.select("*", *[strip_whitespace(c).alias(f"{c}{suffix}") for c in columns])
+
+
 def clamp(c: str | Column, lo, hi) -> Column:
     """Saturate to [lo, hi], keeping NULL as NULL (unlike least/greatest)."""
     x = _col(c)

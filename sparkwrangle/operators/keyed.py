@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwrangle.session import checkpoint_root
+from sparkwrangle.session import checkpoint_root, materialize
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -55,8 +55,8 @@ def number_rows(df: DataFrame, order: str | Sequence[str], target: str = "row_nu
     order = _names(order)
     checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = materialize(tagged, "numbered")
     tagged = tagged.withColumns({
         "_part": F.shiftright("_mid", 33),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),

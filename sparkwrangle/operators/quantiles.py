@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwrangle.session import checkpoint_root
+from sparkwrangle.session import checkpoint_root, materialize
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
@@ -39,7 +39,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt")))
     tagged = (counts.repartitionByRange(group, value).sortWithinPartitions(group, value)
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
+              .withColumn("_part", F.spark_partition_id()))
+    tagged = materialize(tagged, "ranked")
     part_totals = tagged.groupBy("_part", group).agg(F.sum("_cnt").alias("_tot"))
     offsets = part_totals.select(
         "_part", group,

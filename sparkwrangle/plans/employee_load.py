@@ -23,11 +23,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.keyed import first_per_key
-from sparkwrangle.session import checkpoint_root
+from sparkwrangle.session import checkpoint_root, materialize
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "position", "start_date", "salary",
                     "department_id", "is_dirty"]
@@ -41,6 +42,12 @@ class EmployeeLoadResult:
     inserted: DataFrame  # the seven employee columns, one row per new id
     bad_rows: DataFrame  # batch_id, seq, reason (distinct bad rows)
     rounds: int
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached intermediate once the results have been written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
@@ -53,6 +60,8 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     """
     spark = staged.sparkSession
     checkpoint_root(spark)
+    # Typed once: every branch below reads the written rows instead of re-parsing text.
+    staged = materialize(staged.select("batch_id", "seq", *EMPLOYEE_COLUMNS), "staged-employees")
     ids = existing_ids.select("employee_id")
     depts = department_ids.select("department_id")
 
@@ -63,19 +72,26 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     keyed = staged.where(F.col("employee_id").isNotNull())
     candidates = first_per_key(keyed.select("batch_id", "seq", *EMPLOYEE_COLUMNS),
                                ["batch_id", "employee_id"], "seq")
-    new_rows = candidates.join(ids, "employee_id", "left_anti")
+    # Reused by three branches below; kept (memory, then disk) until the caller releases it.
+    new_rows = candidates.join(ids, "employee_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
 
     orphans = (new_rows.where(F.col("department_id").isNotNull())
                .join(depts, "department_id", "left_anti")
-               .select("batch_id", "employee_id", "seq")).checkpoint()
+               .select("batch_id", "employee_id", "seq"))
+    orphans = materialize(orphans, "orphans")
+    decided_now = orphans.isEmpty()
+
+    def settle(df: DataFrame) -> DataFrame:
+        return df if decided_now else materialize(df, "load-state")
+
     orphan_ids = orphans.select("employee_id").distinct()
-    appearances = (new_rows.join(orphan_ids, "employee_id", "left_semi")
-                   .select("employee_id", "batch_id")
-                   .join(batches, "batch_id")).checkpoint()
+    appearances = settle(new_rows.join(orphan_ids, "employee_id", "left_semi")
+                         .select("employee_id", "batch_id")
+                         .join(batches, "batch_id"))
 
-    dependent = (orphans.select("batch_id").distinct().join(batches, "batch_id")
-                 .select("batch_id", F.when(F.col("null_key"), F.lit(REJECTED))
-                         .otherwise(F.lit(UNDECIDED)).alias("status"))).checkpoint()
+    dependent = settle(orphans.select("batch_id").distinct().join(batches, "batch_id")
+                       .select("batch_id", F.when(F.col("null_key"), F.lit(REJECTED))
+                               .otherwise(F.lit(UNDECIDED)).alias("status")))
 
     def evaluate(status: DataFrame) -> DataFrame:
         seen = (appearances.join(status, "batch_id", "left")
@@ -93,7 +109,7 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
 
     rounds = 0
     status = dependent
-    while True:
+    while not decided_now:
         undecided = status.where(F.col("status") == UNDECIDED).count()
         if undecided == 0 or rounds >= max_rounds:
             break
@@ -105,8 +121,9 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
             F.when(F.col("status") != UNDECIDED, F.col("status"))
             .when(F.col("any_bad"), F.lit(REJECTED))
             .when(F.col("all_skipped"), F.lit(ACCEPTED))
-            .otherwise(F.lit(UNDECIDED)).alias("status"))).checkpoint()
-    if status.where(F.col("status") == UNDECIDED).count():
+            .otherwise(F.lit(UNDECIDED)).alias("status")))
+        status = materialize(status, "load-status")
+    if not decided_now and status.where(F.col("status") == UNDECIDED).count():
         raise RuntimeError("employee batches did not settle")
 
     decided = (batches.join(status, "batch_id", "left").select(
@@ -122,7 +139,7 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     orphan_bad = (evaluate(status).where("bad").select("batch_id", "seq")
                   .withColumn("reason", F.lit("unknown_department")))
     bad_rows = null_rows.unionByName(orphan_bad)
-    return EmployeeLoadResult(decided, inserted, bad_rows, rounds)
+    return EmployeeLoadResult(decided, inserted, bad_rows, rounds, new_rows)
 
 
 def summarize_bad_rows(bad_rows: DataFrame, staged: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ class EmployeeLoader:
         self.table.write_side("rejected", rejected, version)
         record = self.table.commit(result.inserted, {
             "last_batch": int(last), "rows_before": rows_before, "rounds": result.rounds})
+        result.release()
         record["rows_after"] = rows_before + record["rows"]
         return record
 

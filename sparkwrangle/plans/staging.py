@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwrangle.functions.parse import (INT32_MAX, INT32_MIN, clamp_to_int32, parse_date_text,
-                                          parse_number_text)
+                                          parse_number_text, strip_columns)
 from sparkwrangle.sources.tables import read_table
 
 EMPLOYEE_FEED_REQUIRED = ["employee_id", "name", "position", "start_date", "salary",
@@ -33,9 +33,22 @@ def _as_text(df: DataFrame, name: str) -> Column:
     return F.col(name) if isinstance(df.schema[name].dataType, T.StringType) else F.col(name).cast("string")
 
 
+TEXT = "__text"
+
+
+def _is_text(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, T.StringType)
+
+
+def _with_stripped(df: DataFrame, names) -> DataFrame:
+    return strip_columns(df, [n for n in names if _is_text(df, n)], TEXT)
+
+
 def _number(df: DataFrame, name: str) -> Column:
     """A numeric column as a rounded DOUBLE: text is parsed, numbers are rounded."""
-    if isinstance(df.schema[name].dataType, T.StringType):
+    if _is_text(df, name):
+        if f"{name}{TEXT}" in df.columns:
+            return parse_number_text(f"{name}{TEXT}", stripped=True)
         return parse_number_text(name)
     value = F.col(name).cast("double")
     return F.round(F.when(~F.isnan(value), value), 0)
@@ -47,6 +60,8 @@ def _date(df: DataFrame, name: str) -> Column:
         return F.col(name)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(name)
+    if f"{name}{TEXT}" in df.columns:
+        return parse_date_text(f"{name}{TEXT}", stripped=True)
     return parse_date_text(_as_text(df, name))
 
 
@@ -58,7 +73,8 @@ def stage_employee_rows(feed: DataFrame) -> DataFrame:
     start_date: 'yyyy-MM-dd' or 'yyyy/MM/dd' text, optionally with a time.
     A NULL is_dirty becomes false. name and position are kept as sent.
     """
-    df = conform_schema(feed, EMPLOYEE_FEED_REQUIRED, keep=["seq", "batch_id"])
+    df = _with_stripped(conform_schema(feed, EMPLOYEE_FEED_REQUIRED, keep=["seq", "batch_id"]),
+                        ["salary", "start_date", "department_id"])
     return df.select(
         *[c for c in ("seq", "batch_id") if c in df.columns],
         clamp_to_int32(F.col("employee_id"), "bigint").alias("employee_id"),
@@ -73,16 +89,18 @@ def stage_employee_rows(feed: DataFrame) -> DataFrame:
 
 def employee_text_defects(feed: DataFrame) -> DataFrame:
     """Per raw row: whether its salary or start_date text is present but does not parse."""
-    return feed.select(
+    df = _with_stripped(feed, ["salary", "start_date"])
+    return df.select(
         "seq", "batch_id",
-        (F.col("salary").isNotNull() & _number(feed, "salary").isNull()).alias("bad_salary_text"),
-        (F.col("start_date").isNotNull() & _date(feed, "start_date").isNull()).alias("bad_date_text"),
+        (F.col("salary").isNotNull() & _number(df, "salary").isNull()).alias("bad_salary_text"),
+        (F.col("start_date").isNotNull() & _date(df, "start_date").isNull()).alias("bad_date_text"),
     )
 
 
 def stage_project_rows(feed: DataFrame) -> DataFrame:
     """seq, batch_id and the project columns, typed; a budget outside 32 bits is NULL."""
-    df = conform_schema(feed, PROJECT_FEED_REQUIRED, keep=["seq", "batch_id"])
+    df = _with_stripped(conform_schema(feed, PROJECT_FEED_REQUIRED, keep=["seq", "batch_id"]),
+                        ["start_date", "end_date", "budget"])
     budget = _number(df, "budget")
     return df.select(
         *[c for c in ("seq", "batch_id") if c in df.columns],

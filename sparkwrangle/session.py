@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -61,3 +62,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in root:
         root = os.path.abspath(root)
     return f"{root.rstrip('/')}/sparkwrangle/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan only
+    once (a reliable checkpoint recomputes an uncached plan to write it), and
+    the files live in the shared folder, so a lost executor costs nothing.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -21,10 +21,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._commits: list[dict] | None = None
 
     # -- log -------------------------------------------------------------
     def commits(self) -> list[dict]:
-        """Committed log records, oldest first (one small row per commit)."""
+        """Committed log records, oldest first (one small row per commit).
+
+        The log is read once per instance and then kept up to date by
+        :meth:`commit`; one writer at a time is assumed.
+        """
+        if self._commits is None:
+            self._commits = self._read_log()
+        return list(self._commits)
+
+    def _read_log(self) -> list[dict]:
         try:
             log = self.spark.read.text(f"{self.root}/_log/*")
             rows = log.collect()
@@ -73,6 +83,7 @@ class VersionedTable:
         line = json.dumps(record, default=str)
         (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/_log/{version:09d}"))
+        self._commits = self.commits() + [record]
         return record
 
     def write_side(self, name: str, df: DataFrame, version: int) -> None:

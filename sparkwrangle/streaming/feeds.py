@@ -18,6 +18,7 @@ from sparkwrangle.operators.keyed import first_per_key
 from sparkwrangle.plans.employee_load import EMPLOYEE_COLUMNS
 from sparkwrangle.plans.loads import EmployeeLoader, classify_assignments, upsert_projects
 from sparkwrangle.plans.staging import employee_text_defects, stage_employee_rows, stage_project_rows
+from sparkwrangle.session import materialize
 from sparkwrangle.sources.versioned import VersionedTable
 
 
@@ -178,7 +179,7 @@ def batch_quality_handler(spark: SparkSession, root: str, departments: DataFrame
         if _committed(seen.table, epoch_id):
             return
         staged = stage_employee_rows(batch)
-        fresh = seen.new_rows(staged, staged).checkpoint()
+        fresh = materialize(seen.new_rows(staged, staged), "fresh-rows")
         if not _committed(partials, epoch_id):
             raw = employee_text_defects(batch).groupBy("batch_id").agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -210,11 +211,12 @@ def assignments_per_day_handler(spark: SparkSession, root: str):
         if _committed(seen.table, epoch_id):
             return
         rows = batch.select("seq", "employee_id", "project_id", "assigned_at")
-        fresh = seen.new_rows(rows, rows).withColumn("day", F.to_date("assigned_at")).checkpoint()
+        fresh = materialize(seen.new_rows(rows, rows).withColumn("day", F.to_date("assigned_at")),
+                            "fresh-rows")
         new_pairs = (fresh.where(F.col("employee_id").isNotNull()).select("day", "employee_id")
                      .distinct()
-                     .join(pairs.read(schema_from=pair_like), ["day", "employee_id"], "left_anti")
-                     ).checkpoint()
+                     .join(pairs.read(schema_from=pair_like), ["day", "employee_id"], "left_anti"))
+        new_pairs = materialize(new_pairs, "fresh-pairs")
         if not _committed(partials, epoch_id):
             counts = fresh.groupBy("day").agg(
                 F.count(F.lit(1)).alias("assignments"),
