@@ -111,6 +111,45 @@ def filter_out_of_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
     return df.where((value < F.lit(lo)) | (value > F.lit(hi)))
 
 
+def flag_numeric_range(df: DataFrame, column: str, lo, hi, flag: str | None = None) -> DataFrame:
+    """Flag values outside [lo, hi] (never NULL) and blank them; NULL stays NULL, unflagged."""
+    flag = flag or f"issue_invalid_{column}"
+    value = coerce_numeric(df, column)
+    bad = out_of_range(value, lo, hi)
+    return df.withColumns({flag: bad, column: F.when(~bad, value)})
+
+
+def flag_date_range(df: DataFrame, column: str, lo: dt.date, hi: dt.date,
+                    flag: str | None = None) -> DataFrame:
+    """Flag dates outside [lo, hi] (never NULL) and blank them."""
+    flag = flag or f"issue_invalid_{column}"
+    day = coerce_date(df, column)
+    bad = out_of_range(day, lo, hi)
+    return df.withColumns({flag: bad, column: F.when(~bad, day)})
+
+
+def impute_median(df: DataFrame, column: str, as_type: str = "int",
+                  fallback: float | None = None) -> DataFrame:
+    """Fill NULLs with the exact median of the column, then truncate the column to ``as_type``.
+
+    An even count takes the mean of the middle pair. Fails at run time when
+    there is nothing to take a median of, unless ``fallback`` is given.
+    """
+    value = coerce_numeric(df, column)
+    median = df.select(F.median(value)).scalar()
+    if fallback is not None:
+        median = F.coalesce(median, F.lit(float(fallback)))
+    median = F.coalesce(median, F.raise_error(F.lit(f"no value to take the median of in {column}"))
+                        .cast("double"))
+    return df.withColumn(column, F.coalesce(value, median).cast(as_type))
+
+
+def impute_mode(df: DataFrame, column: str, fallback=None) -> DataFrame:
+    """Fill NULLs with the commonest value (ties to the smallest), else ``fallback``."""
+    mode = df.select(F.mode(F.col(column), True)).scalar()
+    return df.withColumn(column, F.coalesce(F.col(column), mode, F.lit(fallback)))
+
+
 # --- the whole cleaning sequence --------------------------------------------
 
 @dataclass(frozen=True)

@@ -107,3 +107,13 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, id_column: str, order:
     numbered = number_rows(fresh, "_order", target="_id", start=base + F.lit(1))
     numbered = numbered.withColumn(id_column, F.col("_id").cast(id_type)).drop("_id", "_order")
     return existing.unionByName(numbered.select(*existing.columns)).select(*target.columns)
+
+
+def add_column_default(df: DataFrame, name: str, default, data_type: str) -> DataFrame:
+    """Add a column with a default if it is absent; an existing column is left alone.
+
+    Old rows take the default, as a column added with a DEFAULT does.
+    """
+    if name in df.columns:
+        return df
+    return df.withColumn(name, F.lit(default).cast(data_type))

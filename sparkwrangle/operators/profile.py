@@ -82,12 +82,14 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
 def most_common(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: distinct non-NULL values, the commonest (ties to the smallest) and its count.
 
-    Two aggregates instead of a window, so a group with many distinct values
+    ``group`` must have few values (the per-group maxima are broadcast). Two
+    aggregates instead of a window, so a group with many distinct values
     is still combined map-side rather than sorted in one task.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy(group).agg(F.max("_n").alias("_max"), F.count(F.lit(1)).alias("unique"))
-    top = (counts.join(best, group).where(F.col("_n") == F.col("_max"))
+    # One row per group; callers group by something small (such as column names).
+    top = (counts.join(F.broadcast(best), group).where(F.col("_n") == F.col("_max"))
            .groupBy(group).agg(F.min(value).alias("top"), F.first("_max").alias("freq"),
                                F.first("unique").alias("unique")))
     return top

@@ -40,7 +40,7 @@ def projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "projects", PROJECT_COLUMNS)
 
 
-def join_departments(emp: DataFrame, dept: DataFrame) -> DataFrame:
+def join_departments(emp: DataFrame, dept: DataFrame, keep_id: bool = False) -> DataFrame:
     """Every employee with its department's name, location and budget (NULL if none).
 
     A left join on department_id; the dimension is small, so Spark's size
@@ -48,7 +48,8 @@ def join_departments(emp: DataFrame, dept: DataFrame) -> DataFrame:
     is never shuffled.
     """
     d = dept.select("department_id", "department_name", "location", "budget")
-    return emp.join(d, "department_id", "left").select(*JOINED_COLUMNS)
+    extra = ["department_id"] if keep_id else []
+    return emp.join(d, "department_id", "left").select(*JOINED_COLUMNS, *extra)
 
 
 def joined_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +57,11 @@ def joined_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_departments(employees(spark, tables_dir), departments(spark, tables_dir))
 
 
-def cleaned_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_records(joined_employees(spark, tables_dir), HR_RULES)
+def cleaned_employees(spark: SparkSession, tables_dir: str, keep_department_id: bool = False) -> DataFrame:
+    """Cleaned joined employees; ``keep_department_id`` also carries the raw department id."""
+    joined = join_departments(employees(spark, tables_dir), departments(spark, tables_dir),
+                              keep_id=keep_department_id)
+    return clean_records(joined, HR_RULES)
 
 
 def featured_employees(spark: SparkSession, tables_dir: str,

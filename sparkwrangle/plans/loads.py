@@ -184,7 +184,6 @@ def feed_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = F.struct("name", "position", "start_date", "salary", "department_id", "is_dirty")
     per_id = feed.groupBy("employee_id").agg(
         F.count_distinct("seq").alias("sends"),
-        F.count_distinct(F.xxhash64(version)).alias("_vh"),
         F.min("seq").alias("first_seq"))
     # Distinct versions, counted exactly: NULL fields compare equal inside a struct.
     versions = (feed.select("employee_id", version.alias("v")).distinct()

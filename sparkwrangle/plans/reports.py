@@ -77,16 +77,13 @@ def department_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def department_payroll_vs_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every department's cleaned payroll against its budget, departments without staff included.
 
-    Salaries are summed per department_id first (one partial aggregate), and
-    only then joined to the small department table.
+    Salaries are summed per department_id first (one partial aggregate over
+    the cleaned rows, which keep the raw department id), and only then joined
+    to the department table.
     """
-    emp = hr.employees(spark, tables_dir)
     dept = hr.departments(spark, tables_dir)
-    cleaned = hr.cleaned_employees(spark, tables_dir)
-    # The cleaned frame carries names, not ids; re-attach the id by employee.
-    per_emp = cleaned.select("employee_id", "salary").join(
-        emp.select("employee_id", "department_id"), "employee_id")
-    payroll = per_emp.where(F.col("department_id").isNotNull()).groupBy("department_id").agg(
+    cleaned = hr.cleaned_employees(spark, tables_dir, keep_department_id=True)
+    payroll = cleaned.where(F.col("department_id").isNotNull()).groupBy("department_id").agg(
         F.count(F.lit(1)).alias("employees"), F.sum(F.col("salary").cast("long")).alias("payroll"))
     out = dept.join(payroll, "department_id", "left")
     return out.select(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions import clamp_to_int32, parse_date_text, parse_number_text, title_case_letter_runs
 from sparkwrangle.operators import keyed, profile, reshape
-from sparkwrangle.operators.clean import CleaningRules, clean_records
+from sparkwrangle.operators.clean import (CleaningRules, clean_records, flag_date_range,
+                                          flag_numeric_range, impute_median, impute_mode)
 from sparkwrangle.operators.constraints import orphans
 from sparkwrangle.operators.features import min_max_scale, years_of_service
 from sparkwrangle.operators.quantiles import exact_quantiles
@@ -192,3 +193,24 @@ def test_dirty_count_half_to_even():
     assert dirty_count(500, 0.20) == 100
     assert dirty_count(10, 0.25) == 2
     assert dirty_count(10, 0.35) == 4
+
+
+def test_single_range_flags_and_imputation(spark):
+    df = spark.createDataFrame([(59999, D(2014, 12, 31)), (60000, D(2015, 1, 1)), (200000, D(2024, 12, 31)),
+                                (200001, D(2025, 1, 1)), (None, None)], "salary int, start_date date")
+    flagged = flag_date_range(flag_numeric_range(df, "salary", 60000, 200000),
+                              "start_date", D(2015, 1, 1), D(2024, 12, 31))
+    rows = flagged.collect()
+    assert [r.issue_invalid_salary for r in rows] == [True, False, False, True, False]
+    assert [r.issue_invalid_start_date for r in rows] == [True, False, False, True, False]
+    filled = impute_mode(impute_median(flagged, "salary"), "start_date", D(2019, 1, 1)).collect()
+    assert [r.salary for r in filled] == [130000, 60000, 200000, 130000, 130000]
+    assert filled[0].start_date == D(2015, 1, 1)
+
+
+def test_add_column_default(spark):
+    from sparkwrangle.operators.keyed import add_column_default
+    df = spark.createDataFrame([(1,)], "k int")
+    out = add_column_default(df, "is_dirty", False, "boolean")
+    assert out.first().is_dirty is False
+    assert add_column_default(out, "is_dirty", True, "boolean").first().is_dirty is False
