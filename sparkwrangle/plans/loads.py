@@ -20,7 +20,8 @@ from sparkwrangle.operators.keyed import first_per_key, last_per_key, upsert
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.employee_load import (EMPLOYEE_COLUMNS, resolve_employee_batches,
                                               summarize_bad_rows)
-from sparkwrangle.plans.staging import employee_text_defects, stage_employee_rows, stage_project_rows
+from sparkwrangle.plans.staging import (employee_text_defects, project_text_defects, stage_employee_rows,
+                                        stage_project_rows)
 from sparkwrangle.session import new_work_dir
 from sparkwrangle.sources.tables import read_table
 from sparkwrangle.sources.versioned import VersionedTable
@@ -309,3 +310,28 @@ def check_foreign_keys_assignments(spark: SparkSession, tables_dir: str) -> Data
     feed, emp, proj = assignment_inputs(spark, tables_dir)
     return (classify_assignments(feed, emp, proj).where("missing_employee OR missing_project")
             .select("seq", "employee_id", "project_id", "missing_employee", "missing_project"))
+
+
+def project_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project feed batch: rows, distinct rows, unparseable texts, missing required values,
+    names already stored, and whether the upsert accepts the batch.
+
+    Unparseable texts are counted over all rows (non-NULL text that gives
+    NULL, an out-of-range budget included); the rest over distinct rows.
+    """
+    feed = read_table(spark, tables_dir, "project_feed")
+    staged = stage_project_rows(feed)
+    text = project_text_defects(feed).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("bad_budget_text").alias("bad_budget_text"),
+        F.count_if("bad_date_text").alias("bad_date_text"))
+    stored = hr.projects(spark, tables_dir).select("project_name", F.lit(True).alias("_stored"))
+    distinct = staged.dropDuplicates(["seq"]).join(stored, "project_name", "left")
+    missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(True)) for c in PROJECT_REQUIRED], F.lit(False))
+    per = distinct.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(missing).alias("missing_required"),
+        F.count_if(F.col("_stored").isNotNull()).alias("stored_names"))
+    return text.join(per, "batch_id").select(
+        "batch_id", "rows", "distinct_rows", "bad_budget_text", "bad_date_text", "missing_required",
+        "stored_names", (F.col("missing_required") == 0).alias("accepted"))

@@ -97,6 +97,16 @@ def employee_text_defects(feed: DataFrame) -> DataFrame:
     )
 
 
+def project_text_defects(feed: DataFrame) -> DataFrame:
+    """Per raw row: whether its budget or a date text is present but gives NULL."""
+    df = _with_stripped(feed, ["start_date", "end_date", "budget"])
+    budget = _number(df, "budget")
+    bad_budget = F.col("budget").isNotNull() & ~F.coalesce(budget.between(INT32_MIN, INT32_MAX), F.lit(False))
+    bad_date = ((F.col("start_date").isNotNull() & _date(df, "start_date").isNull())
+                | (F.col("end_date").isNotNull() & _date(df, "end_date").isNull()))
+    return df.select("seq", "batch_id", bad_budget.alias("bad_budget_text"), bad_date.alias("bad_date_text"))
+
+
 def stage_project_rows(feed: DataFrame) -> DataFrame:
     """seq, batch_id and the project columns, typed; a budget outside 32 bits is NULL."""
     df = _with_stripped(conform_schema(feed, PROJECT_FEED_REQUIRED, keep=["seq", "batch_id"]),

@@ -51,12 +51,17 @@ class VersionedTable:
 
     # -- data ------------------------------------------------------------
     def read(self, schema_from: DataFrame | None = None, include_base: bool = True) -> DataFrame:
-        """The base plus every committed version's rows."""
+        """The base plus every committed version's rows.
+
+        All versions are read by one multi-path scan, so the plan stays a
+        single scan however many versions a long-running stream has committed.
+        """
         versions = [c["version"] for c in self.commits() if c.get("rows", 0) > 0]
         like = schema_from if schema_from is not None else self.base
         parts = [] if (self.base is None or not include_base) else [self.base]
-        for v in versions:
-            parts.append(self.spark.read.parquet(f"{self.root}/data/v={v}"))
+        if versions:
+            paths = [f"{self.root}/data/v={v}" for v in versions]
+            parts.append(self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths).drop("v"))
         if not parts:
             if like is None:
                 raise ValueError(f"nothing committed under {self.root}")
@@ -91,19 +96,12 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
 
     def read_side(self, name: str, like: DataFrame) -> DataFrame:
+        """A side output over every committed version (one multi-path scan)."""
         versions = [c["version"] for c in self.commits()]
-        parts = []
-        for v in versions:
-            try:
-                parts.append(self.spark.read.parquet(f"{self.root}/{name}/v={v}"))
-            except Exception:
-                continue
-        if not parts:
+        if not versions:
             return like.limit(0)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        paths = [f"{self.root}/{name}/v={v}" for v in versions]
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("v")
 
 
 def max_or_none(df: DataFrame, column: str):
