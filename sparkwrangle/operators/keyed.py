@@ -117,3 +117,15 @@ def add_column_default(df: DataFrame, name: str, default, data_type: str) -> Dat
     if name in df.columns:
         return df
     return df.withColumn(name, F.lit(default).cast(data_type))
+
+
+def keys_present(table: DataFrame, probe: DataFrame, keys) -> DataFrame:
+    """The distinct ``keys`` of ``table`` that also occur in ``probe``.
+
+    A semi join on the probe's distinct keys: when the probe (one micro-batch,
+    one feed) is small next to the table, adaptive execution broadcasts the
+    probe's keys and the table is scanned once instead of shuffled.
+    """
+    keys = _names(keys)
+    wanted = probe.select(*keys).distinct()
+    return table.select(*keys).join(wanted, keys, "left_semi").distinct()

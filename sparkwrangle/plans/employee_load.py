@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators.keyed import first_per_key
+from sparkwrangle.operators.keyed import first_per_key, keys_present
 from sparkwrangle.session import checkpoint_root, materialize
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "position", "start_date", "salary",
@@ -72,8 +72,12 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     keyed = staged.where(F.col("employee_id").isNotNull())
     candidates = first_per_key(keyed.select("batch_id", "seq", *EMPLOYEE_COLUMNS),
                                ["batch_id", "employee_id"], "seq")
+    # Only stored ids that this feed sends matter: reduce the stored side with a semi
+    # join on the feed's ids first, so a small batch against a large table is a probe
+    # of the table (the feed's id set can be broadcast) rather than a shuffle of it.
+    known = keys_present(ids, keyed, "employee_id")
     # Reused by three branches below; kept (memory, then disk) until the caller releases it.
-    new_rows = candidates.join(ids, "employee_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    new_rows = candidates.join(known, "employee_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
 
     orphans = (new_rows.where(F.col("department_id").isNotNull())
                .join(depts, "department_id", "left_anti")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators.keyed import first_per_key, last_per_key, upsert
+from sparkwrangle.operators.keyed import first_per_key, keys_present, last_per_key, upsert
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.employee_load import (EMPLOYEE_COLUMNS, resolve_employee_batches,
                                               summarize_bad_rows)
@@ -59,18 +59,17 @@ class EmployeeLoader:
         if last is None:
             return None
         current = self.table.read()
-        rows_before = current.count()
+        prior = self.table.last_commit()
+        rows_before = prior["rows_after"] if prior and "rows_after" in prior else current.count()
         result = resolve_employee_batches(todo, current.select("employee_id"),
                                           self.departments.select("department_id"))
         rejected = summarize_bad_rows(result.bad_rows, todo)
-        prior = self.table.last_commit()
         version = (prior["version"] + 1) if prior else 1
         self.table.write_side("batches", result.batches, version)
         self.table.write_side("rejected", rejected, version)
         record = self.table.commit(result.inserted, {
             "last_batch": int(last), "rows_before": rows_before, "rounds": result.rounds})
         result.release()
-        record["rows_after"] = rows_before + record["rows"]
         return record
 
     def read(self) -> DataFrame:
@@ -268,8 +267,8 @@ def classify_assignments(feed: DataFrame, employee_ids: DataFrame, project_ids:
     by adaptive execution when one project holds a large share of the rows.
     """
     rows = feed.dropDuplicates(["seq"])
-    emp = employee_ids.select("employee_id", F.lit(True).alias("_emp"))
-    proj = project_ids.select("project_id", F.lit(True).alias("_proj"))
+    emp = keys_present(employee_ids, rows, "employee_id").withColumn("_emp", F.lit(True))
+    proj = keys_present(project_ids, rows, "project_id").withColumn("_proj", F.lit(True))
     flagged = rows.join(emp, "employee_id", "left").join(proj, "project_id", "left")
     return flagged.select(
         "seq", "employee_id", "project_id", "role_on_project", "assigned_at",

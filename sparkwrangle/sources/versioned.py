@@ -85,6 +85,8 @@ class VersionedTable:
             record["rows"] = self.spark.read.parquet(f"{self.root}/data/v={version}").count()
         else:
             record["rows"] = 0
+        if "rows_before" in record:
+            record["rows_after"] = record["rows_before"] + record["rows"]
         line = json.dumps(record, default=str)
         (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/_log/{version:09d}"))

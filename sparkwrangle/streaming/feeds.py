@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators.keyed import first_per_key
+from sparkwrangle.operators.keyed import first_per_key, keys_present
 from sparkwrangle.plans.employee_load import EMPLOYEE_COLUMNS
 from sparkwrangle.plans.loads import EmployeeLoader, classify_assignments, upsert_projects
 from sparkwrangle.plans.staging import employee_text_defects, stage_employee_rows, stage_project_rows
@@ -154,7 +154,7 @@ class SeenRows:
     def new_rows(self, batch: DataFrame, like: DataFrame) -> DataFrame:
         """Rows of ``batch`` whose seq has not been received before, once each."""
         distinct = batch.dropDuplicates(["seq"])
-        seen = self.table.read(schema_from=like).select("seq")
+        seen = keys_present(self.table.read(schema_from=like), distinct, "seq")
         return distinct.join(seen, "seq", "left_anti")
 
 
