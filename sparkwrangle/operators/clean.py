@@ -1,6 +1,6 @@
 """Cleaning with audit flags: missing values, ranges, imputation and text.
 
-The order of the steps is part of the contract:
+The order of the steps matters:
 
 1. Missing flags are taken from the input, before any parsing, so a value
    that fails to parse is imputed without a missing flag.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.operators.keyed import number_rows
 
+__all__ = ["MAX_PIVOT_LABELS", "axis_labels", "distinct_axis", "group_mean", "matrix_to_long",
+           "number_rows", "pivot_mean"]
+
 # Spark's own ceiling on pivot labels; a matrix axis beyond it is an error.
 MAX_PIVOT_LABELS = 10000
 

@@ -83,9 +83,12 @@ def select_dirty_rows(df: DataFrame, key: str, fraction: float, seed: int,
     return ranked.select(key, (F.col("_rank") <= F.lit(k)).alias(target))
 
 
+# Default wrong (non-IT) job titles for the 'title' defect.
+DEFAULT_WRONG_TITLES = ("Chef", "Cashier", "Delivery Driver", "Nurse", "Teacher", "Pilot")
+
+
 def inject_defects(df: DataFrame, marked: Column, seed: int, key: str = "employee_id",
-                   wrong_titles: Sequence[str] = ("Chef", "Cashier", "Delivery Driver", "Nurse",
-                                                  "Teacher", "Pilot")) -> DataFrame:
+                   wrong_titles: Sequence[str] = DEFAULT_WRONG_TITLES) -> DataFrame:
     """Damage marked rows with one of five equally likely defect kinds.
 
     'missing' blanks each of name, position, start_date and salary with
@@ -132,7 +135,7 @@ def generate_records(spark: SparkSession, n: int, valid_titles: Sequence[str],
     Clean rows have a name, a valid title, a start date in 2015..2024 and a
     salary in 60000..200000. department_id is drawn from ``department_ids``
     (one column ``department_id``), or NULL when none are given; the ids are
-    numbered in parallel and joined by index, so no list reaches the driver.
+    numbered in parallel and joined by index, so the id list is never collected.
     """
     lo, hi = id_range
     m = hi - lo + 1

@@ -47,23 +47,23 @@ class EmployeeLoader:
 
     def pending(self, staged: DataFrame, through_batch=None) -> DataFrame:
         done = self.last_batch()
-        todo = staged if done is None else staged.where(F.col("batch_id") > F.lit(done))
+        pending_rows = staged if done is None else staged.where(F.col("batch_id") > F.lit(done))
         if through_batch is not None:
-            todo = todo.where(F.col("batch_id") <= F.lit(through_batch))
-        return todo
+            pending_rows = pending_rows.where(F.col("batch_id") <= F.lit(through_batch))
+        return pending_rows
 
     def apply(self, staged: DataFrame, through_batch=None) -> dict | None:
         """Commit every pending batch of ``staged`` (up to ``through_batch``)."""
-        todo = self.pending(staged, through_batch)
-        last = todo.agg(F.max("batch_id")).first()[0]
+        pending_rows = self.pending(staged, through_batch)
+        last = pending_rows.agg(F.max("batch_id")).first()[0]
         if last is None:
             return None
         current = self.table.read()
         prior = self.table.last_commit()
         rows_before = prior["rows_after"] if prior and "rows_after" in prior else current.count()
-        result = resolve_employee_batches(todo, current.select("employee_id"),
+        result = resolve_employee_batches(pending_rows, current.select("employee_id"),
                                           self.departments.select("department_id"))
-        rejected = summarize_bad_rows(result.bad_rows, todo)
+        rejected = summarize_bad_rows(result.bad_rows, pending_rows)
         version = (prior["version"] + 1) if prior else 1
         self.table.write_side("batches", result.batches, version)
         self.table.write_side("rejected", rejected, version)

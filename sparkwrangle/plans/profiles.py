@@ -12,6 +12,7 @@ from sparkwrangle.operators.quantiles import exact_quantiles
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.hr import department_label
 from sparkwrangle.plans.staging import stage_employee_rows
+from sparkwrangle.session import materialize
 from sparkwrangle.sources.tables import read_table
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -88,8 +89,13 @@ def describe(df: DataFrame) -> DataFrame:
 
 
 def describe_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary statistics for every column of the featured employees."""
-    return describe(hr.featured_employees(spark, tables_dir))
+    """Summary statistics for every column of the featured employees.
+
+    The featured rows are written once first: describe reads them in three
+    passes, and each pass would otherwise redo the join, the cleaning
+    statistics and the scaling range.
+    """
+    return describe(materialize(hr.featured_employees(spark, tables_dir), "featured-employees"))
 
 
 def salary_quartiles_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:

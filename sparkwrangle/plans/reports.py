@@ -197,15 +197,26 @@ def position_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sorted labels of the three report axes: department, position, start_year."""
-    df = hr.featured_employees(spark, tables_dir).select(
-        "department_name", "position", "start_year")
-    dept = reshape.distinct_axis(df, F.col("department_name"), null_label=UNKNOWN)
-    pos = reshape.distinct_axis(df, F.col("position"))
-    year = reshape.distinct_axis(df, F.col("start_year").cast("string"), order=F.col("start_year"))
-    return (dept.select(F.lit("department").alias("axis"), "ordinal", "label")
-            .unionByName(pos.select(F.lit("position").alias("axis"), "ordinal", "label"))
-            .unionByName(year.select(F.lit("start_year").alias("axis"), "ordinal", "label")))
+    """Sorted labels of the three report axes: department, position, start_year.
+
+    All three axes are numbered in one distributed pass, ordered by (axis,
+    year, label); each label's ordinal is its number minus the axis's first
+    number, plus one.
+    """
+    df = hr.featured_employees(spark, tables_dir)
+    labels = df.select(F.inline(F.array(
+        F.struct(F.lit("department").alias("axis"), F.lit(None).cast("int").alias("year"),
+                 department_label().alias("label")),
+        F.struct(F.lit("position").alias("axis"), F.lit(None).cast("int").alias("year"),
+                 F.col("position").alias("label")),
+        F.struct(F.lit("start_year").alias("axis"), F.col("start_year").alias("year"),
+                 F.col("start_year").cast("string").alias("label")),
+    ))).where(F.col("label").isNotNull()).distinct()
+    numbered = reshape.number_rows(labels, ["axis", "year", "label"], target="_n")
+    first = numbered.groupBy("axis").agg(F.min("_n").alias("_first"))
+    # One row per axis: three rows.
+    return numbered.join(F.broadcast(first), "axis").select(
+        "axis", (F.col("_n") - F.col("_first") + 1).cast("int").alias("ordinal"), "label")
 
 
 # --- stored dimensions ------------------------------------------------------

@@ -95,11 +95,11 @@ class ProjectSnapshots:
 
     def apply(self, staged: DataFrame) -> None:
         done = self.last_batch()
-        todo = staged if done is None else staged.where(F.col("batch_id") > F.lit(done))
-        last = todo.agg(F.max("batch_id")).first()[0]
+        pending_rows = staged if done is None else staged.where(F.col("batch_id") > F.lit(done))
+        last = pending_rows.agg(F.max("batch_id")).first()[0]
         if last is None:
             return
-        merged = upsert_projects(self.current(), todo)
+        merged = upsert_projects(self.current(), pending_rows)
         self.table.commit(merged, {"last_batch": int(last)})
 
 
