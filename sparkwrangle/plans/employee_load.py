@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.keyed import first_per_key, keys_present
-from sparkwrangle.session import checkpoint_root, materialize
+from sparkwrangle.session import checkpoint_root, materialize, remove_made
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "position", "start_date", "salary",
                     "department_id", "is_dirty"]
@@ -43,11 +43,19 @@ class EmployeeLoadResult:
     bad_rows: DataFrame  # batch_id, seq, reason (distinct bad rows)
     rounds: int
     cached: DataFrame | None = None
+    made: list | None = None
 
     def release(self) -> None:
-        """Drop the cached intermediate once the results have been written."""
-        if self.cached is not None:
-            self.cached.unpersist()
+        """Drop the cached intermediate and delete the folders the resolution wrote.
+
+        Call it only after the results have been written: they read from both.
+        """
+        if self.cached is None:
+            return
+        spark = self.cached.sparkSession
+        self.cached.unpersist()
+        if self.made:
+            remove_made(spark, self.made)
 
 
 def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
@@ -60,8 +68,10 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     """
     spark = staged.sparkSession
     checkpoint_root(spark)
+    made: list = []
     # Typed once: every branch below reads the written rows instead of re-parsing text.
-    staged = materialize(staged.select("batch_id", "seq", *EMPLOYEE_COLUMNS), "staged-employees")
+    staged = materialize(staged.select("batch_id", "seq", *EMPLOYEE_COLUMNS), "staged-employees",
+                         made)
     ids = existing_ids.select("employee_id")
     depts = department_ids.select("department_id")
 
@@ -82,11 +92,11 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     orphans = (new_rows.where(F.col("department_id").isNotNull())
                .join(depts, "department_id", "left_anti")
                .select("batch_id", "employee_id", "seq"))
-    orphans = materialize(orphans, "orphans")
+    orphans = materialize(orphans, "orphans", made)
     decided_now = orphans.isEmpty()
 
     def settle(df: DataFrame) -> DataFrame:
-        return df if decided_now else materialize(df, "load-state")
+        return df if decided_now else materialize(df, "load-state", made)
 
     orphan_ids = orphans.select("employee_id").distinct()
     appearances = settle(new_rows.join(orphan_ids, "employee_id", "left_semi")
@@ -126,7 +136,7 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
             .when(F.col("any_bad"), F.lit(REJECTED))
             .when(F.col("all_skipped"), F.lit(ACCEPTED))
             .otherwise(F.lit(UNDECIDED)).alias("status")))
-        status = materialize(status, "load-status")
+        status = materialize(status, "load-status", made)
     if not decided_now and status.where(F.col("status") == UNDECIDED).count():
         raise RuntimeError("employee batches did not settle")
 
@@ -143,7 +153,7 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     orphan_bad = (evaluate(status).where("bad").select("batch_id", "seq")
                   .withColumn("reason", F.lit("unknown_department")))
     bad_rows = null_rows.unionByName(orphan_bad)
-    return EmployeeLoadResult(decided, inserted, bad_rows, rounds, new_rows)
+    return EmployeeLoadResult(decided, inserted, bad_rows, rounds, new_rows, made)
 
 
 def summarize_bad_rows(bad_rows: DataFrame, staged: DataFrame) -> DataFrame:

@@ -64,14 +64,28 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/sparkwrangle/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df, label: str = "stage"):
+def materialize(df, label: str = "stage", made: list | None = None):
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     This cuts the lineage like ``checkpoint()``, but computes the plan only
     once (a reliable checkpoint recomputes an uncached plan to write it), and
     the files live in the shared folder, so a lost executor costs nothing.
+    The folder is appended to ``made`` when given, so the caller can remove
+    it with :func:`remove_made` once nothing reads it any more.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
+
+
+def remove_made(spark: SparkSession, paths: list) -> None:
+    """Delete folders this library created in the same run (from :func:`materialize`)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)
+    paths.clear()
