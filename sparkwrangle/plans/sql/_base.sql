@@ -72,4 +72,22 @@ loaded_assignments AS (
   WHERE employee_id IN (SELECT employee_id FROM employees)
     AND project_id IN (SELECT project_id FROM projects)
   GROUP BY employee_id, project_id
+),
+staged_project_feed AS (
+  SELECT seq, batch_id, project_name, project_type,
+    CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$') OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
+         THEN TRY_CAST(replace(substr(sd, 1, 10), '/', '-') AS DATE) END AS start_date,
+    CASE WHEN regexp_matches(ed, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$') OR regexp_matches(ed, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
+         THEN TRY_CAST(replace(substr(ed, 1, 10), '/', '-') AS DATE) END AS end_date,
+    CAST(CASE WHEN bud BETWEEN -2147483648 AND 2147483647 THEN bud END AS INTEGER) AS budget
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_matches(bt, '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+           THEN coalesce(CAST(round(TRY_CAST(bt AS DECIMAL(38, 9)), 0) AS DOUBLE), round(TRY_CAST(bt AS DOUBLE), 0)) END AS bud
+    FROM (SELECT *,
+            regexp_replace(start_date, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS sd,
+            regexp_replace(end_date, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS ed,
+            regexp_replace(budget, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS bt
+          FROM project_feed) p0
+  ) p
 )
