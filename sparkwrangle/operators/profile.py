@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def count_rows(df: DataFrame, target: str = "rows") -> DataFrame:
@@ -93,8 +92,3 @@ def most_common(df: DataFrame, group: str, value: str) -> DataFrame:
            .groupBy(group).agg(F.min(value).alias("top"), F.first("_max").alias("freq"),
                                F.first("unique").alias("unique")))
     return top
-
-
-def numeric_types() -> tuple:
-    return (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-            T.DecimalType)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.clean import HR_RULES, clean_records
@@ -73,7 +73,7 @@ def featured_employees(spark: SparkSession, tables_dir: str,
     return min_max_scale(df, "salary", "salary_scaled")
 
 
-def department_label(column: str = "department_name") -> F.Column:
+def department_label(column: str = "department_name") -> Column:
     """The department name with NULL relabelled 'Unknown'."""
     return F.coalesce(F.col(column), F.lit(UNKNOWN))
 

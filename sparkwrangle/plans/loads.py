@@ -70,6 +70,7 @@ class EmployeeLoader:
         record = self.table.commit(result.inserted, {
             "last_batch": int(last), "rows_before": rows_before, "rounds": result.rounds})
         result.release()
+        self.table.compact()
         return record
 
     def read(self) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def jdbc_read(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
@@ -45,7 +44,3 @@ def jdbc_append_new(df: DataFrame, url: str, table: str, keys: Sequence[str],
     if count:
         new.write.jdbc(url, table, mode="append", properties=props)
     return count
-
-
-def key_bounds(df: DataFrame, key: str):
-    return df.agg(F.min(key), F.max(key)).first()

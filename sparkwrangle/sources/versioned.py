@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -50,18 +49,28 @@ class VersionedTable:
         return commits[-1] if commits else None
 
     # -- data ------------------------------------------------------------
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        """One scan over version folders; no partition column is inferred from 'v=N'."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+
+    def live_versions(self) -> list[int]:
+        """Committed versions holding rows that no later compaction replaced."""
+        commits = self.commits()
+        replaced = {v for c in commits for v in c.get("compacts", [])}
+        return [c["version"] for c in commits if c.get("rows", 0) > 0 and c["version"] not in replaced]
+
     def read(self, schema_from: DataFrame | None = None, include_base: bool = True) -> DataFrame:
         """The base plus every committed version's rows.
 
         All versions are read by one multi-path scan, so the plan stays a
         single scan however many versions a long-running stream has committed.
         """
-        versions = [c["version"] for c in self.commits() if c.get("rows", 0) > 0]
+        versions = self.live_versions()
         like = schema_from if schema_from is not None else self.base
         parts = [] if (self.base is None or not include_base) else [self.base]
         if versions:
             paths = [f"{self.root}/data/v={v}" for v in versions]
-            parts.append(self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths).drop("v"))
+            parts.append(self._read_paths(paths))
         if not parts:
             if like is None:
                 raise ValueError(f"nothing committed under {self.root}")
@@ -93,18 +102,30 @@ class VersionedTable:
         self._commits = self.commits() + [record]
         return record
 
+    def compact(self, max_versions: int = 32) -> dict | None:
+        """Rewrite the live versions as one once there are more than ``max_versions``.
+
+        The new version's log record lists the versions it replaces and carries
+        the previous record's bookkeeping (last batch, epoch, row count), so
+        readers and resumed writers see the same table and position.
+        """
+        live = self.live_versions()
+        if len(live) <= max_versions:
+            return None
+        prior = self.last_commit() or {}
+        paths = [f"{self.root}/data/v={v}" for v in live]
+        rows = self._read_paths(paths)
+        carried = {k: prior[k] for k in ("last_batch", "epoch", "rows_after") if k in prior}
+        return self.commit(rows, dict(carried, compacts=live))
+
     def write_side(self, name: str, df: DataFrame, version: int) -> None:
         """Write a side output (such as a rejection report) for a version."""
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
 
     def read_side(self, name: str, like: DataFrame) -> DataFrame:
         """A side output over every committed version (one multi-path scan)."""
-        versions = [c["version"] for c in self.commits()]
+        versions = [c["version"] for c in self.commits() if "compacts" not in c]
         if not versions:
             return like.limit(0)
         paths = [f"{self.root}/{name}/v={v}" for v in versions]
-        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("v")
-
-
-def max_or_none(df: DataFrame, column: str):
-    return df.agg(F.max(column)).first()[0]
+        return self._read_paths(paths)

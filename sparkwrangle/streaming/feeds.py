@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.keyed import first_per_key, keys_present
-from sparkwrangle.plans.employee_load import EMPLOYEE_COLUMNS
 from sparkwrangle.plans.loads import EmployeeLoader, classify_assignments, upsert_projects
 from sparkwrangle.plans.staging import employee_text_defects, stage_employee_rows, stage_project_rows
 from sparkwrangle.session import materialize
@@ -135,6 +134,7 @@ class AssignmentStore:
         self.table.write_side("quarantine",
                               rows.where("missing_employee OR missing_project"), version)
         self.table.commit(known, {"epoch": epoch_id})
+        self.table.compact()
 
     def bridge(self, like: DataFrame) -> DataFrame:
         rows = self.table.read(schema_from=like)
@@ -192,6 +192,8 @@ def batch_quality_handler(spark: SparkSession, root: str, departments: DataFrame
                 .alias("unknown_departments"))
             partials.commit(raw.join(new, "batch_id", "left").na.fill(0), {"epoch": epoch_id})
         seen.table.commit(fresh, {"epoch": epoch_id})
+        seen.table.compact()
+        partials.compact()
     return handle, seen, partials
 
 
@@ -227,4 +229,6 @@ def assignments_per_day_handler(spark: SparkSession, root: str):
             pairs.commit(new_pairs, {"epoch": epoch_id})
         seen.table.commit(fresh.select("seq", "employee_id", "project_id", "assigned_at"),
                           {"epoch": epoch_id})
+        for table in (seen.table, pairs, partials):
+            table.compact()
     return handle, partials

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.plans import assignments, hr, loads
 from sparkwrangle.plans.loads import EmployeeLoader, batch_quality_report
 from sparkwrangle.streaming.feeds import (AssignmentStore, ProjectSnapshots, assignments_per_day_handler,
-                                          batch_quality_handler, read_feed_stream, run_to_end,
+                                          batch_quality_handler, run_to_end,
                                           stream_employees, stream_projects)
 from sparkwrangle.plans.staging import stage_employee_rows
 from sparkwrangle.sources.tables import read_table
@@ -125,3 +125,18 @@ def test_daily_counts_across_triggers(spark, sf01):
     want = canon(d.groupBy("day").agg(F.count(F.lit(1)), F.count_distinct("employee_id"),
                                       F.count_if(F.col("project_id") == 1)).collect())
     assert got == want
+
+
+def test_compaction_keeps_rows_and_position(spark, tmp_path):
+    from sparkwrangle.sources.versioned import VersionedTable
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    for i in range(5):
+        table.commit(spark.createDataFrame([(i, f"r{i}")], "k int, v string"), {"epoch": i, "last_batch": i})
+    record = table.compact(max_versions=3)
+    assert record["compacts"] == [1, 2, 3, 4, 5]
+    assert record["epoch"] == 4 and record["last_batch"] == 4
+    assert table.live_versions() == [6]
+    assert sorted(map(tuple, table.read().collect())) == [(i, f"r{i}") for i in range(5)]
+    again = VersionedTable(spark, str(tmp_path / "t"))
+    assert again.live_versions() == [6] and again.last_commit()["last_batch"] == 4
+    assert table.compact(max_versions=3) is None
