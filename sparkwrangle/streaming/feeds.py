@@ -52,23 +52,56 @@ class _EpochGuard:
         return last is not None and last.get("epoch", -1) >= epoch_id
 
 
-# --- employees --------------------------------------------------------------
+# --- whole batches from any cut of the stream -------------------------------
 
-def employee_stream_handler(loader: EmployeeLoader):
-    """foreachBatch handler: apply the micro-batch's employee batches in batch order.
+class WholeBatches:
+    """Hands only complete feed batches to ``apply``, however triggers cut the feed.
 
-    Batches at or below the last committed batch_id are skipped, so replays and
-    restarts apply every batch exactly once. Rejected batches are written beside
-    each version as they are found.
+    Batches arrive in ascending batch_id, so once a row of a later batch has
+    arrived every earlier batch is complete. Each trigger applies the batches
+    below the newest batch seen and holds back the newest one (written as a
+    snapshot, with the trigger's epoch) until a later trigger or :meth:`flush`
+    at the end of the input. ``apply`` must skip batches it already committed,
+    which makes a replayed trigger harmless.
     """
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        loader.apply(stage_employee_rows(batch))
-    return handle
 
+    def __init__(self, spark: SparkSession, root: str, apply, like: DataFrame):
+        self.spark = spark
+        self.held = VersionedTable(spark, root)
+        self.apply = apply
+        self.like = like
+
+    def _held_rows(self) -> DataFrame:
+        last = self.held.last_commit()
+        if last is None or last.get("rows", 0) == 0:
+            return self.like.limit(0)
+        return self.spark.read.parquet(f"{self.held.root}/data/v={last['version']}")
+
+    def handle(self, batch: DataFrame, epoch_id: int) -> None:
+        if _EpochGuard(self.held).seen(epoch_id):
+            return
+        rows = self._held_rows().unionByName(batch.select(*self.like.columns))
+        newest = rows.agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return
+        self.apply(rows.where(F.col("batch_id") < F.lit(newest)))
+        self.held.commit(rows.where(F.col("batch_id") == F.lit(newest)), {"epoch": epoch_id})
+
+    def flush(self) -> None:
+        """Apply the held batch once the input has ended."""
+        self.apply(self._held_rows())
+
+
+# --- employees --------------------------------------------------------------
 
 def stream_employees(spark: SparkSession, stream: DataFrame, loader: EmployeeLoader,
                      checkpoint: str) -> DataFrame:
-    run_to_end(stream, employee_stream_handler(loader), checkpoint)
+    """Run the employee stream to the end of its input; return the loaded table."""
+    like = spark.createDataFrame([], stream.schema)
+    batches = WholeBatches(spark, f"{checkpoint}-held", lambda rows: loader.apply(stage_employee_rows(rows)),
+                           like)
+    run_to_end(stream, batches.handle, checkpoint)
+    batches.flush()
     return loader.read()
 
 
@@ -104,7 +137,12 @@ class ProjectSnapshots:
 
 def stream_projects(spark: SparkSession, stream: DataFrame, store: ProjectSnapshots,
                     checkpoint: str) -> DataFrame:
-    run_to_end(stream, lambda df, epoch: store.apply(stage_project_rows(df)), checkpoint)
+    """Run the project stream to the end of its input; return the projects table."""
+    like = spark.createDataFrame([], stream.schema)
+    batches = WholeBatches(spark, f"{checkpoint}-held", lambda rows: store.apply(stage_project_rows(rows)),
+                           like)
+    run_to_end(stream, batches.handle, checkpoint)
+    batches.flush()
     return store.current()
 
 

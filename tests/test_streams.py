@@ -140,3 +140,24 @@ def test_compaction_keeps_rows_and_position(spark, tmp_path):
     again = VersionedTable(spark, str(tmp_path / "t"))
     assert again.live_versions() == [6] and again.last_commit()["last_batch"] == 4
     assert table.compact(max_versions=3) is None
+
+
+def test_employee_stream_cut_through_batches(spark, sf01):
+    # Files cut by seq ranges, so triggers end in the middle of feed batches.
+    feed = read_table(spark, sf01, "employee_feed")
+    seqs = sorted(r.seq for r in feed.select("seq").distinct().collect())
+    cuts = [seqs[len(seqs) * i // 7] for i in range(1, 7)]
+    target = os.path.join(tempfile.mkdtemp(prefix="cut-feed-"), "employee_feed.parquet")
+    bounds = [None] + cuts + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = feed
+        if lo is not None:
+            part = part.where(F.col("seq") >= lo)
+        if hi is not None:
+            part = part.where(F.col("seq") < hi)
+        part.coalesce(1).write.mode("append").parquet(target)
+    root = tempfile.mkdtemp(prefix="cut-stream-")
+    loader = EmployeeLoader(spark, f"{root}/table", hr.employees(spark, sf01), hr.departments(spark, sf01))
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(target)
+    final = stream_employees(spark, stream, loader, f"{root}/ckpt")
+    assert canon(final.collect()) == canon(loads.load_employees(spark, sf01).collect())
