@@ -59,19 +59,23 @@ class EmployeeLoadResult:
 
 
 def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
-                             department_ids: DataFrame, max_rounds: int = 10_000) -> EmployeeLoadResult:
+                             department_ids: DataFrame, max_rounds: int = 10_000,
+                             written: bool = False, made: list | None = None) -> EmployeeLoadResult:
     """Decide every batch of ``staged`` and the rows the accepted ones insert.
 
     ``staged`` is the typed feed (seq, batch_id and the employee columns);
     ``existing_ids`` holds the ids already in the table; ``department_ids`` the
-    valid department ids.
+    valid department ids. ``written`` says ``staged`` is already a written
+    table (see :func:`~sparkwrangle.session.materialize`); folders written here
+    are added to ``made``.
     """
     spark = staged.sparkSession
     checkpoint_root(spark)
-    made: list = []
-    # Typed once: every branch below reads the written rows instead of re-parsing text.
-    staged = materialize(staged.select("batch_id", "seq", *EMPLOYEE_COLUMNS), "staged-employees",
-                         made)
+    made = [] if made is None else made
+    if not written:
+        # Typed once: every branch below reads the written rows instead of re-parsing text.
+        staged = materialize(staged.select("batch_id", "seq", *EMPLOYEE_COLUMNS), "staged-employees",
+                             made)
     ids = existing_ids.select("employee_id")
     depts = department_ids.select("department_id")
 

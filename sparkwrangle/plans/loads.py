@@ -22,7 +22,7 @@ from sparkwrangle.plans.employee_load import (EMPLOYEE_COLUMNS, resolve_employee
                                               summarize_bad_rows)
 from sparkwrangle.plans.staging import (employee_text_defects, project_text_defects, stage_employee_rows,
                                         stage_project_rows)
-from sparkwrangle.session import new_work_dir
+from sparkwrangle.session import materialize, new_work_dir, remove_made
 from sparkwrangle.sources.tables import read_table
 from sparkwrangle.sources.versioned import VersionedTable
 
@@ -54,15 +54,19 @@ class EmployeeLoader:
 
     def apply(self, staged: DataFrame, through_batch=None) -> dict | None:
         """Commit every pending batch of ``staged`` (up to ``through_batch``)."""
-        pending_rows = self.pending(staged, through_batch)
+        made: list = []
+        pending_rows = materialize(self.pending(staged, through_batch)
+                                   .select("batch_id", "seq", *EMPLOYEE_COLUMNS), "pending-employees", made)
         last = pending_rows.agg(F.max("batch_id")).first()[0]
         if last is None:
+            remove_made(self.table.spark, made)
             return None
         current = self.table.read()
         prior = self.table.last_commit()
         rows_before = prior["rows_after"] if prior and "rows_after" in prior else current.count()
         result = resolve_employee_batches(pending_rows, current.select("employee_id"),
-                                          self.departments.select("department_id"))
+                                          self.departments.select("department_id"),
+                                          written=True, made=made)
         rejected = summarize_bad_rows(result.bad_rows, pending_rows)
         version = (prior["version"] + 1) if prior else 1
         self.table.write_side("batches", result.batches, version)
