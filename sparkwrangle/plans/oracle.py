@@ -2,8 +2,10 @@
 
 Each ``sql/<job>.sql`` file is the statement for one job; it may use the
 shared CTEs in ``sql/_base.sql`` (joined, cleaned_flagged, featured,
-staged_employee_feed, loaded_assignments). Files that add CTEs of their own
-start with a comma. Tables are referenced by their plain names.
+staged_employee_feed, staged_project_feed, loaded_assignments, and the
+employee load walked batch by batch: walk, accepted_batches, loaded_employees).
+Files that add CTEs of their own start with a comma. Tables are referenced by
+their plain names.
 """
 
 from __future__ import annotations
@@ -18,9 +20,7 @@ def reference_sql(name: str) -> str:
     base = (SQL_DIR / "_base.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text().strip()
     base_lines = [ln for ln in base.splitlines() if not ln.lstrip().startswith("--")]
-    if body.startswith(","):
-        return "WITH " + "\n".join(base_lines) + "\n" + body
-    return "WITH " + "\n".join(base_lines) + "\n" + body
+    return "WITH RECURSIVE " + "\n".join(base_lines) + "\n" + body
 
 
 def oracle_queries() -> dict[str, str]:

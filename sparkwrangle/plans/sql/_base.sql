@@ -1,4 +1,5 @@
--- Shared CTEs: employees joined to departments, cleaned, and with features.
+-- Shared CTEs: employees joined to departments, cleaned, and with features; the typed
+-- feeds; and the employee load, applied batch by batch with a recursive walk.
 -- Strip set: Unicode White_Space plus the ASCII separators 0x1c-0x1f.
 joined AS (
   SELECT e.employee_id, e.name, e.position, e.start_date, e.salary, e.is_dirty,
@@ -49,7 +50,7 @@ staged_employee_feed AS (
   SELECT seq, batch_id,
     CASE WHEN employee_id > 2147483647 THEN 2147483647 WHEN employee_id < -2147483648 THEN -2147483648
          ELSE employee_id END AS employee_id,
-    name, position,
+    name, position, start_date AS raw_start_date, salary AS raw_salary,
     CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
            OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
          THEN TRY_CAST(replace(substr(sd, 1, 10), '/', '-') AS DATE) END AS start_date,
@@ -90,4 +91,42 @@ staged_project_feed AS (
             regexp_replace(budget, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS bt
           FROM project_feed) p0
   ) p
-)
+),
+-- The employee load: batches in order, carrying the inserted ids and accepted batches.
+fb AS (SELECT DISTINCT seq, batch_id, employee_id, name, position, start_date, salary, department_id, is_dirty
+       FROM staged_employee_feed),
+bk AS (SELECT batch_id, CAST(row_number() OVER (ORDER BY batch_id) AS INTEGER) AS k
+       FROM (SELECT DISTINCT batch_id FROM fb)),
+null_batches AS (SELECT DISTINCT batch_id FROM fb WHERE employee_id IS NULL),
+cand AS (
+  SELECT bk.k, c.batch_id, c.employee_id, c.seq, c.department_id
+  FROM (SELECT batch_id, employee_id, min(seq) AS seq, arg_min_null(department_id, seq) AS department_id
+        FROM fb WHERE employee_id IS NOT NULL
+          AND employee_id NOT IN (SELECT employee_id FROM employees)
+        GROUP BY batch_id, employee_id) c JOIN bk USING (batch_id)),
+walk(k, ids, acc) AS (
+  SELECT 0, CAST([] AS BIGINT[]), CAST([] AS BIGINT[])
+  UNION ALL
+  SELECT w.k + 1,
+         CASE WHEN s.bad THEN w.ids ELSE list_concat(w.ids, s.new_ids) END,
+         CASE WHEN s.bad THEN w.acc ELSE list_append(w.acc, s.b) END
+  FROM walk w, LATERAL (
+    SELECT (SELECT batch_id FROM bk WHERE bk.k = w.k + 1) AS b,
+           (EXISTS (SELECT 1 FROM null_batches n JOIN bk USING (batch_id) WHERE bk.k = w.k + 1)
+            OR EXISTS (SELECT 1 FROM cand c WHERE c.k = w.k + 1 AND NOT list_contains(w.ids, c.employee_id)
+                       AND c.department_id IS NOT NULL
+                       AND c.department_id NOT IN (SELECT department_id FROM departments))) AS bad,
+           (SELECT coalesce(list(c.employee_id), CAST([] AS BIGINT[])) FROM cand c
+             WHERE c.k = w.k + 1 AND NOT list_contains(w.ids, c.employee_id)) AS new_ids) s
+  WHERE w.k < (SELECT max(k) FROM bk)),
+final_state AS (SELECT ids, acc FROM walk ORDER BY k DESC LIMIT 1),
+accepted_batches AS (SELECT unnest(acc) AS batch_id FROM final_state),
+inserted AS (
+  SELECT f.employee_id, f.name, f.position, f.start_date, f.salary, f.department_id, f.is_dirty
+  FROM (SELECT c.employee_id, min(c.batch_id) AS batch_id FROM cand c
+        WHERE c.batch_id IN (SELECT batch_id FROM accepted_batches) GROUP BY 1) first_batch
+  JOIN cand c USING (employee_id, batch_id)
+  JOIN fb f ON f.seq = c.seq),
+loaded_employees AS (
+  SELECT employee_id, name, position, start_date, salary, department_id, is_dirty FROM employees
+  UNION ALL SELECT * FROM inserted)
