@@ -76,6 +76,7 @@ loaded_assignments AS (
 ),
 staged_project_feed AS (
   SELECT seq, batch_id, project_name, project_type,
+    start_date AS raw_start_date, end_date AS raw_end_date, budget AS raw_budget,
     CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$') OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
          THEN TRY_CAST(replace(substr(sd, 1, 10), '/', '-') AS DATE) END AS start_date,
     CASE WHEN regexp_matches(ed, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$') OR regexp_matches(ed, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
