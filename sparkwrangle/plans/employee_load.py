@@ -44,6 +44,7 @@ class EmployeeLoadResult:
     rounds: int
     cached: DataFrame | None = None
     made: list | None = None
+    report: DataFrame | None = None  # per batch: what happened to its rows
 
     def release(self) -> None:
         """Drop the cached intermediate and delete the folders the resolution wrote.
@@ -149,15 +150,38 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
         F.coalesce(F.col("status") == ACCEPTED, ~F.col("null_key")).alias("accepted")))
 
     accepted_rows = new_rows.join(decided.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    inserted = first_per_key(accepted_rows.select("batch_id", *EMPLOYEE_COLUMNS),
-                             "employee_id", "batch_id").select(*EMPLOYEE_COLUMNS)
+    inserted_from = first_per_key(accepted_rows.select("batch_id", *EMPLOYEE_COLUMNS),
+                                  "employee_id", "batch_id")
+    inserted = inserted_from.select(*EMPLOYEE_COLUMNS)
 
     null_rows = (staged.where(F.col("employee_id").isNull()).select("batch_id", "seq")
                  .dropDuplicates(["seq"]).withColumn("reason", F.lit("null_key")))
     orphan_bad = (evaluate(status).where("bad").select("batch_id", "seq")
                   .withColumn("reason", F.lit("unknown_department")))
     bad_rows = null_rows.unionByName(orphan_bad)
-    return EmployeeLoadResult(decided, inserted, bad_rows, rounds, new_rows, made)
+    report = _load_report(staged, candidates, new_rows, decided, inserted_from)
+    return EmployeeLoadResult(decided, inserted, bad_rows, rounds, new_rows, made, report)
+
+
+def _load_report(staged: DataFrame, candidates: DataFrame, new_rows: DataFrame, decided: DataFrame,
+                 inserted_from: DataFrame) -> DataFrame:
+    """Per batch: distinct rows, NULL keys, repeated ids, stored ids, inserted and skipped rows."""
+    rows = staged.dropDuplicates(["seq"]).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("employee_id").isNull()).alias("null_keys"))
+    firsts = candidates.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_ids"))
+    fresh = new_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_new"))
+    added = inserted_from.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
+    out = (rows.join(decided, "batch_id").join(firsts, "batch_id", "left")
+           .join(fresh, "batch_id", "left").join(added, "batch_id", "left").na.fill(0))
+    return out.select(
+        "batch_id", "distinct_rows", "null_keys",
+        (F.col("distinct_rows") - F.col("null_keys") - F.col("_ids")).alias("repeated_ids"),
+        (F.col("_ids") - F.col("_new")).alias("stored_ids"),
+        F.col("inserted").cast("long").alias("inserted"),
+        F.when(F.col("accepted"), F.col("_new") - F.col("inserted")).otherwise(F.lit(0)).cast("long")
+        .alias("inserted_earlier"),
+        "accepted")
 
 
 def summarize_bad_rows(bad_rows: DataFrame, staged: DataFrame) -> DataFrame:

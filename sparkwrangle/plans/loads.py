@@ -115,6 +115,19 @@ def find_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_bad_rows(result.bad_rows, staged)
 
 
+def employee_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the employee load does with each feed batch.
+
+    Per batch: distinct rows, rows with a NULL id, rows repeating an id sent
+    earlier in the same batch, ids already stored, rows inserted, ids skipped
+    because an earlier accepted batch inserted them, and whether the batch was
+    accepted. A rejected batch inserts nothing.
+    """
+    staged = staged_employee_feed(spark, tables_dir)
+    result = resolve_employee_batches(staged, hr.employees(spark, tables_dir), hr.departments(spark, tables_dir))
+    return result.report
+
+
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees before and after the employee load."""
     loader = employee_loader(spark, tables_dir)

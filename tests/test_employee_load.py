@@ -17,7 +17,8 @@ STAGED = ("seq bigint, batch_id bigint, employee_id bigint, name string, positio
 def sequential_load(stored_ids, rows, dept_ids):
     """Apply batches in batch_id order exactly as the rules say, one row at a time."""
     table = set(stored_ids)
-    inserted, accepted, bad = {}, {}, {}
+    stored = set(stored_ids)
+    inserted, accepted, bad, report = {}, {}, {}, {}
     by_batch = {}
     for r in {r["seq"]: r for r in rows}.values():
         by_batch.setdefault(r["batch_id"], []).append(r)
@@ -35,6 +36,11 @@ def sequential_load(stored_ids, rows, dept_ids):
                 bad_rows.append((r["seq"], "unknown_department"))
             add.append(r)
         accepted[b] = not bad_rows
+        report[b] = dict(distinct=len(by_batch[b]), null_keys=sum(r["employee_id"] is None for r in by_batch[b]),
+                         repeats=sum(1 for r in by_batch[b] if r["employee_id"] is not None) - len(
+                             {r["employee_id"] for r in by_batch[b] if r["employee_id"] is not None}),
+                         stored=len({r["employee_id"] for r in by_batch[b] if r["employee_id"] in stored}),
+                         inserted=0 if bad_rows else len(add))
         if bad_rows:
             ordered = sorted(by_batch[b], key=lambda r: r["seq"])
             first = min(bad_rows)
@@ -44,14 +50,14 @@ def sequential_load(stored_ids, rows, dept_ids):
             for r in add:
                 table.add(r["employee_id"])
                 inserted[r["employee_id"]] = tuple(r[c] for c in EMPLOYEE_COLUMNS)
-    return inserted, accepted, bad
+    return inserted, accepted, bad, report
 
 
 def check(spark, staged_df, stored_df, dept_df):
     rows = [r.asDict() for r in staged_df.collect()]
     stored_ids = [r.employee_id for r in stored_df.select("employee_id").collect()]
     dept_ids = {r.department_id for r in dept_df.collect()}
-    want_inserted, want_accepted, want_bad = sequential_load(stored_ids, rows, dept_ids)
+    want_inserted, want_accepted, want_bad, want_report = sequential_load(stored_ids, rows, dept_ids)
     res = resolve_employee_batches(staged_df, stored_df, dept_df)
     got_inserted = {r.employee_id: tuple(r) for r in res.inserted.collect()}
     got_accepted = {r.batch_id: r.accepted for r in res.batches.collect()}
@@ -60,6 +66,9 @@ def check(spark, staged_df, stored_df, dept_df):
     assert got_accepted == want_accepted
     assert got_inserted == want_inserted
     assert got_bad == want_bad
+    got_report = {r.batch_id: dict(distinct=r.distinct_rows, null_keys=r.null_keys, repeats=r.repeated_ids,
+                                   stored=r.stored_ids, inserted=r.inserted) for r in res.report.collect()}
+    assert got_report == want_report
     return res
 
 
