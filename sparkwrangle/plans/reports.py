@@ -15,6 +15,7 @@ from sparkwrangle.operators import profile, reshape
 from sparkwrangle.operators.clean import filter_out_of_range
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.hr import UNKNOWN, department_label
+from sparkwrangle.sources.tables import scan_ordered
 
 
 # --- joins and cleaning -----------------------------------------------------
@@ -223,12 +224,12 @@ def distinct_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_departments_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The departments table in department id order."""
-    return hr.departments(spark, tables_dir).orderBy("department_id")
+    return scan_ordered(hr.departments(spark, tables_dir), hr.DEPARTMENT_COLUMNS, "department_id")
 
 
 def scan_projects_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The projects table in project id order."""
-    return hr.projects(spark, tables_dir).orderBy("project_id")
+    return scan_ordered(hr.projects(spark, tables_dir), hr.PROJECT_COLUMNS, "project_id")
 
 
 def project_date_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
