@@ -70,14 +70,21 @@ def pivot_mean(df: DataFrame, row: Column, column: Column, value: str, labels: l
     measured = F.col(value) if include_row is None else F.when(include_row, F.col(value))
     wide = (df.select(row.alias(row_name), column.alias("_col"), measured.alias("_v"))
             .groupBy(row_name).pivot("_col", labels).agg(F.avg("_v")))
-    return wide.na.fill(0.0, subset=text_labels)
+    return wide.select(row_name, *[F.coalesce(_named(c), F.lit(0.0)).alias(c) for c in wide.columns
+                                   if c != row_name])
+
+
+def _named(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def matrix_to_long(wide: DataFrame, row_name: str, column_name: str, value_name: str,
                    column_cast: str | None = None) -> DataFrame:
     """Unpivot a wide matrix back to one row per cell."""
     cells = [c for c in wide.columns if c != row_name]
-    long = wide.unpivot([row_name], cells, column_name, value_name)
+    pairs = F.array(*[F.struct(F.lit(c).alias(column_name), _named(c).alias(value_name)) for c in cells])
+    long = wide.select(_named(row_name).alias(row_name), F.inline(pairs))
     if column_cast:
         long = long.withColumn(column_name, F.col(column_name).cast(column_cast))
     return long

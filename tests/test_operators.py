@@ -214,3 +214,12 @@ def test_add_column_default(spark):
     out = add_column_default(df, "is_dirty", False, "boolean")
     assert out.first().is_dirty is False
     assert add_column_default(out, "is_dirty", True, "boolean").first().is_dirty is False
+
+
+def test_matrix_labels_with_dots_and_backticks(spark):
+    df = spark.createDataFrame([("d", "Sr. Engineer", 10), ("d", "a`b", 20), ("e", "Sr. Engineer", 30)],
+                               "dept string, pos string, salary int")
+    wide = reshape.pivot_mean(df, F.col("dept"), F.col("pos"), "salary", row_name="dept")
+    got = {(r[0], r[1]): r[2] for r in reshape.matrix_to_long(wide, "dept", "pos", "m").collect()}
+    assert got == {("d", "Sr. Engineer"): 10.0, ("d", "a`b"): 20.0,
+                   ("e", "Sr. Engineer"): 30.0, ("e", "a`b"): 0.0}
