@@ -1,4 +1,7 @@
-"""Properties: title-casing follows its rule, generation ignores partitioning."""
+"""Properties: title-casing follows its rule, cleaning keeps rows and bounds, generation
+ignores partitioning."""
+
+import datetime
 
 import regex
 from hypothesis import given, settings
@@ -69,3 +72,33 @@ def test_marks_ignore_partitioning(spark):
     b = synth.select_dirty_rows(df.repartition(7), "employee_id", 0.25, 5)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.where("marked").count() == 250
+
+
+# Made-up employee rows: ids, optional text, dates around the valid range, salaries
+# inside and outside it; at least one salary is always valid.
+EMPLOYEE_ROW = st.tuples(
+    st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)),
+    st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)),
+    st.one_of(st.none(), st.dates(min_value=datetime.date(2010, 1, 1), max_value=datetime.date(2030, 12, 31))),
+    st.one_of(st.none(), st.integers(min_value=-10000, max_value=3000000)),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(EMPLOYEE_ROW, min_size=1, max_size=60), st.integers(min_value=60000, max_value=200000))
+def test_cleaning_properties(spark, rows, anchor):
+    from sparkwrangle.operators.clean import clean_records
+    from sparkwrangle.operators.features import min_max_scale
+    data = [(i, n, p, d, s) for i, (n, p, d, s) in enumerate(rows)] + [(len(rows), "a", "b", None, anchor)]
+    df = spark.createDataFrame(data, "employee_id bigint, name string, position string, start_date date, "
+                                     "salary int")
+    cleaned = clean_records(df)
+    out = min_max_scale(cleaned, "salary", "salary_scaled").collect()
+    assert len(out) == len(data)
+    assert all(r.name is not None and r.position is not None and r.start_date is not None for r in out)
+    assert all(60000 <= r.salary <= 200000 for r in out)
+    assert all(0.0 <= r.salary_scaled <= 1.0 for r in out)
+    again = {r.employee_id: (r.name, r.position, r.start_date, r.salary) for r in clean_records(cleaned).collect()}
+    assert again == {r.employee_id: (r.name, r.position, r.start_date, r.salary) for r in out}
+    shuffled = sorted(map(tuple, clean_records(df.repartition(5)).collect()))
+    assert shuffled == sorted(map(tuple, cleaned.collect()))
