@@ -93,9 +93,12 @@ def describe_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The featured rows are written once first: describe reads them in three
     passes, and each pass would otherwise redo the join, the cleaning
-    statistics and the scaling range.
+    statistics and the scaling range. Mean, std and quartiles are rounded to 6 decimals.
     """
-    return describe(materialize(hr.featured_employees(spark, tables_dir), "featured-employees"))
+    described = describe(materialize(hr.featured_employees(spark, tables_dir), "featured-employees"))
+    # Mean and standard deviation depend on the order partial sums meet, and
+    # interpolation on its operand order; six decimals make the report reproducible.
+    return described.withColumns({c: F.round(c, 6) for c in ("mean", "std", "q25", "q50", "q75")})
 
 
 def salary_quartiles_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:

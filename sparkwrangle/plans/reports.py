@@ -98,9 +98,12 @@ def department_payroll_vs_budget(spark: SparkSession, tables_dir: str) -> DataFr
 def tenure_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and range of years of service per department ('Unknown' for none)."""
     df = hr.featured_employees(spark, tables_dir)
+    # Tenure has two decimals, so the mean is exact as whole hundredths over the count
+    # (one division), whatever order the partial sums are combined in.
+    hundredths = F.round(F.col("years_of_service") * 100).cast("long")
     return df.groupBy(department_label().alias("department_name")).agg(
         F.count(F.lit(1)).alias("employees"),
-        F.avg("years_of_service").alias("mean_years"),
+        (F.sum(hundredths) / (F.count("years_of_service") * F.lit(100.0))).alias("mean_years"),
         F.min("years_of_service").alias("min_years"),
         F.max("years_of_service").alias("max_years"),
     )
