@@ -85,12 +85,15 @@ def insert_ignore(target: DataFrame, batch: DataFrame, keys, order) -> DataFrame
     return target.unionByName(new.select(*target.columns))
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str, id_column: str, order: str) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str, id_column: str, order: str,
+           id_floor: Column | None = None) -> DataFrame:
     """Insert new keys and overwrite existing ones; the last batch row per key wins.
 
     The winning row replaces every non-id column, NULLs included (no merge
     with the old values). An existing key keeps its id; new keys get dense
-    ids after the current maximum, in order of their winning arrival.
+    ids after the current maximum (or after ``id_floor`` when it is larger,
+    for a target that is only part of a table), in order of their winning
+    arrival.
     """
     value_cols = [c for c in target.columns if c not in (key, id_column)]
     last = last_per_key(batch.select(key, order, *value_cols), key, order)
@@ -104,6 +107,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, id_column: str, order:
     fresh = kept.where(F.col(id_column).isNull()).drop(id_column)
     id_type = target.schema[id_column].dataType
     base = target.select(F.coalesce(F.max(id_column), F.lit(0)).cast("long")).scalar()
+    if id_floor is not None:
+        base = F.greatest(base, F.coalesce(id_floor.cast("long"), F.lit(0)))
     numbered = number_rows(fresh, "_order", target="_id", start=base + F.lit(1))
     numbered = numbered.withColumn(id_column, F.col("_id").cast(id_type)).drop("_id", "_order")
     return existing.unionByName(numbered.select(*existing.columns)).select(*target.columns)

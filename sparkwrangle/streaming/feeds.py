@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators.keyed import first_per_key, keys_present
-from sparkwrangle.plans.loads import EmployeeLoader, classify_assignments, upsert_projects
+from sparkwrangle.operators.keyed import first_per_key, keys_present, last_per_key, upsert
+from sparkwrangle.plans.hr import PROJECT_COLUMNS
+from sparkwrangle.plans.loads import EmployeeLoader, classify_assignments, project_winners
 from sparkwrangle.plans.staging import employee_text_defects, stage_employee_rows, stage_project_rows
 from sparkwrangle.session import materialize
 from sparkwrangle.sources.versioned import VersionedTable
@@ -108,18 +109,25 @@ def stream_employees(spark: SparkSession, stream: DataFrame, loader: EmployeeLoa
 # --- projects ---------------------------------------------------------------
 
 class ProjectSnapshots:
-    """The projects table as a sequence of committed full snapshots."""
+    """The projects table as the stored table plus committed change sets.
+
+    Each trigger writes only the projects it changed or added, tagged with its
+    version, and the table is read as the latest version of each name; a
+    trigger costs the size of its changes, not of the table. Existing ids never
+    change and new names get ids after the largest id so far.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame):
         self.spark = spark
         self.table = VersionedTable(spark, root)
-        self.base = base
+        self.base = base.select(*PROJECT_COLUMNS)
+        self.like = self.base.limit(0).withColumn("_v", F.lit(0).cast("long"))
 
     def current(self) -> DataFrame:
-        last = self.table.last_commit()
-        if last is None:
-            return self.base
-        return self.spark.read.parquet(f"{self.table.root}/data/v={last['version']}")
+        rows = self.base.withColumn("_v", F.lit(0).cast("long"))
+        if self.table.live_versions():
+            rows = rows.unionByName(self.table.read(schema_from=self.like))
+        return last_per_key(rows, "project_name", "_v").drop("_v")
 
     def last_batch(self):
         last = self.table.last_commit()
@@ -131,8 +139,16 @@ class ProjectSnapshots:
         last = pending_rows.agg(F.max("batch_id")).first()[0]
         if last is None:
             return
-        merged = upsert_projects(self.current(), pending_rows)
-        self.table.commit(merged, {"last_batch": int(last)})
+        winners = project_winners(pending_rows).select(
+            "project_name", "seq", "project_type", "start_date", "end_date", "budget")
+        current = self.current()
+        touched = current.join(winners.select("project_name"), "project_name", "left_semi")
+        floor = current.select(F.max("project_id")).scalar()
+        changed = upsert(touched, winners, "project_name", "project_id", "seq", id_floor=floor)
+        prior = self.table.last_commit()
+        version = (prior["version"] + 1) if prior else 1
+        self.table.commit(changed.withColumn("_v", F.lit(version).cast("long")), {"last_batch": int(last)})
+        self.table.compact()
 
 
 def stream_projects(spark: SparkSession, stream: DataFrame, store: ProjectSnapshots,
