@@ -5,8 +5,14 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkwrangle.llm.decontamination import find_leaks
+from sparkwrangle.llm.line_dedup import drop_repeated_lines
 from sparkwrangle.llm.ngram_join import link_documents
+from sparkwrangle.llm.suffix_dedup import repeated_passages
+from sparkwrangle.llm.top_k import nearest
+from sparkwrangle.llm.toxicity import held_out, learn_toxicity, score_toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -17,3 +23,42 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return link_documents(read(spark, tables_dir, "documents"), words=3, similarity=Fraction(9, 10))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that five or more of them share, as counts and a digest."""
+    return drop_repeated_lines(read(spark, tables_dir, "documents"), min_length=40, min_docs=5).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 400-byte passages that occur more than once, as counts and a digest."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    whole = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"),
+                        F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("whole_sha256"))
+    cut = repeated_passages(docs, length=400).select(
+        "text_key", F.size("spans").cast("bigint").alias("spans"),
+        F.octet_length("kept").cast("bigint").alias("kept_bytes"), F.sha2("kept", 256).alias("kept_sha256"))
+    return whole.join(cut, "text_key", "left").select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("kept_bytes", "n_bytes")).alias("n_removed"),
+        F.coalesce("spans", F.lit(0).cast("bigint")).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    docs = read(spark, tables_dir, "documents")
+    model = learn_toxicity(docs, read(spark, tables_dir, "labels"))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one, by exact inner product."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -21,6 +21,8 @@ _IS_SPACE = np.isin(np.arange(256), [ord(c) for c in WHITE_SPACE])
 _BYTE_VALUES = _random.integers(1, 2**64 - 1, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[_IS_SPACE] = 0
+_IS_MARK = _IS_SPACE | np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
+_TERM_VALUES = np.where(_IS_MARK, np.uint64(0), _BYTE_VALUES)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _GRAM_FACTORS = _random.integers(1, 2**64 - 1, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -65,10 +67,13 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word; the words of text i are hashes[bounds[i]:bounds[i + 1]]."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word; the words of text i are hashes[bounds[i]:bounds[i + 1]].
+
+    Without ``marks``, ASCII punctuation parts words as white space does.
+    """
     size = len(data)
-    space = _IS_SPACE[data]
+    space = (_IS_SPACE if marks else _IS_MARK)[data]
     after_space = np.ones(size, bool)
     after_space[1:] = space[:-1]
     after_space[offsets[:-1][offsets[:-1] < size]] = True
@@ -81,7 +86,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     position = np.arange(begin, size) - np.repeat(starts, lengths)
     longest = int(lengths.max())
     table = _POWERS if longest <= len(_POWERS) else powers(longest)
-    values = _BYTE_VALUES[data[begin:]] * table[position]
+    values = (_BYTE_VALUES if marks else _TERM_VALUES)[data[begin:]] * table[position]
     return mix(np.add.reduceat(values, starts - begin)), bounds
 
 
