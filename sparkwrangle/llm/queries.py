@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from sparkwrangle.llm.decontamination import find_leaks
 from sparkwrangle.llm.line_dedup import drop_repeated_lines
 from sparkwrangle.llm.ngram_join import link_documents
+from sparkwrangle.llm.pieces import decode, encode, load_pieces
+from sparkwrangle.llm.quality import score_quality
+from sparkwrangle.llm.secrets import FORMS, find_secrets, span_list
 from sparkwrangle.llm.suffix_dedup import repeated_passages
+from sparkwrangle.llm.suffix_tree import score_texts
 from sparkwrangle.llm.top_k import nearest
 from sparkwrangle.llm.toxicity import held_out, learn_toxicity, score_toxicity
 
@@ -20,6 +25,11 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def piece_model() -> str:
+    """The BPE model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return link_documents(read(spark, tables_dir, "documents"), words=3, similarity=Fraction(9, 10))
@@ -62,3 +72,39 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return score_texts(docs, docs.where(~held)).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms and the places of all."""
+    found = find_secrets(read(spark, tables_dir, "documents"))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = {k})) as bigint)").alias(f"n_{kind}")
+              for k, (kind, *_) in enumerate(FORMS)]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("spans"), len(FORMS)), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document encoded with merge-dropout and decoded again: sizes, a digest and whether it is the same."""
+    table = load_pieces(model_file or piece_model())
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return decode(encode(docs, table, dropout=0.1, seed=1), table).select(
+        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+        (F.col("decoded") == F.col("text")).alias("restored"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, with its source as host and its language section as path.
+
+    Labels of a fifth of the documents are held out, so that the scores can be judged."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").select("doc_id", "quality")
+    scores = score_quality(docs, labels.where(~held_out()), F.col("source"), F.col("lang"))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
