@@ -7,7 +7,9 @@ repeated.
 
 Most suffixes never enter the sort. Each text is sampled at anchors, places chosen by their
 content so that every passage of ``length`` bytes holds at least one, whole, wherever it
-occurs. A passage whose anchor occurs once in the corpus occurs once itself.
+occurs. A passage whose anchor occurs once in the corpus occurs once itself. The others are
+compared in stretches first, the neighbouring passages with one anchor: if a whole stretch
+occurs again, all its passages do, and one copy of it stands for the rest in the sort.
 """
 
 from __future__ import annotations
@@ -25,11 +27,8 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _tables: list[np.ndarray] = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place of ``data`` that has so many."""
-    count = len(data) - length + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the hashed bytes before each place, and factors that free them of the place."""
     if len(_tables[0]) < len(data):
         size = max(1 << 16, 1 << len(data).bit_length())
         inverse = np.full(size, _INVERSE, np.uint64)
@@ -37,7 +36,16 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
         _tables[:] = [powers(size), np.cumprod(inverse, dtype=np.uint64)]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * _tables[0][:len(data)], out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * _tables[1][:count])
+    return sums, _tables[1]
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each place of ``data`` that has so many."""
+    count = len(data) - length + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    sums, factors = byte_sums(data)
+    return mix((sums[length:] - sums[:-length]) * factors[:count])
 
 
 def anchor_places(data: np.ndarray, length: int) -> np.ndarray:
@@ -100,23 +108,50 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     chosen = materialize(
         texts.join(wanted, ["text_key", "row"]).dropDuplicates(["text_key", "row"]).drop("row"), "passages")
 
-    def suffixes(batches):
-        half = length // 2
+    def stretches(batches):
         for batch in batches:
-            for part, data, offsets in text_slices(batch, limit=1 << 18):
+            for part, data, offsets in text_slices(batch, limit=1 << 20):
                 for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
                     body = data[start:end]
-                    suffix = np.flatnonzero(np.isin(anchor_places(body, length),
-                                                    part.column("places")[i].values.to_numpy()))
-                    if len(suffix):
-                        digits = window_hashes(body, half)
-                        second = digits[suffix + length - half]
+                    anchor = anchor_places(body, length)
+                    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+                    last = np.append(first[1:], len(anchor)) - 1
+                    again = np.isin(anchor[first], part.column("places")[i].values.to_numpy())
+                    first, last = first[again], last[again]
+                    if len(first):
+                        sums, factors = byte_sums(body)
+                        whole = mix((sums[last + length] - sums[first]) * factors[first] + mix((last - first).astype(np.uint64)))
                         yield pa.record_batch([
-                            pa.array(digits[suffix].view(np.int64)), pa.array(second.view(np.int64)),
-                            pa.array([part.column("text_key")[i].as_py()] * len(suffix), pa.binary()),
-                            pa.array(suffix, pa.int32())], names=["first", "second", "text_key", "place"])
+                            pa.array(window_hashes(body, length // 2)[anchor[first]].view(np.int64)),
+                            pa.array(whole.view(np.int64)), pa.array([part.column("text_key")[i].as_py()] * len(first), pa.binary()),
+                            pa.array(first, pa.int32()), pa.array(last, pa.int32())],
+                            names=["anchor", "stretch", "text_key", "first", "last"])
 
-    ordered = chosen.where("places is not null").select("text_key", "text", "places") \
+    def suffixes(batches):
+        half = length // 2
+        for batch in batches:
+            for part, data, offsets in text_slices(batch, limit=1 << 18):
+                for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
+                    runs = part.column("runs")[i].values
+                    suffix = np.concatenate([np.arange(a, b + 1) for a, b in zip(
+                        runs.field("first").to_numpy(), runs.field("last").to_numpy())])
+                    digits = window_hashes(data[start:end], half)
+                    yield pa.record_batch([
+                        pa.array(digits[suffix].view(np.int64)), pa.array(digits[suffix + length - half].view(np.int64)),
+                        pa.array([part.column("text_key")[i].as_py()] * len(suffix), pa.binary()),
+                        pa.array(suffix, pa.int32())], names=["first", "second", "text_key", "place"])
+
+    runs = F.collect_list(F.struct("first", "last"))
+    alike = Window.partitionBy("stretch")
+    compared = chosen.where("places is not null").select("text_key", "text", "places") \
+        .mapInArrow(stretches, "anchor bigint, stretch bigint, text_key binary, first int, last int") \
+        .withColumn("alike", F.count("*").over(alike)) \
+        .withColumn("copy", F.row_number().over(alike.orderBy("text_key", "first"))) \
+        .withColumn("single", F.min("alike").over(Window.partitionBy("anchor")) == 1)
+    compared = materialize(compared, "stretches")
+    unsettled = compared.where("single and copy = 1").groupBy("text_key").agg(runs.alias("runs"))
+    settled = compared.where("alike > 1").groupBy("text_key").agg(runs.alias("runs"))
+    ordered = chosen.select("text_key", "text").join(unsettled, "text_key") \
         .mapInArrow(suffixes, "first bigint, second bigint, text_key binary, place int")
     starts = ordered.withColumn("alike", F.count("*").over(Window.partitionBy("first", "second"))) \
         .where("alike > 1").groupBy("text_key").agg(F.collect_list("place").alias("starts"))
@@ -124,12 +159,14 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     def cut(batches):
         for batch in batches:
             spans, kept = [], []
-            for text, copies, found in zip(*(batch.column(name) for name in ("text", "copies", "starts"))):
+            for text, copies, found, settled in zip(*map(batch.column, ("text", "copies", "starts", "runs"))):
                 body = np.frombuffer(text.as_buffer(), np.uint8)
-                if copies.as_py() > 1:
-                    found = np.arange(len(body) - length + 1)
-                else:
-                    found = np.sort(found.values.to_numpy())
+                repeated = np.full(len(body) - length + 1, copies.as_py() > 1)
+                if found.is_valid:
+                    repeated[found.values.to_numpy()] = True
+                for run in settled.as_py() or ():
+                    repeated[run["first"]:run["last"] + 1] = True
+                found = np.flatnonzero(repeated)
                 gaps = np.flatnonzero(np.diff(found) > length)
                 runs = np.stack([found[np.append(0, gaps + 1)], found[np.append(gaps, len(found) - 1)] + length], 1)
                 stay = np.ones(len(body), bool)
@@ -141,6 +178,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                                    pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                                    pa.array(kept, pa.binary())], names=["text_key", "spans", "kept"])
 
-    return chosen.join(starts, "text_key", "left").where("copies > 1 or starts is not null") \
-        .select("text_key", "text", "copies", "starts") \
+    return chosen.join(starts, "text_key", "left").join(settled, "text_key", "left") \
+        .where("copies > 1 or starts is not null or runs is not null") \
+        .select("text_key", "text", "copies", "starts", "runs") \
         .mapInArrow(cut, "text_key binary, spans array<struct<start:int,end:int>>, kept binary")
