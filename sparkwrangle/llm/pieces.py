@@ -9,6 +9,7 @@ and machine, and all of them decode to that text.
 from __future__ import annotations
 
 import heapq
+import re
 from array import array
 from dataclasses import dataclass
 from itertools import accumulate
@@ -23,19 +24,22 @@ SPACE_MARK = "▁"
 CACHED_WORDS = 300_000
 SHORT_WORD = 40
 NEVER = float("-inf")
+_PARTS = re.compile(r"[^\W_]+|[\W_]+")
 ROWS_AT_ONCE = 256
 
 
 @dataclass
 class PieceTable:
     """ids and scores of the pieces, the characters that are pieces, byte_ids (the pieces for
-    single bytes) and data (what each id stands for)."""
+    single bytes), data (what each id stands for) and joiners (letters and digits that some piece
+    joins with other marks; words without them can be cut at their marks before merging)."""
 
     ids: dict[str, int]
     scores: dict[str, float]
     characters: set[str]
     byte_ids: list[int]
     data: list[bytes]
+    joiners: set[str]
 
 
 def load_pieces(model_file: str) -> PieceTable:
@@ -43,7 +47,7 @@ def load_pieces(model_file: str) -> PieceTable:
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    table = PieceTable({}, {}, set(), [0] * 256, [])
+    table = PieceTable({}, {}, set(), [0] * 256, [], set())
     for number in range(model.get_piece_size()):
         piece = model.id_to_piece(number)
         if model.is_byte(number):
@@ -56,6 +60,8 @@ def load_pieces(model_file: str) -> PieceTable:
                 raise ValueError(f"piece {piece!r} crosses a word's end")
             table.ids[piece] = number
             table.scores[piece] = model.get_score(number)
+            if len(parts := _PARTS.findall(piece.lstrip(SPACE_MARK))) > 1:
+                table.joiners.update(*(part for part in parts if part[0].isalnum()))
             table.data.append(piece.replace(SPACE_MARK, " ").encode())
     table.characters.update(piece for piece in table.ids if len(piece) == 1 and piece != SPACE_MARK)
     return table
@@ -136,20 +142,31 @@ def _merge_long(parts: list, table: PieceTable, key: int, limit: int):
     return ((k, part) for k, part in enumerate(parts) if k not in gone)
 
 
-def encode_text(text: str, table: PieceTable, dropout: float, seed: int, known: dict) -> array:
-    """Piece ids of a text, which counts as following one space; ``known`` keeps words' ids."""
+def encode_text(text: str, table: PieceTable, dropout: float, seed: int, known: tuple[dict, dict]) -> array:
+    """Piece ids of a text, which counts as following one space.
+
+    ``known`` keeps the ids of words after one space and of parts within words.
+    """
     ids = array("i")
+    after_space, within = known
     spaces = 0
     for word in text.split(" ") if text else ():
         spaces += 1
-        if word:
-            found = known.get(word) if spaces == 1 else None
-            if found is None:
-                found = encode_word(spaces, word, table, dropout, seed)
-                if spaces == 1 and len(known) < CACHED_WORDS and len(word) <= SHORT_WORD:
-                    known[word] = found
-            ids.extend(found)
-            spaces = 0
+        if not word:
+            continue
+        found = after_space.get(word) if spaces == 1 else None
+        if found is None:
+            found = array("i")
+            for part in _PARTS.findall(word) if table.joiners.isdisjoint(word) else [word]:
+                cache = (within, after_space)[spaces] if spaces < 2 else {}
+                if (pieces := cache.get(part)) is None:
+                    pieces = encode_word(spaces, part, table, dropout, seed)
+                    if len(cache) < CACHED_WORDS and len(part) <= SHORT_WORD:
+                        cache[part] = pieces
+                found.extend(pieces)
+                spaces = 0
+        ids.extend(found)
+        spaces = 0
     if spaces and text:
         ids.extend(encode_word(spaces, "", table, dropout, seed))
     return ids
@@ -165,7 +182,7 @@ def encode(docs: DataFrame, table: PieceTable, dropout: float = 0.1, seed: int =
     place = rows.columns.index("text")
 
     def encoded(batches):
-        known: dict = {}
+        known: tuple[dict, dict] = ({}, {})
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
