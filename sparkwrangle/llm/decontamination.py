@@ -119,20 +119,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.7, gram_words
     """
     spark = docs.sparkSession
     items = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    kind = items.schema["item_id"].dataType
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {kind.simpleString()}, " \
+    doc_type, item_type = (table.schema[name].dataType.simpleString() for table, name in ((docs, "doc_id"), (items, "item_id")))
+    schema = f"doc_id {doc_type}, item_id {item_type}, " \
              "score double, question_overlap double, answer_overlap double"
+    kind = items.select("item_id").limit(0).toArrow().schema.field(0).type
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = ItemIndex([row.item_id for row in rows], [row.text for row in rows], share, gram_words, overlap)
-        leaks = docs.select("doc_id", "text").mapInArrow(_search(spark.sparkContext.broadcast(index)), schema)
+        leaks = docs.select("doc_id", "text").mapInArrow(_search(spark.sparkContext.broadcast(index), kind), schema)
         found = leaks if found is None else found.union(leaks)
     return found
 
 
-def _search(shared):
+def _search(shared, kind: pa.DataType):
     def search(batches):
         index = shared.value
         for batch in batches:
@@ -147,7 +148,7 @@ def _search(shared):
                         rows.append((text, index.ids[item], score, question, answer))
                 if rows:
                     text, item, *numbers = zip(*rows)
-                    yield pa.record_batch([part.column("doc_id").take(pa.array(text)), pa.array(item),
+                    yield pa.record_batch([part.column("doc_id").take(pa.array(text)), pa.array(item, kind),
                                            *map(pa.array, numbers)],
                                           names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
     return search
