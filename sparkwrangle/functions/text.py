@@ -25,16 +25,17 @@ def title_case_letter_runs(c: str | Column, strip: bool = True) -> Column:
     """Upper-case the first letter of every maximal run of letters, lower-case the rest.
 
     Any non-letter starts a new word, so 'front-end DEV' gives 'Front-End Dev'
-    and 'ML Engineer' gives 'Ml Engineer'. Non-letter runs are kept as they are.
+    and 'ML Engineer' gives 'Ml Engineer'. Where the upper case of a letter is two
+    letters, only the first stays upper case. Non-letter runs are kept as they are.
     NULL stays NULL and an empty or blank text gives ''.
     """
     text = strip_whitespace(c) if strip else _col(c)
     runs = F.regexp_extract_all(text, F.lit(_LETTER_OR_OTHER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
-        ).otherwise(run),
-    )
+
+    def cased_run(run: Column) -> Column:
+        first = F.upper(F.substring(run, 1, 1))
+        rest = F.concat(F.substring(first, 2, 1 << 30), F.substring(run, 2, 1 << 30))
+        return F.when(run.rlike(r"^\p{L}"), F.concat(F.substring(first, 1, 1), F.lower(rest))).otherwise(run)
+
+    cased = F.transform(runs, cased_run)
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

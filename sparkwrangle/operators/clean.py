@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwrangle.functions.parse import clamp, parse_date_text, parse_number_text
-from sparkwrangle.functions.text import title_case_letter_runs
+from sparkwrangle.functions.parse import clamp, is_number_text, parse_date_text
+from sparkwrangle.functions.text import strip_whitespace, title_case_letter_runs
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -55,7 +55,7 @@ def coerce_numeric(df: DataFrame, name: str) -> Column:
     """The column as DOUBLE; text that is not a number, and NaN, become NULL."""
     dtype = _dtype(df, name)
     if isinstance(dtype, T.StringType):
-        return parse_number_text(name, scale=9)
+        return F.when(is_number_text(name), strip_whitespace(name).try_cast("double"))
     value = F.col(name).cast("double")
     return F.when(~F.isnan(value), value)
 

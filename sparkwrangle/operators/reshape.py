@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.keyed import number_rows
-
-__all__ = ["MAX_PIVOT_LABELS", "axis_labels", "distinct_axis", "group_mean", "matrix_to_long",
-           "number_rows", "pivot_mean"]
-
-# Spark's own ceiling on pivot labels; a matrix axis beyond it is an error.
-MAX_PIVOT_LABELS = 10000
+from sparkwrangle.session import materialize
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, target: str = "mean",
@@ -44,47 +39,18 @@ def distinct_axis(df: DataFrame, label: Column, order: Column | None = None,
         F.col("ordinal").cast("int").alias("ordinal"), "label")
 
 
-def axis_labels(df: DataFrame, label: Column) -> list:
-    """Sorted distinct non-NULL labels, collected: a matrix needs them as its columns."""
-    labels = (df.select(label.alias("l")).where(F.col("l").isNotNull()).distinct()
-              .orderBy("l").limit(MAX_PIVOT_LABELS + 1).collect())
-    if len(labels) > MAX_PIVOT_LABELS:
-        raise ValueError(f"a matrix axis may hold at most {MAX_PIVOT_LABELS} labels")
-    return [r["l"] for r in labels]
-
-
-def pivot_mean(df: DataFrame, row: Column, column: Column, value: str, labels: list | None = None,
-               row_name: str = "row", include_row: Column | None = None) -> DataFrame:
-    """Wide matrix of mean ``value``: one row per row label, one column per column label.
+def mean_matrix(df: DataFrame, row: Column, column: Column, value: Column, names: Sequence[str]) -> DataFrame:
+    """Mean of ``value`` for every pair of a row label and a column label, 0 without values.
 
-    Cells with no rows are 0. ``include_row`` (default: always) decides which
-    rows feed the means: a row label whose rows are all excluded stays in the
-    matrix as all zeros. Spark plans the pivot as one aggregate with a
-    conditional mean per label.
+    ``names`` are those of the row label, the column label and the mean. NULL labels are
+    left out; a label whose values are all NULL stays, with zeros. The rows are grouped once,
+    and both axes come from that written result, whose labels are compared exactly.
     """
-    labels = labels if labels is not None else axis_labels(df, column)
-    text_labels = [str(v) for v in labels]
-    folded = {t.lower() for t in text_labels}
-    if len(folded) != len(text_labels):
-        raise ValueError("matrix column labels must differ in more than letter case")
-    measured = F.col(value) if include_row is None else F.when(include_row, F.col(value))
-    wide = (df.select(row.alias(row_name), column.alias("_col"), measured.alias("_v"))
-            .groupBy(row_name).pivot("_col", labels).agg(F.avg("_v")))
-    return wide.select(row_name, *[F.coalesce(_named(c), F.lit(0.0)).alias(c) for c in wide.columns
-                                   if c != row_name])
-
-
-def _named(name: str) -> Column:
-    """A column by its exact name, even when the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def matrix_to_long(wide: DataFrame, row_name: str, column_name: str, value_name: str,
-                   column_cast: str | None = None) -> DataFrame:
-    """Unpivot a wide matrix back to one row per cell."""
-    cells = [c for c in wide.columns if c != row_name]
-    pairs = F.array(*[F.struct(F.lit(c).alias(column_name), _named(c).alias(value_name)) for c in cells])
-    long = wide.select(_named(row_name).alias(row_name), F.inline(pairs))
-    if column_cast:
-        long = long.withColumn(column_name, F.col(column_name).cast(column_cast))
-    return long
+    row_name, column_name, mean = names
+    means = df.select(row.alias(row_name), column.alias(column_name), value.alias(mean)) \
+        .where(F.col(row_name).isNotNull() & F.col(column_name).isNotNull()) \
+        .groupBy(row_name, column_name).agg(F.avg(mean).alias(mean))
+    means = materialize(means, "matrix")
+    cells = means.select(row_name).distinct().crossJoin(means.select(column_name).distinct())
+    return cells.join(means, [row_name, column_name], "left").select(
+        row_name, column_name, F.coalesce(mean, F.lit(0.0)).alias(mean))

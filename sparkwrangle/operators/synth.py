@@ -54,7 +54,9 @@ def permute(k: Column, m: int, seed: int) -> Column:
     """A bijection of 0..m-1 onto itself, chosen by ``seed``."""
     a = coprime_multiplier(m, seed)
     b = (seed * 7919) % m if m else 0
-    return F.pmod(k * F.lit(a) + F.lit(b), F.lit(m))
+    # Decimal numbers, as the product passes 64 bits for ranges of a few billion.
+    product = k.cast("decimal(19,0)") * F.lit(a).cast("decimal(18,0)") + F.lit(b)
+    return F.pmod(product, F.lit(m).cast("decimal(19,0)")).cast("long")
 
 
 def uniform(seed: int, field: str, key: Column) -> Column:
@@ -83,16 +85,12 @@ def select_dirty_rows(df: DataFrame, key: str, fraction: float, seed: int,
     return ranked.select(key, (F.col("_rank") <= F.lit(k)).alias(target))
 
 
-# Default wrong (non-IT) job titles for the 'title' defect.
-DEFAULT_WRONG_TITLES = ("Chef", "Cashier", "Delivery Driver", "Nurse", "Teacher", "Pilot")
-
-
-def inject_defects(df: DataFrame, marked: Column, seed: int, key: str = "employee_id",
-                   wrong_titles: Sequence[str] = DEFAULT_WRONG_TITLES) -> DataFrame:
+def inject_defects(df: DataFrame, marked: Column, seed: int, key: str, wrong_titles: Sequence[str],
+                   always_visible: bool = False) -> DataFrame:
     """Damage marked rows with one of five equally likely defect kinds.
 
     'missing' blanks each of name, position, start_date and salary with
-    chance 0.6 (at least one, so every damaged row shows a defect); 'salary',
+    chance 0.6 (at least one of them if ``always_visible``); 'salary',
     'date' and 'title' set a bad value; 'mixed' does all of it, so only the
     name can stay NULL. Unmarked rows keep their values, with is_dirty false
     and kind NULL. The key and department_id never change.
@@ -103,7 +101,7 @@ def inject_defects(df: DataFrame, marked: Column, seed: int, key: str = "employe
               for c in ("name", "position", "start_date", "salary")}
     none_drawn = ~(blanks["name"] | blanks["position"] | blanks["start_date"] | blanks["salary"])
     forced = pick(["name", "position", "start_date", "salary"], uniform(seed, "forced", k))
-    blank = {c: blanks[c] | (none_drawn & (forced == F.lit(c))) for c in blanks}
+    blank = {c: blanks[c] | (none_drawn & (forced == F.lit(c))) for c in blanks} if always_visible else blanks
     missing = kind.isin("missing", "mixed")
 
     def damaged(col: str, bad_value: Column | None, kinds: tuple[str, ...]) -> Column:
@@ -165,6 +163,6 @@ def generate_records(spark: SparkSession, n: int, valid_titles: Sequence[str],
         count = ids.select(F.count(F.lit(1))).scalar()
         rows = rows.withColumn("_idx", F.pmod(F.col("_draw"), count))
         rows = rows.join(ids, "_idx", "left").drop("_idx")
-    out = inject_defects(rows, F.col("_marked"), seed, "employee_id", wrong_titles)
+    out = inject_defects(rows, F.col("_marked"), seed, "employee_id", wrong_titles, always_visible=True)
     return out.select("employee_id", "name", "position", "start_date", "salary",
                       F.col("department_id").cast("int"), "is_dirty")

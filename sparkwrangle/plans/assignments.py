@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.functions.text import strip_whitespace, title_case_letter_runs
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.hr import UNKNOWN, department_label
-from sparkwrangle.plans.loads import assignment_inputs, loaded_assignments
+from sparkwrangle.plans.loads import assignment_inputs, employee_pairs, loaded_assignments
 
 
 def bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,9 @@ def assignment_role_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def project_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded assignees and role counts per project, projects without staff included."""
-    pairs = bridge(spark, tables_dir)
+    # Counted before the join to projects, which would gather a project's pairs in one task.
+    feed, emp, _ = assignment_inputs(spark, tables_dir)
+    pairs = employee_pairs(feed, emp)
     role = F.lower(strip_whitespace("role_on_project"))
     counts = pairs.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("assignees"),

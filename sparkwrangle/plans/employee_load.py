@@ -60,8 +60,7 @@ class EmployeeLoadResult:
 
 
 def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
-                             department_ids: DataFrame, max_rounds: int = 10_000,
-                             written: bool = False, made: list | None = None) -> EmployeeLoadResult:
+                             department_ids: DataFrame, written: bool = False, made: list | None = None) -> EmployeeLoadResult:
     """Decide every batch of ``staged`` and the rows the accepted ones insert.
 
     ``staged`` is the typed feed (seq, batch_id and the employee columns);
@@ -126,11 +125,12 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
         return rows.select("batch_id", "employee_id", "seq",
                            skipped.alias("skipped"), (~skipped & ~maybe).alias("bad"))
 
+    # The earliest undecided batch has no undecided one before it, so each round settles one at least.
     rounds = 0
     status = dependent
     while not decided_now:
         undecided = status.where(F.col("status") == UNDECIDED).count()
-        if undecided == 0 or rounds >= max_rounds:
+        if undecided == 0:
             break
         rounds += 1
         verdict = evaluate(status).groupBy("batch_id").agg(
@@ -142,8 +142,6 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
             .when(F.col("all_skipped"), F.lit(ACCEPTED))
             .otherwise(F.lit(UNDECIDED)).alias("status")))
         status = materialize(status, "load-status", made)
-    if not decided_now and status.where(F.col("status") == UNDECIDED).count():
-        raise RuntimeError("employee batches did not settle")
 
     decided = (batches.join(status, "batch_id", "left").select(
         "batch_id",

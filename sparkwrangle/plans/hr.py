@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.clean import HR_RULES, clean_records
+from sparkwrangle.operators.keyed import add_column_default
 from sparkwrangle.operators.features import min_max_scale, start_year, years_of_service
 from sparkwrangle.sources.tables import read_table
 
@@ -29,7 +30,9 @@ REPORT_AS_OF = dt.date(2026, 1, 1)
 
 
 def employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "employees", EMPLOYEE_COLUMNS)
+    """The stored employees; tables written before is_dirty existed get false for it."""
+    table = add_column_default(read_table(spark, tables_dir, "employees"), "is_dirty", False, "boolean")
+    return table.select(*EMPLOYEE_COLUMNS)
 
 
 def departments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from sparkwrangle.operators.keyed import first_per_key, keys_present, last_per_k
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.employee_load import (EMPLOYEE_COLUMNS, resolve_employee_batches,
                                               summarize_bad_rows)
-from sparkwrangle.plans.staging import (employee_text_defects, project_text_defects, stage_employee_rows,
+from sparkwrangle.plans.staging import (ASSIGNMENT_FEED_REQUIRED, conform_schema, employee_text_defects, project_text_defects, stage_employee_rows,
                                         stage_project_rows)
 from sparkwrangle.session import materialize, new_work_dir, remove_made
 from sparkwrangle.sources.tables import read_table
@@ -80,6 +80,18 @@ class EmployeeLoader:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def added(self) -> DataFrame:
+        """The rows that all commits have added to the stored table."""
+        return self.table.read_deltas(self.table.base)
+
+    def preview(self, staged: DataFrame) -> DataFrame:
+        """The rows that the pending batches would add, without committing them."""
+        result = resolve_employee_batches(self.pending(staged), self.table.read().select("employee_id"),
+                                          self.departments.select("department_id"))
+        rows = materialize(result.inserted, "held-employees")
+        result.release()
+        return rows
+
     def batch_status(self) -> DataFrame:
         like = self.departments.sparkSession.createDataFrame([], "batch_id bigint, accepted boolean")
         return self.table.read_side("batches", like)
@@ -112,7 +124,9 @@ def find_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = staged_employee_feed(spark, tables_dir)
     emp = hr.employees(spark, tables_dir)
     result = resolve_employee_batches(staged, emp, hr.departments(spark, tables_dir))
-    return summarize_bad_rows(result.bad_rows, staged)
+    summary = materialize(summarize_bad_rows(result.bad_rows, staged), "bad-rows")
+    result.release()
+    return summary
 
 
 def employee_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +139,9 @@ def employee_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     staged = staged_employee_feed(spark, tables_dir)
     result = resolve_employee_batches(staged, hr.employees(spark, tables_dir), hr.departments(spark, tables_dir))
-    return result.report
+    report = materialize(result.report, "load-report")
+    result.release()
+    return report
 
 
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +185,9 @@ def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = stage_employee_rows(feed)
     dept = hr.departments(spark, tables_dir)
     result = resolve_employee_batches(staged, hr.employees(spark, tables_dir), dept)
-    return batch_quality(feed, staged, dept, result.batches)
+    quality = materialize(batch_quality(feed, staged, dept, result.batches), "batch-quality")
+    result.release()
+    return quality
 
 
 def late_employee_rows(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 24 * 3600) -> DataFrame:
@@ -294,17 +312,26 @@ def classify_assignments(feed: DataFrame, employee_ids: DataFrame, project_ids:
         F.col("_proj").isNull().alias("missing_project"))
 
 
+def employee_pairs(feed: DataFrame, employee_ids: DataFrame) -> DataFrame:
+    """(employee, project) pairs of known employees with the role of their lowest-seq row.
+
+    The pairs are formed before any join, so that a project with a large share of the rows
+    is spread over its employees and never gathered in one task.
+    """
+    first = first_per_key(feed.select("seq", "employee_id", "project_id", "role_on_project"),
+                          ["employee_id", "project_id"], "seq")
+    return first.join(employee_ids.select("employee_id"), "employee_id", "left_semi").select(
+        "employee_id", "project_id", "role_on_project")
+
+
 def loaded_assignments(feed: DataFrame, employee_ids: DataFrame, project_ids: DataFrame) -> DataFrame:
     """Known (employee, project) pairs with the role of their lowest-seq row."""
-    known = (feed.select("seq", "employee_id", "project_id", "role_on_project")
-             .join(employee_ids.select("employee_id"), "employee_id", "left_semi")
-             .join(project_ids.select("project_id"), "project_id", "left_semi"))
-    return first_per_key(known, ["employee_id", "project_id"], "seq").select(
-        "employee_id", "project_id", "role_on_project")
+    return employee_pairs(feed, employee_ids).join(project_ids.select("project_id"), "project_id", "left_semi") \
+        .select("employee_id", "project_id", "role_on_project")
 
 
 def assignment_inputs(spark: SparkSession, tables_dir: str):
-    feed = read_table(spark, tables_dir, "assignment_feed")
+    feed = conform_schema(read_table(spark, tables_dir, "assignment_feed"), ASSIGNMENT_FEED_REQUIRED)
     return feed, hr.employees(spark, tables_dir), hr.projects(spark, tables_dir)
 
 

@@ -93,12 +93,9 @@ def describe_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The featured rows are written once first: describe reads them in three
     passes, and each pass would otherwise redo the join, the cleaning
-    statistics and the scaling range. Mean, std and quartiles are rounded to 6 decimals.
+    statistics and the scaling range.
     """
-    described = describe(materialize(hr.featured_employees(spark, tables_dir), "featured-employees"))
-    # Mean and standard deviation depend on the order partial sums meet, and
-    # interpolation on its operand order; six decimals make the report reproducible.
-    return described.withColumns({c: F.round(c, 6) for c in ("mean", "std", "q25", "q50", "q75")})
+    return describe(materialize(hr.featured_employees(spark, tables_dir), "featured-employees"))
 
 
 def salary_quartiles_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,16 +133,16 @@ def approx_salary_quartiles_by_position(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_distinct_assignees_per_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and HLL estimate of distinct employees per project in the assignment feed.
+    """Row count and sketched number of distinct employees per project in the assignment feed.
 
-    The sketch (2^12 registers, about 1.6% standard error) counts exactly
-    while a group is small, and merges map-side, so the hot project costs no
-    more than any other.
+    The theta sketch keeps 2^12 hashes (about 1.6% standard error), so it counts
+    exactly up to that many employees. It merges map-side, so the hot project
+    costs no more than any other.
     """
     feed = read_table(spark, tables_dir, "assignment_feed", ["project_id", "employee_id"])
     return feed.where(F.col("project_id").isNotNull()).groupBy("project_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", 12)).cast("double").alias("approx_employees"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("employee_id", 12)).cast("double").alias("approx_employees"))
 
 
 def approx_distinct_feed_employees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.functions.text import title_case_letter_runs
 from sparkwrangle.operators import profile, reshape
 from sparkwrangle.operators.clean import filter_out_of_range
+from sparkwrangle.operators.features import start_year
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.hr import UNKNOWN, department_label
 from sparkwrangle.sources.tables import scan_ordered
@@ -183,21 +184,17 @@ def salary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Cells without employees are 0. Employees without a department give the
     'Unknown' row, which is all zeros because NULL departments are not grouped.
     """
-    df = hr.featured_employees(spark, tables_dir)
-    wide = reshape.pivot_mean(df, department_label(), F.col("position"), "salary",
-                              row_name="department_name",
-                              include_row=F.col("department_name").isNotNull())
-    long = reshape.matrix_to_long(wide, "department_name", "position", "mean_salary")
-    return long.select("department_name", "position", F.col("mean_salary").cast("double"))
+    df = hr.cleaned_employees(spark, tables_dir)
+    salary = F.when(F.col("department_name").isNotNull(), F.col("salary").cast("double"))
+    return reshape.mean_matrix(df, department_label(), F.col("position"), salary,
+                               ["department_name", "position", "mean_salary"])
 
 
 def position_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position-by-start-year matrix of mean cleaned salary in long form, 0 where empty."""
-    df = hr.featured_employees(spark, tables_dir)
-    wide = reshape.pivot_mean(df, F.col("position"), F.col("start_year"), "salary",
-                              row_name="position")
-    long = reshape.matrix_to_long(wide, "position", "start_year", "mean_salary", column_cast="int")
-    return long.select("position", "start_year", F.col("mean_salary").cast("double"))
+    df = start_year(hr.cleaned_employees(spark, tables_dir))
+    return reshape.mean_matrix(df, F.col("position"), F.col("start_year"), F.col("salary").cast("double"),
+                               ["position", "start_year", "mean_salary"])
 
 
 def distinct_axes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@
   text_cols(column_name) AS (VALUES ('name'), ('position'), ('is_dirty'), ('department_name'), ('location'),
          ('issue_missing_name'), ('issue_missing_position'), ('issue_missing_start_date'),
          ('issue_missing_salary'), ('issue_invalid_salary'), ('issue_invalid_start_date'), ('has_any_issue'))
-SELECT column_name, count, round(mean, 6) AS mean, round(std, 6) AS std, min, round(q25, 6) AS q25,
-       round(q50, 6) AS q50, round(q75, 6) AS q75, max,
+SELECT column_name, count, mean, std, min, q25,
+       q50, q75, max,
        CAST(NULL AS BIGINT) AS "unique", CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq,
        CAST(NULL AS DATE) AS min_date, CAST(NULL AS DATE) AS max_date
 FROM num_stats

@@ -17,6 +17,7 @@ from sparkwrangle.sources.tables import read_table
 
 EMPLOYEE_FEED_REQUIRED = ["employee_id", "name", "position", "start_date", "salary",
                           "department_id", "is_dirty"]
+ASSIGNMENT_FEED_REQUIRED = ["seq", "employee_id", "project_id", "role_on_project", "assigned_at"]
 PROJECT_FEED_REQUIRED = ["project_name", "project_type", "start_date", "end_date", "budget"]
 
 

@@ -12,37 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.plans import hr
-from sparkwrangle.plans.employee_load import EMPLOYEE_COLUMNS
 from sparkwrangle.plans.loads import EmployeeLoader
 from sparkwrangle.plans.employee_load import resolve_employee_batches
-from sparkwrangle.session import new_work_dir
+from sparkwrangle.session import materialize, new_work_dir
 from sparkwrangle.streaming.feeds import (AssignmentStore, ProjectSnapshots,
                                           assignments_per_day_handler, batch_quality_handler,
-                                          read_feed_stream, run_to_end, stream_employees,
+                                          read_feed_stream, run_to_end, stream_new_employees,
                                           stream_projects)
 
 
 def employee_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
-                    files_per_trigger: int | None = None) -> EmployeeLoader:
-    """Run the employee feed stream into a versioned employees table; return its loader."""
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Run the employee feed stream into a versioned employees table; return the added rows."""
     root = root or new_work_dir(spark, "employee_stream")
     loader = EmployeeLoader(spark, f"{root}/table", hr.employees(spark, tables_dir),
                             hr.departments(spark, tables_dir))
     stream = read_feed_stream(spark, tables_dir, "employee_feed", files_per_trigger)
-    stream_employees(spark, stream, loader, f"{root}/checkpoint")
-    return loader
+    return stream_new_employees(spark, stream, loader, f"{root}/checkpoint")
 
 
 def stream_employee_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The employees table after streaming the employee feed through the load."""
-    return employee_stream(spark, tables_dir).read()
+    return hr.employees(spark, tables_dir).unionByName(employee_stream(spark, tables_dir))
 
 
 def stream_department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees the streamed load added, per department id (NULL as its own row)."""
-    loader = employee_stream(spark, tables_dir)
-    added = loader.table.read_deltas(hr.employees(spark, tables_dir).select(*EMPLOYEE_COLUMNS))
-    return added.groupBy("department_id").agg(F.count(F.lit(1)).alias("added"))
+    return employee_stream(spark, tables_dir).groupBy("department_id").agg(F.count(F.lit(1)).alias("added"))
 
 
 def stream_project_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +76,9 @@ def stream_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = partials.read(schema_from=like).groupBy("batch_id").agg(
         *[F.sum(c).cast("long").alias(c) for c in like.columns if c != "batch_id"])
     received = seen.table.read(schema_from=None)
-    status = resolve_employee_batches(received, hr.employees(spark, tables_dir), dept).batches
+    result = resolve_employee_batches(received, hr.employees(spark, tables_dir), dept)
+    status = materialize(result.batches, "batch-status")
+    result.release()
     return totals.join(status, "batch_id", "left").select(
         "batch_id", "rows", "distinct_rows", "bad_salary_text", "bad_date_text", "null_keys",
         "unknown_departments", F.coalesce("accepted", F.lit(False)).alias("accepted"))

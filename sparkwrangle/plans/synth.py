@@ -1,8 +1,4 @@
-"""Generation jobs sized by the stored tables.
-
-The generator makes as many rows as the employees table holds, with its
-department ids, so the work grows with the data it stands in for.
-"""
+"""Generation jobs over the stored employees and departments."""
 
 from __future__ import annotations
 
@@ -13,21 +9,14 @@ from sparkwrangle.plans import hr
 
 SEED = 42
 DIRTY_FRACTION = 0.20
-ID_RANGE = (100000, 999999)
-
+RECORDS = 1_000_000
+ID_RANGE = (100000, 2**31 - 1)
 
-def generate_records_like_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As many seeded employee rows as the employees table has, 20% damaged.
 
-    Ids come from 100000..999999 while they fit; for larger tables the range
-    grows to ten ids per row so the ids stay distinct.
-    """
-    n = hr.employees(spark, tables_dir).count()
-    lo, hi = ID_RANGE
-    if n > hi - lo + 1:
-        hi = lo + 10 * n - 1
-    return synth.generate_records(spark, n, hr.VALID_TITLES, hr.WRONG_TITLES,
-                                  hr.departments(spark, tables_dir), DIRTY_FRACTION, SEED, (lo, hi))
+def generate_employee_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A million seeded employee rows in the stored departments, 20% of them damaged."""
+    return synth.generate_records(spark, RECORDS, hr.VALID_TITLES, hr.WRONG_TITLES,
+                                  hr.departments(spark, tables_dir), DIRTY_FRACTION, SEED, ID_RANGE)
 
 
 def select_dirty_employees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,14 +24,17 @@ from sparkwrangle.sources.versioned import VersionedTable
 
 def read_feed_stream(spark: SparkSession, tables_dir: str, name: str,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of feed ``name`` (``<name>.parquet`` under tables_dir,
-    or every file of a folder ``<name>`` holding one file per arrival)."""
+    """Stream feed ``name``: ``<name>.parquet`` under tables_dir, a file or a folder of files.
+
+    The path is a pattern that only this name matches, because a stream's source may be a
+    pattern or a folder but not a single file.
+    """
     path = tables_dir.rstrip("/")
     schema = spark.read.parquet(f"{path}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(f"{path}/{name}.parque[t]")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -61,7 +64,8 @@ class WholeBatches:
     Batches arrive in ascending batch_id, so once a row of a later batch has
     arrived every earlier batch is complete. Each trigger applies the batches
     below the newest batch seen and holds back the newest one (written as a
-    snapshot, with the trigger's epoch) until a later trigger or :meth:`flush`
+    snapshot, with the trigger's epoch) until a later trigger. It stays held when a
+    run ends, as more of it may come; readers of the table add it with :meth:`held_rows`.
     at the end of the input. ``apply`` must skip batches it already committed,
     which makes a replayed trigger harmless.
     """
@@ -72,7 +76,7 @@ class WholeBatches:
         self.apply = apply
         self.like = like
 
-    def _held_rows(self) -> DataFrame:
+    def held_rows(self) -> DataFrame:
         last = self.held.last_commit()
         if last is None or last.get("rows", 0) == 0:
             return self.like.limit(0)
@@ -81,29 +85,34 @@ class WholeBatches:
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         if _EpochGuard(self.held).seen(epoch_id):
             return
-        rows = self._held_rows().unionByName(batch.select(*self.like.columns))
+        rows = self.held_rows().unionByName(batch.select(*self.like.columns))
         newest = rows.agg(F.max("batch_id")).first()[0]
         if newest is None:
             return
         self.apply(rows.where(F.col("batch_id") < F.lit(newest)))
         self.held.commit(rows.where(F.col("batch_id") == F.lit(newest)), {"epoch": epoch_id})
 
-    def flush(self) -> None:
-        """Apply the held batch once the input has ended."""
-        self.apply(self._held_rows())
-
 
 # --- employees --------------------------------------------------------------
 
 def stream_employees(spark: SparkSession, stream: DataFrame, loader: EmployeeLoader,
                      checkpoint: str) -> DataFrame:
     """Run the employee stream to the end of its input; return the loaded table."""
+    return loader.table.base.unionByName(stream_new_employees(spark, stream, loader, checkpoint))
+
+
+def stream_new_employees(spark: SparkSession, stream: DataFrame, loader: EmployeeLoader,
+                         checkpoint: str) -> DataFrame:
+    """Run the employee stream to the end of its input; return the rows it has added.
+
+    The newest batch is not committed, since more of it may come in a later run, but its
+    rows are part of the result as they would be loaded now.
+    """
     like = spark.createDataFrame([], stream.schema)
     batches = WholeBatches(spark, f"{checkpoint}-held", lambda rows: loader.apply(stage_employee_rows(rows)),
                            like)
     run_to_end(stream, batches.handle, checkpoint)
-    batches.flush()
-    return loader.read()
+    return loader.added().unionByName(loader.preview(stage_employee_rows(batches.held_rows())))
 
 
 # --- projects ---------------------------------------------------------------
@@ -133,18 +142,31 @@ class ProjectSnapshots:
         last = self.table.last_commit()
         return None if last is None else last.get("last_batch")
 
-    def apply(self, staged: DataFrame) -> None:
+    def pending(self, staged: DataFrame) -> DataFrame:
         done = self.last_batch()
-        pending_rows = staged if done is None else staged.where(F.col("batch_id") > F.lit(done))
-        last = pending_rows.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
+        return staged if done is None else staged.where(F.col("batch_id") > F.lit(done))
+
+    def changes(self, pending_rows: DataFrame) -> DataFrame:
+        """The projects that the pending batches change or add."""
         winners = project_winners(pending_rows).select(
             "project_name", "seq", "project_type", "start_date", "end_date", "budget")
         current = self.current()
         touched = current.join(winners.select("project_name"), "project_name", "left_semi")
         floor = current.select(F.max("project_id")).scalar()
-        changed = upsert(touched, winners, "project_name", "project_id", "seq", id_floor=floor)
+        return upsert(touched, winners, "project_name", "project_id", "seq", id_floor=floor)
+
+    def preview(self, staged: DataFrame) -> DataFrame:
+        """The table as it would be with the pending batches, which are not committed."""
+        changed = materialize(self.changes(self.pending(staged)), "held-projects")
+        return self.current().join(changed.select("project_name"), "project_name", "left_anti") \
+            .unionByName(changed)
+
+    def apply(self, staged: DataFrame) -> None:
+        pending_rows = self.pending(staged)
+        last = pending_rows.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        changed = self.changes(pending_rows)
         prior = self.table.last_commit()
         version = (prior["version"] + 1) if prior else 1
         self.table.commit(changed.withColumn("_v", F.lit(version).cast("long")), {"last_batch": int(last)})
@@ -153,13 +175,15 @@ class ProjectSnapshots:
 
 def stream_projects(spark: SparkSession, stream: DataFrame, store: ProjectSnapshots,
                     checkpoint: str) -> DataFrame:
-    """Run the project stream to the end of its input; return the projects table."""
+    """Run the project stream to the end of its input; return the projects table.
+
+    The newest batch is part of the result, but stays uncommitted until a later one comes.
+    """
     like = spark.createDataFrame([], stream.schema)
     batches = WholeBatches(spark, f"{checkpoint}-held", lambda rows: store.apply(stage_project_rows(rows)),
                            like)
     run_to_end(stream, batches.handle, checkpoint)
-    batches.flush()
-    return store.current()
+    return store.preview(stage_project_rows(batches.held_rows()))
 
 
 # --- assignments ------------------------------------------------------------
@@ -251,6 +275,11 @@ def batch_quality_handler(spark: SparkSession, root: str, departments: DataFrame
     return handle, seen, partials
 
 
+def utc_day(column: str):
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"))
+
+
 def assignments_per_day_handler(spark: SparkSession, root: str):
     """foreachBatch handler keeping additive daily counts over new distinct rows.
 
@@ -267,7 +296,7 @@ def assignments_per_day_handler(spark: SparkSession, root: str):
         if _committed(seen.table, epoch_id):
             return
         rows = batch.select("seq", "employee_id", "project_id", "assigned_at")
-        fresh = materialize(seen.new_rows(rows, rows).withColumn("day", F.to_date("assigned_at")),
+        fresh = materialize(seen.new_rows(rows, rows).withColumn("day", utc_day("assigned_at")),
                             "fresh-rows")
         new_pairs = (fresh.where(F.col("employee_id").isNotNull()).select("day", "employee_id")
                      .distinct()

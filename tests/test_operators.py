@@ -148,11 +148,9 @@ def test_exact_quantiles_match_numpy_on_many_values(spark):
 def test_matrix_keeps_all_zero_unknown_row(spark):
     df = spark.createDataFrame([(None, "Chef", 90000), ("Security", "Nurse", 70000)],
                                "department_name string, position string, salary int")
-    wide = reshape.pivot_mean(df, F.coalesce("department_name", F.lit("Unknown")), F.col("position"),
-                              "salary", row_name="department_name",
-                              include_row=F.col("department_name").isNotNull())
-    long = {(r[0], r[1]): r[2] for r in
-            reshape.matrix_to_long(wide, "department_name", "position", "m").collect()}
+    known = F.when(F.col("department_name").isNotNull(), F.col("salary"))
+    long = {(r[0], r[1]): r[2] for r in reshape.mean_matrix(
+        df, F.coalesce("department_name", F.lit("Unknown")), F.col("position"), known, ["d", "p", "m"]).collect()}
     assert long == {("Security", "Chef"): 0.0, ("Security", "Nurse"): 70000.0,
                     ("Unknown", "Chef"): 0.0, ("Unknown", "Nurse"): 0.0}
 
@@ -216,10 +214,47 @@ def test_add_column_default(spark):
     assert add_column_default(out, "is_dirty", True, "boolean").first().is_dirty is False
 
 
-def test_matrix_labels_with_dots_and_backticks(spark):
-    df = spark.createDataFrame([("d", "Sr. Engineer", 10), ("d", "a`b", 20), ("e", "Sr. Engineer", 30)],
+def test_matrix_compares_labels_exactly(spark):
+    df = spark.createDataFrame([("d", "Sr. Engineer", 10), ("d", "sr. engineer", 20), ("e", "Sr. Engineer", 30)],
                                "dept string, pos string, salary int")
-    wide = reshape.pivot_mean(df, F.col("dept"), F.col("pos"), "salary", row_name="dept")
-    got = {(r[0], r[1]): r[2] for r in reshape.matrix_to_long(wide, "dept", "pos", "m").collect()}
-    assert got == {("d", "Sr. Engineer"): 10.0, ("d", "a`b"): 20.0,
-                   ("e", "Sr. Engineer"): 30.0, ("e", "a`b"): 0.0}
+    got = {(r[0], r[1]): r[2] for r in reshape.mean_matrix(
+        df, F.col("dept"), F.col("pos"), F.col("salary"), ["dept", "pos", "m"]).collect()}
+    assert got == {("d", "Sr. Engineer"): 10.0, ("d", "sr. engineer"): 20.0,
+                   ("e", "Sr. Engineer"): 30.0, ("e", "sr. engineer"): 0.0}
+
+
+def test_title_case_is_stable_for_letters_with_two_capitals(spark):
+    from sparkwrangle.functions.text import title_case_letter_runs
+    df = spark.createDataFrame([("\ufb01nance lead",), ("\u00dfales",), ("ML engineer",)], "t string")
+    once = df.select(title_case_letter_runs("t").alias("t"))
+    assert [r.t for r in once.collect()] == ["Finance Lead", "Ssales", "Ml Engineer"]
+    assert once.select(title_case_letter_runs("t")).collect() == once.collect()
+
+
+def test_employees_written_before_is_dirty_existed(spark, sf001, tmp_path):
+    from sparkwrangle.plans import hr
+    hr.employees(spark, sf001).drop("is_dirty").write.parquet(str(tmp_path / "employees.parquet"))
+    assert hr.employees(spark, str(tmp_path)).where("is_dirty = false").count() == hr.employees(spark, sf001).count()
+
+
+def test_unmarked_rows_keep_their_values(spark, sf01):
+    from sparkwrangle.plans import hr, synth
+    stored = {r.employee_id: r for r in hr.employees(spark, sf01).collect()}
+    damaged = synth.inject_defects_into_employees(spark, sf01).collect()
+    kinds = {}
+    for row in damaged:
+        if row.kind is None:
+            assert tuple(row)[:6] == tuple(stored[row.employee_id])[:6] and row.is_dirty is False
+        kinds[row.kind] = kinds.get(row.kind, 0) + 1
+    marked = len(damaged) - kinds.pop(None)
+    assert all(abs(n / marked - 0.2) < 0.04 for n in kinds.values()) and len(kinds) == 5
+
+
+def test_sketched_assignees_stay_near_the_exact_count(spark, sf01):
+    from sparkwrangle.plans.profiles import approx_distinct_assignees_per_project
+    from sparkwrangle.sources.tables import read_table
+    exact = {r[0]: r[1] for r in read_table(spark, sf01, "assignment_feed").where("project_id is not null")
+             .groupBy("project_id").agg(F.count_distinct("employee_id")).collect()}
+    for row in approx_distinct_assignees_per_project(spark, sf01).collect():
+        want = exact[row.project_id]
+        assert row.approx_employees == want if want < 100 else abs(row.approx_employees / want - 1) < 0.05

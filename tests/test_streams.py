@@ -161,3 +161,23 @@ def test_employee_stream_cut_through_batches(spark, sf01):
     stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(target)
     final = stream_employees(spark, stream, loader, f"{root}/ckpt")
     assert canon(final.collect()) == canon(loads.load_employees(spark, sf01).collect())
+
+
+def test_run_that_ends_within_a_batch_loses_nothing(spark, sf01):
+    feed = read_table(spark, sf01, "employee_feed")
+    bounds = feed.groupBy("batch_id").agg(F.min("seq").alias("a"), F.max("seq").alias("b")).orderBy("batch_id").collect()
+    cut = (bounds[len(bounds) // 2].a + bounds[len(bounds) // 2].b) // 2
+    target = os.path.join(tempfile.mkdtemp(prefix="half-feed-"), "employee_feed.parquet")
+    root = tempfile.mkdtemp(prefix="half-stream-")
+    for part in (feed.where(F.col("seq") <= cut), feed.where(F.col("seq") > cut)):
+        part.coalesce(1).write.mode("append").parquet(target)
+        loader = EmployeeLoader(spark, f"{root}/table", hr.employees(spark, sf01), hr.departments(spark, sf01))
+        final = stream_employees(spark, spark.readStream.schema(feed.schema).parquet(target), loader, f"{root}/ckpt")
+    assert canon(final.collect()) == canon(loads.load_employees(spark, sf01).collect())
+
+
+def test_registered_stream_reads_a_folder_of_files(spark, sf001, tmp_path):
+    from sparkwrangle.plans.streams import stream_assignments_per_day
+    read_table(spark, sf001, "assignment_feed").repartition(3).write.parquet(str(tmp_path / "assignment_feed.parquet"))
+    want = canon(stream_assignments_per_day(spark, sf001).collect())
+    assert want and canon(stream_assignments_per_day(spark, str(tmp_path)).collect()) == want
