@@ -5,8 +5,9 @@ hashes. Two documents are linked when the Jaccard similarity of their sets reach
 threshold. The order is cut into fragments:
 
 * For candidates, a document is cut into more fragments than a linked partner can
-  differ in, so linked documents agree in at least one whole fragment. Only fragment
-  hashes are shuffled, never n-grams.
+  differ in, so linked documents agree in some whole fragments, whose number is known.
+  Only fragment hashes are shuffled, and documents that share fewer of them with all
+  others together are left out.
 * For similarity, the overlap of candidates is counted for one fragment at a time and
   summed per pair, as a product of bounded incidence matrices.
 
@@ -54,7 +55,7 @@ class FragmentPlan:
         found = []
         for top in self.tops[first:last + 1]:
             differing = int(2 * top * (1 - self.similarity) / (1 + self.similarity))
-            found.append((top, differing, differing + 2 + differing // 64))
+            found.append((top, differing, differing + 2 + differing // 8))
         return found
 
 
@@ -62,9 +63,10 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(grams ^ np.uint64(0xA5A5A5A5)), keepdims=True)).view(np.int64)[0]) if len(grams) else 0
 
 
-def fragment_hashes(grams: np.ndarray, plan: FragmentPlan) -> np.ndarray:
-    """Hashes of the fragments of one sorted set, for every class that it is part of."""
-    found = []
+def fragment_hashes(grams: np.ndarray, plan: FragmentPlan) -> tuple[np.ndarray, int]:
+    """Hashes of the full fragments of one sorted set, for every class that it is part of,
+    and how many of them it shares with any linked partner at least."""
+    found, needed = [], len(grams) + 1
     mixed = mix(grams)
     for top, differing, fragments in plan.classes(len(grams)):
         if not differing:
@@ -73,12 +75,14 @@ def fragment_hashes(grams: np.ndarray, plan: FragmentPlan) -> np.ndarray:
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(2**64 - 1)))
         sums = np.add.reduceat(mixed, starts)
         places = place[starts]
-        if fragments - len(places) >= fragments - differing:
+        shared = len(places) - differing
+        if shared < 1:
             # So few full fragments that a partner may agree in empty ones only.
             empty = np.setdiff1d(np.arange(fragments, dtype=np.uint64), places)
             places, sums = np.append(places, empty), np.append(sums, np.zeros(len(empty), np.uint64))
+        needed = min(needed, max(1, shared))
         found.append(mix(sums + mix(places + np.uint64(top << 32))))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    return (np.concatenate(found) if found else np.zeros(0, np.uint64)), needed
 
 
 def link_documents(docs: DataFrame, words: int = 3, similarity: Fraction = Fraction(9, 10)) -> DataFrame:
@@ -96,26 +100,29 @@ def link_documents(docs: DataFrame, words: int = 3, similarity: Fraction = Fract
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 hashes, bounds = word_hashes(data, offsets)
-                sizes, keys, fragments = [], [], []
+                sizes, keys, fragments, needed = [], [], [], []
                 for start, end in zip(bounds[:-1], bounds[1:]):
                     grams = np.unique(gram_hashes(hashes[start:end], words))
                     sizes.append(len(grams))
                     keys.append(_set_key(grams))
-                    fragments.append(fragment_hashes(grams, plan))
+                    hashed, shared = fragment_hashes(grams, plan)
+                    fragments.append(hashed)
+                    needed.append(shared)
                 yield pa.record_batch([
-                    part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                    part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(needed, pa.int64()),
                     pa.ListArray.from_arrays(
                         np.cumsum([0, *map(len, fragments)], dtype=np.int32),
                         np.concatenate(fragments).view(np.int64))],
-                    names=["doc_id", "n_shingles", "set_key", "fragments"])
+                    names=["doc_id", "n_shingles", "set_key", "needed", "fragments"])
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     outlines = materialize(docs.mapInArrow(
-        outline, "doc_id bigint, n_shingles bigint, set_key bigint, fragments array<bigint>"), "outlines")
+        outline, "doc_id bigint, n_shingles bigint, set_key bigint, needed bigint, fragments array<bigint>"), "outlines")
     sets = outlines.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size")).where("first_id is not null")
-    candidates = materialize(_candidates(outlines), "candidates")
-    links = _compare(docs, sets, candidates, words, similarity)
+        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"),
+        F.max("needed").alias("needed")).where("first_id is not null")
+    candidates = _candidates(outlines, sets)
+    links = _compare(docs, candidates, words, similarity)
     ids = sets.select("set_key", "first_id")
     edges = links.join(ids, "set_key").join(
         ids.select(F.col("set_key").alias("other_key"), F.col("first_id").alias("other_id")), "other_key") \
@@ -128,29 +135,32 @@ def link_documents(docs: DataFrame, words: int = 3, similarity: Fraction = Fract
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _candidates(outlines: DataFrame) -> DataFrame:
+def _candidates(outlines: DataFrame, sets: DataFrame) -> DataFrame:
     """(hub, set_key): the sets that share a fragment, gathered under its smallest set.
 
-    Linked sets share a fragment and so a hub; near copies share most of their
-    fragments and so have few hubs.
+    Linked sets share fragments and so a hub; near copies share most of their fragments
+    and so have few hubs.
     """
     rows = outlines.select("set_key", F.explode("fragments").alias("fragment"))
-    shared = rows.withColumn("hub", F.min("set_key").over(Window.partitionBy("fragment"))).where("hub != set_key")
-    pairs = shared.select("hub", "set_key").distinct()
-    return pairs.union(pairs.select("hub", F.col("hub").alias("set_key")).distinct())
+    alike = Window.partitionBy("fragment")
+    shared = rows.withColumn("hub", F.min("set_key").over(alike)).withColumn("last", F.max("set_key").over(alike)) \
+        .where("hub != last").groupBy("hub", "set_key").agg(F.count("*").alias("shared"))
+    shared = materialize(shared, "shared-fragments")
+    enough = shared.groupBy("set_key").agg(F.sum("shared").alias("shared")).join(sets, "set_key") \
+        .where("shared >= needed").select("set_key", "size", "first_id")
+    return materialize(shared.select("hub", "set_key").join(enough, "set_key"), "candidates")
 
 
-def _compare(docs: DataFrame, sets: DataFrame, candidates: DataFrame, words: int,
-             similarity: Fraction) -> DataFrame:
+def _compare(docs: DataFrame, candidates: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """(set_key, other_key): links that connect all linked sets of each hub."""
     def grams_of(batches):
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 hashes, bounds = word_hashes(data, offsets)
                 grams = [np.unique(gram_hashes(hashes[s:e], words)) for s, e in zip(bounds[:-1], bounds[1:])]
-                yield pa.record_batch([pa.array([_set_key(g) for g in grams], pa.int64()),
+                yield pa.record_batch([*map(part.column, ("hub", "i", "j")), pa.array([_set_key(g) for g in grams], pa.int64()),
                                        pa.array([g.tobytes() for g in grams], pa.binary())],
-                                      names=["set_key", "grams"])
+                                      names=["hub", "i", "j", "set_key", "grams"])
 
     def linked(table: pa.Table) -> pa.Table:
         keys, place = np.unique(table.column("set_key").to_numpy(), return_index=True)
@@ -160,18 +170,17 @@ def _compare(docs: DataFrame, sets: DataFrame, candidates: DataFrame, words: int
         moved = labels != np.arange(len(keys))
         return pa.table({"set_key": keys[moved], "other_key": keys[labels[moved]]})
 
-    wanted = candidates.select("set_key").distinct().join(sets, "set_key")
-    contents = docs.join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi") \
-        .mapInArrow(grams_of, "set_key bigint, grams binary").dropDuplicates(["set_key"])
-    sized = candidates.join(sets.select("set_key", "size"), "set_key")
-    blocks = sized.groupBy("hub").agg(F.ceil(F.greatest(
-        F.sum("size") / F.lit(BLOCK_GRAMS), F.count("*") / F.lit(BLOCK_SETS))).cast("int").alias("blocks"))
-    placed = sized.select("hub", "set_key").join(blocks, "hub") \
+    blocks = candidates.groupBy("hub").agg(F.count("*").alias("sets"), F.ceil(F.greatest(
+        F.sum("size") / F.lit(BLOCK_GRAMS), F.count("*") / F.lit(BLOCK_SETS))).cast("int").alias("blocks")) \
+        .where("sets > 1")
+    placed = candidates.join(blocks, "hub") \
         .withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
-        .select("hub", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return placed.join(contents, "set_key").groupBy("hub", "i", "j").applyInArrow(
-        linked, "set_key bigint, other_key bigint").distinct()
+        .select(F.col("first_id").alias("doc_id"), "hub", F.least("own", "other").alias("i"),
+                F.greatest("own", "other").alias("j"))
+    return docs.join(placed, "doc_id").select("hub", "i", "j", "text") \
+        .mapInArrow(grams_of, "hub bigint, i int, j int, set_key bigint, grams binary") \
+        .groupBy("hub", "i", "j").applyInArrow(linked, "set_key bigint, other_key bigint").distinct()
 
 
 def link_labels(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
