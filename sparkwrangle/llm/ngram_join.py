@@ -75,7 +75,8 @@ def fragment_hashes(grams: np.ndarray, plan: FragmentPlan) -> tuple[np.ndarray,
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(2**64 - 1)))
         sums = np.add.reduceat(mixed, starts)
         places = place[starts]
-        shared = len(places) - differing
+        # A linked union has at most size / similarity n-grams, so this set may bound the difference further.
+        shared = len(places) - min(differing, int(len(grams) * (1 - plan.similarity) / plan.similarity))
         if shared < 1:
             # So few full fragments that a partner may agree in empty ones only.
             empty = np.setdiff1d(np.arange(fragments, dtype=np.uint64), places)
@@ -116,12 +117,14 @@ def link_documents(docs: DataFrame, words: int = 3, similarity: Fraction = Fract
                     names=["doc_id", "n_shingles", "set_key", "needed", "fragments"])
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    outlines = materialize(docs.mapInArrow(
-        outline, "doc_id bigint, n_shingles bigint, set_key bigint, needed bigint, fragments array<bigint>"), "outlines")
+    # Fragments are as large as the texts, so they are computed again rather than written.
+    fragmented = docs.mapInArrow(
+        outline, "doc_id bigint, n_shingles bigint, set_key bigint, needed bigint, fragments array<bigint>")
+    outlines = materialize(fragmented.drop("fragments"), "outlines")
     sets = outlines.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"),
         F.max("needed").alias("needed")).where("first_id is not null")
-    candidates = _candidates(outlines, sets)
+    candidates = _candidates(fragmented, sets)
     links = _compare(docs, candidates, words, similarity)
     ids = sets.select("set_key", "first_id")
     edges = links.join(ids, "set_key").join(
@@ -135,20 +138,23 @@ def link_documents(docs: DataFrame, words: int = 3, similarity: Fraction = Fract
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _candidates(outlines: DataFrame, sets: DataFrame) -> DataFrame:
+def _candidates(fragmented: DataFrame, sets: DataFrame) -> DataFrame:
     """(hub, set_key): the sets that share a fragment, gathered under its smallest set.
 
-    Linked sets share fragments and so a hub; near copies share most of their fragments
-    and so have few hubs.
+    Linked sets share fragments and so a hub. A set leaves the hubs with its fewest shared
+    fragments while those are less than half of what it shares with any linked partner; as
+    the partner does the same, they still meet under some hub.
     """
-    rows = outlines.select("set_key", F.explode("fragments").alias("fragment"))
+    rows = fragmented.select("set_key", F.explode("fragments").alias("fragment"))
     alike = Window.partitionBy("fragment")
     shared = rows.withColumn("hub", F.min("set_key").over(alike)).withColumn("last", F.max("set_key").over(alike)) \
         .where("hub != last").groupBy("hub", "set_key").agg(F.count("*").alias("shared"))
-    shared = materialize(shared, "shared-fragments")
-    enough = shared.groupBy("set_key").agg(F.sum("shared").alias("shared")).join(sets, "set_key") \
-        .where("shared >= needed").select("set_key", "size", "first_id")
-    return materialize(shared.select("hub", "set_key").join(enough, "set_key"), "candidates")
+    own = Window.partitionBy("set_key")
+    return materialize(
+        shared.withColumn("total", F.sum("shared").over(own))
+        .withColumn("fewest", F.sum("shared").over(own.orderBy("shared", "hub")))
+        .join(sets, "set_key").where("total >= needed and 2 * fewest >= needed")
+        .select("hub", "set_key", "size", "first_id"), "candidates")
 
 
 def _compare(docs: DataFrame, candidates: DataFrame, words: int, similarity: Fraction) -> DataFrame:
