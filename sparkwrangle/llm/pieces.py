@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 from zlib import crc32
 
@@ -32,7 +32,8 @@ ROWS_AT_ONCE = 256
 class PieceTable:
     """ids and scores of the pieces, the characters that are pieces, byte_ids (the pieces for
     single bytes), data (what each id stands for) and joiners (letters and digits that some piece
-    joins with other marks; words without them can be cut at their marks before merging)."""
+    joins with other marks; words without them can be cut at their marks before merging). known
+    keeps the ids of words and of their parts for each dropout and seed, about CACHED_WORDS each."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -40,6 +41,7 @@ class PieceTable:
     byte_ids: list[int]
     data: list[bytes]
     joiners: set[str]
+    known: dict[tuple[float, int], tuple[dict, dict]] = field(default_factory=dict)
 
 
 def load_pieces(model_file: str) -> PieceTable:
@@ -142,56 +144,78 @@ def _merge_long(parts: list, table: PieceTable, key: int, limit: int):
     return ((k, part) for k, part in enumerate(parts) if k not in gone)
 
 
-def encode_text(text: str, table: PieceTable, dropout: float, seed: int, known: tuple[dict, dict]) -> array:
-    """Piece ids of a text, which counts as following one space.
-
-    ``known`` keeps the ids of words after one space and of parts within words.
-    """
-    ids = array("i")
-    after_space, within = known
-    spaces = 0
-    for word in text.split(" ") if text else ():
-        spaces += 1
-        if not word:
+def encode_text(text: str, table: PieceTable, dropout: float, seed: int) -> bytes:
+    """Piece ids (32-bit) of a text, which counts as following one space."""
+    words = text.split(" ") if text else []
+    whole, parts = table.known.setdefault((dropout, seed), ({}, {}))
+    for cache in (whole, parts):
+        if len(cache) > CACHED_WORDS:
+            cache.clear()
+    found = list(map(whole.get, words))
+    for k in [k for k, ids in enumerate(found) if ids is None]:
+        if found[k] is not None:
             continue
-        found = after_space.get(word) if spaces == 1 else None
-        if found is None:
-            found = array("i")
-            for part in _PARTS.findall(word) if table.joiners.isdisjoint(word) else [word]:
-                cache = (within, after_space)[spaces] if spaces < 2 else {}
-                if (pieces := cache.get(part)) is None:
-                    pieces = encode_word(spaces, part, table, dropout, seed)
-                    if len(cache) < CACHED_WORDS and len(part) <= SHORT_WORD:
-                        cache[part] = pieces
-                found.extend(pieces)
-                spaces = 0
-        ids.extend(found)
+        first = k
+        while k < len(words) and not words[k]:  # further spaces belong to the next word, or end the text
+            found[k] = b""
+            k += 1
+        if k == len(words):
+            found.append(encode_word(k - first, "", table, dropout, seed).tobytes())
+        else:
+            found[k] = _encode_parts(k - first + 1, words[k], table, dropout, seed)
+            if k == first and len(words[k]) <= SHORT_WORD:
+                whole[words[k]] = found[k]
+    return b"".join(found)
+
+
+def _encode_parts(spaces: int, word: str, table: PieceTable, dropout: float, seed: int) -> bytes:
+    """Piece ids of a word that is cut at its marks if no piece joins them."""
+    cache = table.known[dropout, seed][1]
+    found = []
+    for part in _PARTS.findall(word) if table.joiners.isdisjoint(word) else [word]:
+        pieces = cache.get((spaces, part))
+        if pieces is None:
+            pieces = encode_word(spaces, part, table, dropout, seed).tobytes()
+            if len(part) <= SHORT_WORD:
+                cache[spaces, part] = pieces
+        found.append(pieces)
         spaces = 0
-    if spaces and text:
-        ids.extend(encode_word(spaces, "", table, dropout, seed))
-    return ids
+    return b"".join(found)
 
 
-def encode(docs: DataFrame, table: PieceTable, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode(docs: DataFrame, table: PieceTable, dropout: float = 0.1, seed: int = 0, verify: bool = False) -> DataFrame:
     """``docs`` (with text) and pieces, the ids of each text; a column pieces is replaced.
 
     Null and empty texts have no pieces. ``dropout`` 0 gives the model's own segmentation.
+    With ``verify``, the text is replaced by restored: whether decoding the pieces gives it back.
     """
-    rows = docs.drop("pieces")
+    rows = docs.drop("pieces", "restored") if verify else docs.drop("pieces")
     shared = docs.sparkSession.sparkContext.broadcast(table)
     place = rows.columns.index("text")
 
     def encoded(batches):
-        known: tuple[dict, dict] = ({}, {})
+        table = shared.value
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                found = [encode_text(text.as_py() or "", shared.value, dropout, seed, known) for text in part.column(place)]
-                pieces = pa.ListArray.from_arrays(np.array([0, *accumulate(map(len, found))], np.int32),
+                texts = [text or "" for text in part.column(place).to_pylist()]
+                found = [encode_text(text, table, dropout, seed) for text in texts]
+                pieces = pa.ListArray.from_arrays(np.array([0, *accumulate(len(ids) // 4 for ids in found)], np.int32),
                                                   np.frombuffer(b"".join(found), np.int32))
-                yield pa.record_batch(part.columns + [pieces], names=part.schema.names + ["pieces"])
+                columns, names = part.columns, part.schema.names
+                if verify:
+                    columns[place] = pa.array([a == b for a, b in zip(texts, decode_lists(pieces, table.data))], pa.bool_())
+                    names[place] = "restored"
+                yield pa.record_batch(columns + [pieces], names=names + ["pieces"])
+
+    like = rows.withColumn("text", F.lit(True)).withColumnRenamed("text", "restored") if verify else rows
+    return rows.mapInArrow(encoded, like.withColumn("pieces", F.array(F.lit(0))).schema)
+
 
-    return rows.mapInArrow(encoded, rows.withColumn("pieces", F.array(F.lit(0))).schema)
+def decode_lists(pieces: pa.ListArray, data: list[bytes]) -> list[str]:
+    """The texts that lists of piece ids stand for."""
+    offsets, ids = pieces.offsets.to_numpy(), pieces.values.to_numpy()
+    return [b"".join(map(data.__getitem__, ids[a:b].tolist()))[1:].decode() for a, b in zip(offsets[:-1], offsets[1:])]
 
 
 def decode(rows: DataFrame, table: PieceTable) -> DataFrame:
@@ -204,9 +228,7 @@ def decode(rows: DataFrame, table: PieceTable) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                column, data = part.column(place), shared.value
-                offsets, ids = column.offsets.to_numpy(), column.values.to_numpy().tolist()
-                texts = [b"".join(map(data.__getitem__, ids[a:b]))[1:].decode() for a, b in zip(offsets[:-1], offsets[1:])]
+                texts = decode_lists(part.column(place), shared.value)
                 yield pa.record_batch(part.columns + [pa.array(texts, pa.string())], names=part.schema.names + ["decoded"])
 
     return rows.mapInArrow(decoded, rows.withColumn("decoded", F.lit("")).schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.llm.decontamination import find_leaks
 from sparkwrangle.llm.line_dedup import drop_repeated_lines
 from sparkwrangle.llm.ngram_join import link_documents
-from sparkwrangle.llm.pieces import decode, encode, load_pieces
+from sparkwrangle.llm.pieces import encode, load_pieces
 from sparkwrangle.llm.quality import score_quality
 from sparkwrangle.llm.secrets import FORMS, find_secrets, span_list
 from sparkwrangle.llm.suffix_dedup import repeated_passages
@@ -94,10 +94,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document encoded with merge-dropout and decoded again: sizes, a digest and whether it is the same."""
     table = load_pieces(model_file or piece_model())
-    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return decode(encode(docs, table, dropout=0.1, seed=1), table).select(
-        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
-        (F.col("decoded") == F.col("text")).alias("restored"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode(docs, table, dropout=0.1, seed=1, verify=True).select(
+        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,7 +199,10 @@ def test_pieces_restore_the_text(spark):
     words = prose(4, 3000).split()
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=piece_model())
-    assert [list(pieces.encode_text(w, model, 0.0, 0, ({}, {}))) for w in words] == library.encode(words)
+    assert [np.frombuffer(pieces.encode_text(w, model, 0.0, 0), np.int32).tolist() for w in words] == library.encode(words)
+    checked = pieces.encode(docs, model, 0.3, 1, verify=True)
+    assert checked.columns == [*(c if c != "text" else "restored" for c in docs.columns), "pieces"]
+    assert checked.where("restored").count() == len(texts)
     everything = [list(pieces.encode_word(1, w, model, 1.0, 0)) for w in words[:50]]
     assert all(len(found) == len(w) + 1 for found, w in zip(everything, words))
 
