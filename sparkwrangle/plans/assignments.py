@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.text import strip_whitespace, title_case_letter_runs
@@ -87,6 +87,26 @@ def employee_project_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.groupBy("projects").agg(F.count(F.lit(1)).alias("employees"))
 
 
+def peak_concurrent_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most projects each employee is on in one day, and the first day with so many.
+
+    Projects add one on their first day and take it away after their last, so the count is a
+    running sum over an employee's days of change.
+    """
+    dates = hr.projects(spark, tables_dir).select("project_id", "start_date", "end_date") \
+        .where("start_date is not null and (end_date is null or end_date >= start_date)")
+    changes = bridge(spark, tables_dir).select("employee_id", "project_id").join(dates, "project_id").select(
+        "employee_id", F.inline(F.array(
+            F.struct(F.col("start_date").alias("day"), F.lit(1).alias("change")),
+            F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("change"))))).where("day is not null")
+    so_far = Window.partitionBy("employee_id").orderBy("day")
+    daily = changes.groupBy("employee_id", "day").agg(F.sum("change").alias("change")) \
+        .withColumn("projects", F.sum("change").over(so_far))
+    return daily.groupBy("employee_id").agg(
+        F.max("projects").alias("peak_projects"),
+        F.min_by("day", F.struct(-F.col("projects"), F.col("day"))).alias("peak_from"))
+
+
 def project_staffing_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignments, distinct employees and distinct projects' budget per department and type."""
     joined = assignments_joined(spark, tables_dir).withColumn(

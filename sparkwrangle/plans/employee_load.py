@@ -72,10 +72,12 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     spark = staged.sparkSession
     checkpoint_root(spark)
     made = [] if made is None else made
+    # Batches are decided on keys alone; names and other values are fetched for inserted rows only.
+    rows = staged
+    staged = rows.select("batch_id", "seq", "employee_id", "department_id")
     if not written:
-        # Typed once: every branch below reads the written rows instead of re-parsing text.
-        staged = materialize(staged.select("batch_id", "seq", *EMPLOYEE_COLUMNS), "staged-employees",
-                             made)
+        # Typed once: every branch below reads the written keys instead of re-parsing text.
+        staged = materialize(staged, "staged-employees", made)
     ids = existing_ids.select("employee_id")
     depts = department_ids.select("department_id")
 
@@ -84,8 +86,7 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
 
     # The first row of each id in each batch: the only row of that id the batch can keep.
     keyed = staged.where(F.col("employee_id").isNotNull())
-    candidates = first_per_key(keyed.select("batch_id", "seq", *EMPLOYEE_COLUMNS),
-                               ["batch_id", "employee_id"], "seq")
+    candidates = first_per_key(keyed, ["batch_id", "employee_id"], "seq")
     # Only stored ids that this feed sends matter: reduce the stored side with a semi
     # join on the feed's ids first, so a small batch against a large table is a probe
     # of the table (the feed's id set can be broadcast) rather than a shuffle of it.
@@ -148,9 +149,11 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
         F.coalesce(F.col("status") == ACCEPTED, ~F.col("null_key")).alias("accepted")))
 
     accepted_rows = new_rows.join(decided.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    inserted_from = first_per_key(accepted_rows.select("batch_id", *EMPLOYEE_COLUMNS),
-                                  "employee_id", "batch_id")
-    inserted = inserted_from.select(*EMPLOYEE_COLUMNS)
+    inserted_from = first_per_key(accepted_rows.select("batch_id", "seq", "employee_id"), "employee_id", "batch_id")
+    # A row sent twice has one seq; the join's partitioning serves the removal of its copies.
+    place = ["seq", "batch_id", "employee_id"]
+    inserted = (rows.join(inserted_from.select(*place), place, "left_semi")
+                .dropDuplicates(place).select(*EMPLOYEE_COLUMNS))
 
     null_rows = (staged.where(F.col("employee_id").isNull()).select("batch_id", "seq")
                  .dropDuplicates(["seq"]).withColumn("reason", F.lit("null_key")))

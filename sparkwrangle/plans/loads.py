@@ -379,3 +379,23 @@ def project_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.join(per, "batch_id").select(
         "batch_id", "rows", "distinct_rows", "bad_budget_text", "bad_date_text", "missing_required",
         "stored_names", (F.col("missing_required") == 0).alias("accepted"))
+
+
+def project_feed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project feed batch: distinct rows, those that name a stored project, and how many of
+    these differ from it in budget or dates (a missing value differs from any other).
+
+    Every batch is compared with the stored projects, so an upsert can be judged before it runs.
+    """
+    compared = ["budget", "start_date", "end_date"]
+    stored = first_per_key(hr.projects(spark, tables_dir).select("project_name", "project_id", *compared),
+                           "project_name", "project_id")
+    old = stored.select("project_name", F.struct(*compared).alias("old"))
+    rows = stage_project_rows(read_table(spark, tables_dir, "project_feed")).dropDuplicates(["seq"]) \
+        .select("batch_id", "project_name", *compared).join(old, "project_name", "left")
+    update = F.col("old").isNotNull()
+    changed = {c: update & ~F.col(c).eqNullSafe(F.col("old")[c]) for c in compared}
+    return rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(update).alias("updates"),
+        *[F.count_if(changed[c]).alias(f"changed_{c}") for c in compared],
+        F.count_if(changed["budget"] | changed["start_date"] | changed["end_date"]).alias("changed_rows"))

@@ -130,4 +130,24 @@ inserted AS (
   JOIN fb f ON f.seq = c.seq),
 loaded_employees AS (
   SELECT employee_id, name, position, start_date, salary, department_id, is_dirty FROM employees
-  UNION ALL SELECT * FROM inserted)
+  UNION ALL SELECT * FROM inserted),
+-- Versions of each employee: the stored row, then the feed's rows by extraction time.
+version_rows AS (
+  SELECT employee_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, -1 AS seq, name, position, start_date, salary,
+         department_id, is_dirty FROM employees
+  UNION ALL
+  SELECT s.employee_id, f.extracted_at, s.seq, s.name, s.position, s.start_date, s.salary, s.department_id, s.is_dirty
+  FROM fb s JOIN (SELECT DISTINCT seq, extracted_at FROM employee_feed) f USING (seq) WHERE s.employee_id IS NOT NULL),
+last_of_instant AS (
+  SELECT * FROM version_rows QUALIFY row_number() OVER (PARTITION BY employee_id, valid_from ORDER BY seq DESC,
+    name DESC NULLS LAST, position DESC NULLS LAST, start_date DESC NULLS LAST, salary DESC NULLS LAST,
+    department_id DESC NULLS LAST, is_dirty DESC NULLS LAST) = 1),
+version_changes AS (
+  SELECT * FROM last_of_instant
+  WINDOW w AS (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR position IS DISTINCT FROM lag(position) OVER w
+    OR start_date IS DISTINCT FROM lag(start_date) OVER w OR salary IS DISTINCT FROM lag(salary) OVER w
+    OR department_id IS DISTINCT FROM lag(department_id) OVER w OR is_dirty IS DISTINCT FROM lag(is_dirty) OVER w),
+employee_versions AS (
+  SELECT employee_id, valid_from, lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+         name, position, start_date, salary, department_id, is_dirty FROM version_changes)

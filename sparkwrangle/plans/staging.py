@@ -66,18 +66,18 @@ def _date(df: DataFrame, name: str) -> Column:
     return parse_date_text(_as_text(df, name))
 
 
-def stage_employee_rows(feed: DataFrame) -> DataFrame:
-    """seq, batch_id and the seven employee columns, typed and clamped.
+def stage_employee_rows(feed: DataFrame, keep: Sequence[str] = ("seq", "batch_id")) -> DataFrame:
+    """The columns ``keep`` as sent and the seven employee columns, typed and clamped.
 
     salary: number text rounded half away from zero. employee_id, salary and
     department_id saturate to the 32-bit range (employee_id stays BIGINT).
     start_date: 'yyyy-MM-dd' or 'yyyy/MM/dd' text, optionally with a time.
     A NULL is_dirty becomes false. name and position are kept as sent.
     """
-    df = _with_stripped(conform_schema(feed, EMPLOYEE_FEED_REQUIRED, keep=["seq", "batch_id"]),
+    df = _with_stripped(conform_schema(feed, EMPLOYEE_FEED_REQUIRED, keep=keep),
                         ["salary", "start_date", "department_id"])
     return df.select(
-        *[c for c in ("seq", "batch_id") if c in df.columns],
+        *[c for c in keep if c in df.columns],
         clamp_to_int32(F.col("employee_id"), "bigint").alias("employee_id"),
         F.col("name").cast("string").alias("name"),
         F.col("position").cast("string").alias("position"),
@@ -123,6 +123,19 @@ def stage_project_rows(feed: DataFrame) -> DataFrame:
     )
 
 
+def stage_assignment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw assignment feed with its ids as numbers, one row per input row.
+
+    Ids sent as text are parsed as salaries are; what does not parse is NULL.
+    """
+    feed = conform_schema(read_table(spark, tables_dir, "assignment_feed"),
+                          ["employee_id", "project_id", "role_on_project"], keep=["seq", "assigned_at"])
+    ids = {name: (_number(feed, name) if _is_text(feed, name) else F.col(name)).try_cast("bigint")
+           for name in ("employee_id", "project_id")}
+    order = ["seq", "employee_id", "project_id", "role_on_project", "assigned_at"]
+    return feed.withColumns(ids).select(*[c for c in order if c in feed.columns])
+
+
 def stage_employee_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw employee feed, typed and clamped, one row per input row."""
     return stage_employee_rows(read_table(spark, tables_dir, "employee_feed"))

@@ -66,7 +66,7 @@ class WholeBatches:
     below the newest batch seen and holds back the newest one (written as a
     snapshot, with the trigger's epoch) until a later trigger. It stays held when a
     run ends, as more of it may come; readers of the table add it with :meth:`held_rows`.
-    at the end of the input. ``apply`` must skip batches it already committed,
+    ``apply`` must skip batches it already committed,
     which makes a replayed trigger harmless.
     """
 

@@ -7,7 +7,7 @@ import pytest
 from sparkwrangle.plans.oracle import oracle_queries
 from tests.helpers import canon, duck
 
-MODULES = ["reports", "profiles", "checks", "loads", "staging", "assignments", "streams"]
+MODULES = ["reports", "profiles", "checks", "loads", "staging", "assignments", "streams", "history"]
 
 
 def job(name):
