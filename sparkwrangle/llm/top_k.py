@@ -60,7 +60,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     floor(256 * x). Rows with a null id or embedding, or with a null or non-finite component,
     take no part; shorter vectors count as padded with zeros. Returns query_id, rank (from 1),
     vec_id and score, with ties to the smaller vec_id; fewer than k rows if there are fewer
-    vectors. Equal rows of ``vectors`` are one. Queries are searched in blocks of about
+    vectors. Equal rows are one, in both tables. Queries are searched in blocks of about
     QUERY_ROWS, so no table is broadcast.
     """
     def pack(rows_at_once):
@@ -89,9 +89,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 yield pa.record_batch([pa.array(query_ids[query]), pa.array(ids[row]),
                                        pa.array(score.astype(np.int64))], names=["query_id", "vec_id", "score"])
 
-    wanted = _terms(queries)
+    # Copies of one row would otherwise fill a shard's k places and push out other vectors.
+    wanted = _terms(queries).distinct()
     blocks = max(1, -(-wanted.count() // QUERY_ROWS))
-    shards = _terms(vectors).withColumn("block", F.lit(0)) \
+    shards = _terms(vectors).distinct().withColumn("block", F.lit(0)) \
         .mapInArrow(pack(SHARD_ROWS), "block bigint, ids binary, rows binary").drop("block") \
         .withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(SHARDS_TOGETHER)).cast("int")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -105,7 +106,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     best = shards.join(queries_at, ["block", "salt"]).select("query_ids", "queries", "ids", "rows") \
         .mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
 
 

@@ -223,6 +223,14 @@ def test_nearest_vectors(spark):
     assert top_k.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(20)]
+    vectors = spark.createDataFrame(rows + [rows[19]] * 300, "vec_id bigint, embedding array<double>").coalesce(1)
+    got = top_k.nearest(vectors, vectors.where("vec_id in (3, 19)"), 5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == \
+        [(3, k, 20 - k) for k in range(1, 6)] + [(19, k, 19 - k) for k in range(1, 6)]
+
+
 def test_benchmark_leaks(spark):
     items = [prose(100 + k, 12 + k) for k in range(20)] + ["Was it so? " + prose(200, 20), "", None]
     texts = ODD + [prose(k, 80) + " " + items[k].upper().replace(" ", ", ", 3) + ". " + prose(50 + k, 300) for k in range(20)] \
