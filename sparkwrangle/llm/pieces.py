@@ -1,9 +1,10 @@
 """Encode texts as the pieces of a SentencePiece BPE model, with seeded merge-dropout.
 
-The pieces' scores order the merges. Candidate merges wait in an agenda, best first; one that
-comes up is skipped for good when a hash of the seed, the word and the merge falls below the
-dropout rate. So each seed gives other segmentations of the same text, the same on every run
-and machine, and all of them decode to that text.
+The pieces' scores order the merges. Candidate merges wait in an agenda, best first; each one
+that comes up is skipped for good with the dropout rate's chance. The chances are drawn for each
+text, from a hash of the seed and the text, and go on from word to word. So a word is cut in
+different ways at its different places, each seed gives other segmentations, the same on every
+run, and all of them decode to the text.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import accumulate
-from zlib import crc32
+from math import inf, log, log1p
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +37,8 @@ class PieceTable:
     """ids and scores of the pieces, the characters that are pieces, byte_ids (the pieces for
     single bytes), data (what each id stands for) and joiners (letters and digits that some piece
     joins with other marks; words without them can be cut at their marks before merging). known
-    keeps the ids of words and of their parts for each dropout and seed, about CACHED_WORDS each."""
+    keeps about CACHED_WORDS words without skipped merges, and as many parts of words with given
+    merges skipped: their ids, and how many merges came up. It keeps nothing that is drawn."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -41,7 +46,7 @@ class PieceTable:
     byte_ids: list[int]
     data: list[bytes]
     joiners: set[str]
-    known: dict[tuple[float, int], tuple[dict, dict]] = field(default_factory=dict)
+    known: tuple[dict, dict] = field(default_factory=lambda: ({}, {}))
 
 
 def load_pieces(model_file: str) -> PieceTable:
@@ -69,56 +74,69 @@ def load_pieces(model_file: str) -> PieceTable:
     return table
 
 
+def merges_between(dropout: float, seed: int) -> Iterator[float]:
+    """How many merges are made before each skipped one, if each is skipped with chance dropout."""
+    draw = Random(seed).random
+    scale = log1p(-dropout) if dropout < 1 else -inf
+    while True:
+        yield int(log(1 - draw()) / scale) if scale else inf
+
+
 def encode_word(spaces: int, word: str, table: PieceTable, dropout: float, seed: int) -> array:
     """Piece ids of a word after so many spaces."""
-    key = crc32(word.encode("utf-8", "surrogatepass"), seed)
-    limit = int(dropout * 2**32)
+    skipped = accumulate(merges_between(dropout, seed), lambda last, made: last + 1 + made)
+    return _encode_skipping(spaces, word, table, skipped)[0]
+
+
+def _encode_skipping(spaces: int, word: str, table: PieceTable, skipped: Iterator[float]) -> tuple[array, int]:
+    """Piece ids of a word without the merges whose numbers are skipped, and how many came up."""
     parts: list = [SPACE_MARK] * spaces + list(word)
     if len(parts) <= SHORT_WORD and table.characters.issuperset(word):
-        return array("i", map(table.ids.__getitem__, _merge_short(parts, table, key, limit)))
+        pieces, merges = _merge_short(parts, table, skipped)
+        return array("i", map(table.ids.__getitem__, pieces)), merges
     # Characters without a piece, and space marks that are no spaces, become bytes.
     parts[spaces:] = [c if c in table.characters else None for c in word]
     ids = array("i")
-    for start, part in _merge_long(parts, table, key, limit):
+    pieces, merges = _merge_long(parts, table, skipped)
+    for start, part in pieces:
         if part is None:
             ids.extend(table.byte_ids[b] for b in word[start - spaces].encode("utf-8", "surrogatepass"))
         else:
             ids.append(table.ids[part])
-    return ids
-
-
-# A merge is skipped when the hash of (word key, start, piece score) is below the limit. Tuples
-# of numbers have the same hash in every process of one Python version.
+    return ids, merges
 
 
-def _merge_short(parts: list[str], table: PieceTable, key: int, limit: int) -> list[str]:
-    """The pieces after all merges; the agenda is a list with a place for each neighbour pair."""
+def _merge_short(parts: list[str], table: PieceTable, skipped: Iterator[float]) -> tuple[list[str], int]:
+    """The pieces after all merges, and how many merges came up; the agenda is a list with a place
+    for each neighbour pair."""
     score = table.scores.get
-    starts = list(range(len(parts)))
+    merges, skip = 0, next(skipped, inf)
     agenda = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
     while agenda:
         best = max(agenda)
         if best == NEVER:
             break
         k = agenda.index(best)
-        if hash((key, starts[k], best)) & 0xFFFFFFFF < limit:
-            agenda[k] = NEVER
+        merges += 1
+        if merges > skip:
+            agenda[k], skip = NEVER, next(skipped, inf)
             continue
         parts[k] = piece = parts[k] + parts.pop(k + 1)
-        del starts[k + 1], agenda[k]
+        del agenda[k]
         if k:
             agenda[k - 1] = score(parts[k - 1] + piece, NEVER)
         if k < len(agenda):
             agenda[k] = score(piece + parts[k + 1], NEVER)
-    return parts
+    return parts, merges
 
 
-def _merge_long(parts: list, table: PieceTable, key: int, limit: int):
+def _merge_long(parts: list, table: PieceTable, skipped: Iterator[float]) -> tuple[Iterator[tuple], int]:
     """As _merge_short, with a heap as agenda, so that time hardly grows faster than the word."""
     scores, count = table.scores, len(parts)
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
     agenda: list = []
     gone = set()
+    merges, skip = 0, next(skipped, inf)
 
     def propose(left, right):
         if left >= 0 and right < count and parts[left] is not None and parts[right] is not None:
@@ -132,7 +150,9 @@ def _merge_long(parts: list, table: PieceTable, key: int, limit: int):
         _, left, right, piece = heapq.heappop(agenda)
         if left in gone or right in gone or after[left] != right or len(parts[left]) + len(parts[right]) != len(piece):
             continue
-        if hash((key, left, scores[piece])) & 0xFFFFFFFF < limit:
+        merges += 1
+        if merges > skip:
+            skip = next(skipped, inf)
             continue
         parts[left] = piece
         gone.add(right)
@@ -141,45 +161,61 @@ def _merge_long(parts: list, table: PieceTable, key: int, limit: int):
             before[after[left]] = left
         propose(left, after[left])
         propose(before[left], left)
-    return ((k, part) for k, part in enumerate(parts) if k not in gone)
+    return ((k, part) for k, part in enumerate(parts) if k not in gone), merges
 
 
 def encode_text(text: str, table: PieceTable, dropout: float, seed: int) -> bytes:
     """Piece ids (32-bit) of a text, which counts as following one space."""
-    words = text.split(" ") if text else []
-    whole, parts = table.known.setdefault((dropout, seed), ({}, {}))
+    whole, parts = table.known
     for cache in (whole, parts):
         if len(cache) > CACHED_WORDS:
             cache.clear()
-    found = list(map(whole.get, words))
-    for k in [k for k, ids in enumerate(found) if ids is None]:
-        if found[k] is not None:
-            continue
-        first = k
-        while k < len(words) and not words[k]:  # further spaces belong to the next word, or end the text
-            found[k] = b""
-            k += 1
-        if k == len(words):
-            found.append(encode_word(k - first, "", table, dropout, seed).tobytes())
-        else:
-            found[k] = _encode_parts(k - first + 1, words[k], table, dropout, seed)
-            if k == first and len(words[k]) <= SHORT_WORD:
-                whole[words[k]] = found[k]
-    return b"".join(found)
-
-
-def _encode_parts(spaces: int, word: str, table: PieceTable, dropout: float, seed: int) -> bytes:
-    """Piece ids of a word that is cut at its marks if no piece joins them."""
-    cache = table.known[dropout, seed][1]
-    found = []
-    for part in _PARTS.findall(word) if table.joiners.isdisjoint(word) else [word]:
-        pieces = cache.get((spaces, part))
-        if pieces is None:
-            pieces = encode_word(spaces, part, table, dropout, seed).tobytes()
-            if len(part) <= SHORT_WORD:
-                cache[spaces, part] = pieces
-        found.append(pieces)
-        spaces = 0
+    key = int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8, key=str(seed).encode()).digest())
+    made = merges_between(dropout, key)
+    left = next(made)  # merges to make before the next skipped one
+    found: list[bytes] = []
+
+    def known_part(spaces, part, skipped=()):
+        known = parts.get((spaces, part, skipped))
+        if known is None:
+            ids, merges = _encode_skipping(spaces, part, table, iter(skipped))
+            known = parts[spaces, part, skipped] = ids.tobytes(), merges
+        return known
+
+    def add(spaces, word):
+        nonlocal left
+        # A word is cut at its marks if no piece joins them.
+        cut = _PARTS.findall(word) if word and table.joiners.isdisjoint(word) else [word]
+        if spaces == 1 and 0 < len(word) < SHORT_WORD and word not in whole:
+            plain = [known_part(int(k == 0), part) for k, part in enumerate(cut)]
+            whole[word] = b"".join(ids for ids, _ in plain), sum(merges for _, merges in plain)
+        for part in cut:
+            if spaces + len(part) > SHORT_WORD:
+                found.append(encode_word(spaces, part, table, dropout, key + 1 + len(found)).tobytes())
+            else:
+                skipped = ()
+                ids, merges = known_part(spaces, part)
+                while left < merges:
+                    skipped += (left,)
+                    left += 1 + next(made)
+                    ids, merges = known_part(spaces, part, skipped)
+                left -= merges
+                found.append(ids)
+            spaces = 0
+
+    spaces = 1
+    for word in text.split(" ") if text else ():
+        known = whole.get(word) if spaces == 1 else None
+        if known and known[1] <= left:
+            left -= known[1]
+            found.append(known[0])
+        elif word:
+            add(spaces, word)
+            spaces = 1
+        else:  # further spaces belong to the next word, or end the text
+            spaces += 1
+    if spaces > 1:
+        add(spaces - 1, "")
     return b"".join(found)
 
 

@@ -207,6 +207,26 @@ def test_pieces_restore_the_text(spark):
     assert all(len(found) == len(w) + 1 for found, w in zip(everything, words))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
+def test_a_word_is_cut_differently_at_its_places():
+    model = pieces.load_pieces(piece_model())
+    def cuts(text, dropout, seed):
+        """How often each segmentation of the word occurs in a text of nothing else."""
+        found = "".join(("|" if data[:1] != b" " else " ") + data.decode().strip() for data in map(
+            model.data.__getitem__, np.frombuffer(pieces.encode_text(text, model, dropout, seed), np.int32)))
+        return Counter(found.split())
+    text = " ".join(["government"] * 2000)
+    (plain, _), = cuts(text, 0.0, 1).items()
+    once = cuts(text, 0.1, 1)
+    assert len(once) > 3 and once == cuts(text, 0.1, 1) != cuts(text, 0.1, 2)
+    # Words drawn one by one keep the plain segmentation as often.
+    whole = pieces.encode_word(1, "government", model, 0.0, 0)
+    alone = sum(pieces.encode_word(1, "government", model, 0.1, seed) == whole for seed in range(2000))
+    assert abs(once[plain] - alone) < 120
+    # The same word in other texts is cut in other ways, too.
+    assert len({pieces.encode_text(f"government {k}", model, 0.1, 1)[:12] for k in range(100)}) > 3
+
+
 def test_nearest_vectors(spark):
     pick = np.random.default_rng(2)
     rows = [(int(k), [float(x) for x in pick.normal(0, 0.2, 16)]) for k in range(700)]
