@@ -92,11 +92,11 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Every document encoded with merge-dropout and decoded again: sizes, a digest and whether it is the same."""
+    """Every document encoded with merge-dropout and decoded again: its pieces and whether it is the same."""
     table = load_pieces(model_file or piece_model())
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return encode(docs, table, dropout=0.1, seed=1, verify=True).select(
-        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
+        "doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces", "restored")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
