@@ -185,6 +185,24 @@ def test_secret_forms_and_random_tokens(spark):
     assert secrets.find_secrets(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("letters, length", [
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32), ("abcdefghijklmnopqrstuvwxyz0123456789", 20), ("0123456789abcdef", 24),
+    ("abcdefghijklmnopqrstuvwxyz", 24), ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 24)])
+def test_random_tokens_of_each_encoding(spark, sf01, letters, length):
+    # All credentials here are made up for the test.
+    pick = random.Random(length)
+    keys = ["".join(pick.choice(letters) for _ in range(length)) for _ in range(30)]
+    names = ["internationalizationofwords", "the_number_of_open_files", "/usr/share/common/licenses", "getNumberOfOpenConnections",
+             "INTERNATIONALIZATIONS", "donaudampfschifffahrtsgesellschaft", "20240131235959000000", "read-the-notes-of-2024-first",
+             "-" * 30, "1" + "-" * 30]
+    texts = [f"see {key} there" for key in keys] + names
+    ordinary = spark.read.parquet(f"{sf01}/documents.parquet").select(F.lit(0).alias("doc_id"), "text")
+    docs = table(spark, texts).select("doc_id", "text").union(ordinary)
+    found = {r.doc_id: len(r.spans) for r in secrets.find_secrets(docs).where("doc_id > 0").collect()}
+    assert sum(found[k] == 1 for k in range(1, 31)) >= 27
+    assert not any(found[k] for k in range(31, len(texts) + 1))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
 def test_pieces_restore_the_text(spark):
     model = pieces.load_pieces(piece_model())
