@@ -1,15 +1,14 @@
-"""Remove byte passages that occur more than once, by a depth-limited radix sort of suffixes.
+"""Remove byte passages that occur more than once, found by anchors and hashes.
 
-Only the first ``length`` bytes of a suffix matter here, so suffixes are not ordered any
-deeper: these bytes are read as two digits (hashes of their halves), the most significant
-first. Suffixes that agree in both digits start the same passage; groups of one are not
-repeated.
+Only the first ``length`` bytes of a suffix matter here, and only whether they occur again, so
+suffixes are grouped, not ordered: by the hashes of these bytes' two halves. Suffixes that agree
+in both start the same passage; groups of one are not repeated.
 
-Most suffixes never enter the sort. Each text is sampled at anchors, places chosen by their
+Most suffixes are never grouped. Each text is sampled at anchors, places chosen by their
 content so that every passage of ``length`` bytes holds at least one, whole, wherever it
 occurs. A passage whose anchor occurs once in the corpus occurs once itself. The others are
 compared in stretches first, the neighbouring passages with one anchor: if a whole stretch
-occurs again, all its passages do, and one copy of it stands for the rest in the sort.
+occurs again, all its passages do, and one copy of it stands for the rest in the groups.
 """
 
 from __future__ import annotations
