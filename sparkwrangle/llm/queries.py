@@ -18,6 +18,7 @@ from sparkwrangle.llm.suffix_dedup import repeated_passages
 from sparkwrangle.llm.suffix_tree import score_texts
 from sparkwrangle.llm.top_k import nearest
 from sparkwrangle.llm.toxicity import held_out, learn_toxicity, score_toxicity
+from sparkwrangle.llm.whitening import whiten
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -69,6 +70,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, in steps of 1/64.
+
+    Vectors that are null or hold null, an infinity or no number are left out."""
+    steps = F.expr("transform(embedding, x -> try_add(floor(64 * cast(x as double)), 1000000))")
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    return whiten(read(spark, tables_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector")), components=32)
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
