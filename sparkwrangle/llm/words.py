@@ -19,6 +19,7 @@ SLICE_BYTES = 1 << 21
 _random = np.random.Generator(np.random.PCG64(20240229))
 _IS_SPACE = np.isin(np.arange(256), [ord(c) for c in WHITE_SPACE])
 _BYTE_VALUES = _random.integers(1, 2**64 - 1, 256, dtype=np.uint64) | np.uint64(1)
+_CASED_VALUES = np.where(_IS_SPACE, np.uint64(0), _BYTE_VALUES)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[_IS_SPACE] = 0
 _IS_MARK = _IS_SPACE | np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
@@ -67,10 +68,12 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, marks: bool = True,
+                cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word; the words of text i are hashes[bounds[i]:bounds[i + 1]].
 
-    Without ``marks``, ASCII punctuation parts words as white space does.
+    Without ``marks``, ASCII punctuation parts words as white space does. Words that are
+    ``cased`` differ if their letters differ in case.
     """
     size = len(data)
     space = (_IS_SPACE if marks else _IS_MARK)[data]
@@ -86,7 +89,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tu
     position = np.arange(begin, size) - np.repeat(starts, lengths)
     longest = int(lengths.max())
     table = _POWERS if longest <= len(_POWERS) else powers(longest)
-    values = (_BYTE_VALUES if marks else _TERM_VALUES)[data[begin:]] * table[position]
+    values = (_CASED_VALUES if cased else _BYTE_VALUES if marks else _TERM_VALUES)[data[begin:]] * table[position]
     return mix(np.add.reduceat(values, starts - begin)), bounds
 
 
