@@ -13,6 +13,7 @@ from sparkwrangle.llm.line_dedup import drop_repeated_lines
 from sparkwrangle.llm.ngram_join import link_documents
 from sparkwrangle.llm.pieces import encode, load_pieces
 from sparkwrangle.llm.quality import score_quality
+from sparkwrangle.llm.relative_parse import copied_passages
 from sparkwrangle.llm.secrets import FORMS, find_secrets, span_list
 from sparkwrangle.llm.suffix_dedup import repeated_passages
 from sparkwrangle.llm.suffix_tree import score_texts
@@ -56,6 +57,20 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
 
 
+def copied_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 50-word passages that an earlier one has, as counts and a digest."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    whole = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), words.alias("words")).select(
+        "doc_id", "text_key", F.sha2("words", 256).alias("whole_sha256"),
+        F.when(F.col("words") == "", 0).otherwise(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
+        .cast("bigint").alias("n_words"))
+    cut = copied_passages(docs, length=50).select("doc_id", "text_key", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return whole.join(cut, ["doc_id", "text_key"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("bigint")).alias("n_removed"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
     docs = read(spark, tables_dir, "documents")
