@@ -20,7 +20,7 @@ NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 PLAIN_NUMBER_TEXT = r"^([+-]?)([0-9]+)(\.([0-9]*))?$"
 # Date text: yyyy-MM-dd or yyyy/MM/dd (one separator throughout), optionally
 # followed by 'T' and a time of day.
-DATE_TEXT = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+DATE_TEXT = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
 def _col(c: str | Column) -> Column:

@@ -26,15 +26,18 @@ def title_case_letter_runs(c: str | Column, strip: bool = True) -> Column:
 
     Any non-letter starts a new word, so 'front-end DEV' gives 'Front-End Dev'
     and 'ML Engineer' gives 'Ml Engineer'. Where the upper case of a letter is two
-    letters, only the first stays upper case. Non-letter runs are kept as they are.
+    letters, only the first stays upper case; where it takes a combining mark, the letter stays
+    as it is. So a second pass changes nothing. Non-letter runs are kept as they are.
     NULL stays NULL and an empty or blank text gives ''.
     """
     text = strip_whitespace(c) if strip else _col(c)
     runs = F.regexp_extract_all(text, F.lit(_LETTER_OR_OTHER_RUNS), 1)
 
     def cased_run(run: Column) -> Column:
-        first = F.upper(F.substring(run, 1, 1))
-        rest = F.concat(F.substring(first, 2, 1 << 30), F.substring(run, 2, 1 << 30))
+        letter = F.substring(run, 1, 1)
+        first = F.when(F.upper(letter).rlike(r"\P{L}"), letter).otherwise(F.upper(letter))
+        # The lower case of a dotted capital I has a combining dot, which would end the run of letters.
+        rest = F.translate(F.concat(F.substring(first, 2, 1 << 30), F.substring(run, 2, 1 << 30)), "\u0130", "i")
         return F.when(run.rlike(r"^\p{L}"), F.concat(F.substring(first, 1, 1), F.lower(rest))).otherwise(run)
 
     cased = F.transform(runs, cased_run)

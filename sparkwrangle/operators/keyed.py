@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.session import checkpoint_root, materialize
@@ -86,14 +86,15 @@ def insert_ignore(target: DataFrame, batch: DataFrame, keys, order) -> DataFrame
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, id_column: str, order: str,
-           id_floor: Column | None = None) -> DataFrame:
+           id_floor: Column | None = None, taken: DataFrame | None = None) -> DataFrame:
     """Insert new keys and overwrite existing ones; the last batch row per key wins.
 
     The winning row replaces every non-id column, NULLs included (no merge
     with the old values). An existing key keeps its id; new keys get dense
     ids after the current maximum (or after ``id_floor`` when it is larger,
     for a target that is only part of a table), in order of their winning
-    arrival.
+    arrival. Ids in ``taken`` (one column) are passed over, so that rows of
+    other tables that refer to them don't join a new key by accident.
     """
     value_cols = [c for c in target.columns if c not in (key, id_column)]
     last = last_per_key(batch.select(key, order, *value_cols), key, order)
@@ -109,11 +110,25 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, id_column: str, order:
     base = target.select(F.coalesce(F.max(id_column), F.lit(0)).cast("long")).scalar()
     if id_floor is not None:
         base = F.greatest(base, F.coalesce(id_floor.cast("long"), F.lit(0)))
-    numbered = number_rows(fresh, "_order", target="_id", start=base + F.lit(1))
+    if taken is None:
+        numbered = number_rows(fresh, "_order", target="_id", start=base + F.lit(1))
+    else:
+        numbered = number_rows(fresh, "_order", target="_place")
+        numbered = numbered.join(free_ids(target.sparkSession, base, numbered.count(), taken), "_place").drop("_place")
     numbered = numbered.withColumn(id_column, F.col("_id").cast(id_type)).drop("_id", "_order")
     return existing.unionByName(numbered.select(*existing.columns)).select(*target.columns)
 
 
+def free_ids(spark: SparkSession, base: Column, count: int, taken: DataFrame) -> DataFrame:
+    """The first ``count`` ids above ``base`` that are not in ``taken``, as (_place from 1, _id)."""
+    ids = taken.select(F.col(taken.columns[0]).cast("long").alias("_id")).where(F.col("_id") > base).distinct()
+    used, floor = ids.agg(F.count("*"), F.max(base)).first()
+    floor = floor if floor is not None else spark.range(1).select(base).first()[0]
+    # Among so many ids in a row, at least ``count`` are free.
+    ahead = spark.range(floor + 1, floor + 1 + count + used).withColumnRenamed("id", "_id")
+    return number_rows(ahead.join(ids, "_id", "left_anti"), "_id", target="_place").where(F.col("_place") <= count)
+
+
 def add_column_default(df: DataFrame, name: str, default, data_type: str) -> DataFrame:
     """Add a column with a default if it is absent; an existing column is left alone.
 

@@ -50,6 +50,14 @@ def mean_matrix(df: DataFrame, row: Column, column: Column, value: Column, names
     means = df.select(row.alias(row_name), column.alias(column_name), value.alias(mean)) \
         .where(F.col(row_name).isNotNull() & F.col(column_name).isNotNull()) \
         .groupBy(row_name, column_name).agg(F.avg(mean).alias(mean))
+    return complete_matrix(means, names)
+
+
+def complete_matrix(means: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every pair of a row label and a column label of ``means``, 0 where it has no value for them.
+
+    ``means`` has one row per pair at most; it is written once, and both axes come from it."""
+    row_name, column_name, mean = names
     means = materialize(means, "matrix")
     cells = means.select(row_name).distinct().crossJoin(means.select(column_name).distinct())
     return cells.join(means, [row_name, column_name], "left").select(

@@ -85,13 +85,11 @@ def select_dirty_rows(df: DataFrame, key: str, fraction: float, seed: int,
     return ranked.select(key, (F.col("_rank") <= F.lit(k)).alias(target))
 
 
-def inject_defects(df: DataFrame, marked: Column, seed: int, key: str, wrong_titles: Sequence[str],
-                   always_visible: bool = False) -> DataFrame:
+def inject_defects(df: DataFrame, marked: Column, seed: int, key: str, wrong_titles: Sequence[str]) -> DataFrame:
     """Damage marked rows with one of five equally likely defect kinds.
 
     'missing' blanks each of name, position, start_date and salary with
-    chance 0.6 (at least one of them if ``always_visible``); 'salary',
-    'date' and 'title' set a bad value; 'mixed' does all of it, so only the
+    chance 0.6, so about one such row in forty stays intact; 'salary', 'date' and 'title' set a bad value; 'mixed' does all of it, so only the
     name can stay NULL. Unmarked rows keep their values, with is_dirty false
     and kind NULL. The key and department_id never change.
     """
@@ -99,13 +97,10 @@ def inject_defects(df: DataFrame, marked: Column, seed: int, key: str, wrong_tit
     kind = F.when(marked, pick(DEFECT_KINDS, uniform(seed, "kind", k)))
     blanks = {c: uniform(seed, f"blank_{c}", k) < F.lit(MISSING_CHANCE)
               for c in ("name", "position", "start_date", "salary")}
-    none_drawn = ~(blanks["name"] | blanks["position"] | blanks["start_date"] | blanks["salary"])
-    forced = pick(["name", "position", "start_date", "salary"], uniform(seed, "forced", k))
-    blank = {c: blanks[c] | (none_drawn & (forced == F.lit(c))) for c in blanks} if always_visible else blanks
     missing = kind.isin("missing", "mixed")
 
     def damaged(col: str, bad_value: Column | None, kinds: tuple[str, ...]) -> Column:
-        value = F.when(missing & blank[col], F.lit(None)).otherwise(F.col(col)) if col in blank else F.col(col)
+        value = F.when(missing & blanks[col], F.lit(None)).otherwise(F.col(col)) if col in blanks else F.col(col)
         if bad_value is not None:
             value = F.when(kind.isin(*kinds), bad_value).otherwise(value)
         return F.when(marked, value).otherwise(F.col(col))
@@ -163,6 +158,6 @@ def generate_records(spark: SparkSession, n: int, valid_titles: Sequence[str],
         count = ids.select(F.count(F.lit(1))).scalar()
         rows = rows.withColumn("_idx", F.pmod(F.col("_draw"), count))
         rows = rows.join(ids, "_idx", "left").drop("_idx")
-    out = inject_defects(rows, F.col("_marked"), seed, "employee_id", wrong_titles, always_visible=True)
+    out = inject_defects(rows, F.col("_marked"), seed, "employee_id", wrong_titles)
     return out.select("employee_id", "name", "position", "start_date", "salary",
                       F.col("department_id").cast("int"), "is_dirty")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.text import strip_whitespace, title_case_letter_runs
+from sparkwrangle.operators.prefix import with_previous
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.hr import UNKNOWN, department_label
 from sparkwrangle.plans.loads import assignment_inputs, employee_pairs, loaded_assignments
+from sparkwrangle.sources.tables import read_table
 
 
 def bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,12 +22,14 @@ def bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assignments_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per loaded assignment with employee details, department and project."""
-    pairs = bridge(spark, tables_dir)
-    emp = hr.employees(spark, tables_dir)
-    dept = hr.departments(spark, tables_dir).select("department_id", "department_name")
-    proj = hr.projects(spark, tables_dir).select(
-        "project_id", "project_name", "project_type", F.col("budget").alias("project_budget"))
-    people = emp.join(dept, "department_id", "left")
+    return join_assignments(bridge(spark, tables_dir), hr.employees(spark, tables_dir),
+                            hr.departments(spark, tables_dir), hr.projects(spark, tables_dir))
+
+
+def join_assignments(pairs: DataFrame, emp: DataFrame, dept: DataFrame, proj: DataFrame) -> DataFrame:
+    """Loaded pairs with the values of their employee, the employee's department and the project."""
+    proj = proj.select("project_id", "project_name", "project_type", F.col("budget").alias("project_budget"))
+    people = emp.join(dept.select("department_id", "department_name"), "department_id", "left")
     return (pairs.join(people, "employee_id").join(proj, "project_id")
             .select("employee_id", "name", "position", "start_date", "salary", "is_dirty",
                     "department_name", "project_name", "project_type", "project_budget",
@@ -87,6 +93,18 @@ def employee_project_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.groupBy("projects").agg(F.count(F.lit(1)).alias("employees"))
 
 
+def assignment_late_events(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 24 * 3600) -> DataFrame:
+    """Per UTC day of assigned_at: distinct rows, those more than ``max_lag_seconds`` older than the row sent
+    before them, and the watermark delay in seconds that would lose no row of the day."""
+    feed = read_table(spark, tables_dir, "assignment_feed", ["seq", "assigned_at"]).dropDuplicates(["seq"])
+    events = with_previous(feed.select("seq", F.unix_micros("assigned_at").alias("at")), "seq", "at")
+    behind = F.greatest(F.col("highest") - F.col("at"), F.lit(0))
+    return events.groupBy(F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(F.col("at") / 86_400_000_000).cast("int")).alias("day")).agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("previous") - F.col("at") > max_lag_seconds * 1_000_000).alias("late_events"),
+        F.ceil(F.coalesce(F.max(behind), F.lit(0)) / 1_000_000).cast("long").alias("watermark_seconds"))
+
+
 def peak_concurrent_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most projects each employee is on in one day, and the first day with so many.
 

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators.clean import HR_RULES, clean_records
-from sparkwrangle.operators.keyed import add_column_default
 from sparkwrangle.operators.features import min_max_scale, start_year, years_of_service
-from sparkwrangle.sources.tables import read_table
+from sparkwrangle.sources.tables import read_evolved_table, read_table
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "position", "start_date", "salary",
                     "department_id", "is_dirty"]
+EMPLOYEE_SCHEMA = ("employee_id bigint, name string, position string, start_date date, salary int, "
+                   "department_id int, is_dirty boolean")
 DEPARTMENT_COLUMNS = ["department_id", "department_name", "location", "budget"]
 PROJECT_COLUMNS = ["project_id", "project_name", "project_type", "start_date", "end_date", "budget"]
 JOINED_COLUMNS = ["employee_id", "name", "position", "start_date", "salary", "is_dirty",
@@ -30,9 +31,8 @@ REPORT_AS_OF = dt.date(2026, 1, 1)
 
 
 def employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored employees; tables written before is_dirty existed get false for it."""
-    table = add_column_default(read_table(spark, tables_dir, "employees"), "is_dirty", False, "boolean")
-    return table.select(*EMPLOYEE_COLUMNS)
+    """The stored employees; rows written before is_dirty existed get false for it."""
+    return read_evolved_table(spark, tables_dir, "employees", EMPLOYEE_SCHEMA, {"is_dirty": "false"})
 
 
 def departments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,10 +70,12 @@ def cleaned_employees(spark: SparkSession, tables_dir: str, keep_department_id:
 def featured_employees(spark: SparkSession, tables_dir: str,
                        as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Cleaned employees plus start_year, years_of_service and salary_scaled."""
-    df = cleaned_employees(spark, tables_dir)
-    df = start_year(df)
-    df = years_of_service(df, as_of)
-    return min_max_scale(df, "salary", "salary_scaled")
+    return add_features(cleaned_employees(spark, tables_dir), as_of)
+
+
+def add_features(cleaned: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Start year, years of service and scaled salary of cleaned employees."""
+    return min_max_scale(years_of_service(start_year(cleaned), as_of), "salary", "salary_scaled")
 
 
 def department_label(column: str = "department_name") -> Column:

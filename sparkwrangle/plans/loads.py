@@ -108,6 +108,13 @@ def employee_loader(spark: SparkSession, tables_dir: str, root: str | None = Non
                           hr.employees(spark, tables_dir), hr.departments(spark, tables_dir))
 
 
+def upgrade_employee_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the employees with their current columns to a new location, whatever version wrote their files."""
+    path = path or new_work_dir(spark, "upgraded-employees")
+    hr.employees(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def staged_employee_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_employee_rows(read_table(spark, tables_dir, "employee_feed"))
 
@@ -245,7 +252,11 @@ def project_bad_rows(staged: DataFrame) -> DataFrame:
 
 def project_bad_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rejected project batch: distinct bad rows, the first bad seq and why."""
-    staged = stage_project_rows(read_table(spark, tables_dir, "project_feed"))
+    return rejected_project_batches(stage_project_rows(read_table(spark, tables_dir, "project_feed")))
+
+
+def rejected_project_batches(staged: DataFrame) -> DataFrame:
+    """Typed project rows to one row per batch that has a bad one."""
     return project_bad_rows(staged).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("bad_rows"), F.min("seq").alias("first_bad_seq"),
         F.min_by("reason", "seq").alias("reason"))
@@ -258,11 +269,11 @@ def project_winners(staged: DataFrame) -> DataFrame:
     return last_per_key(accepted, "project_name", ["batch_id", "seq"])
 
 
-def upsert_projects(target: DataFrame, staged: DataFrame) -> DataFrame:
-    """Merge typed project batches into ``target`` by exact name."""
+def upsert_projects(target: DataFrame, staged: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Merge typed project batches into ``target`` by exact name; no new project gets an id in ``taken``."""
     winners = project_winners(staged).select("project_name", "seq", "project_type", "start_date",
                                              "end_date", "budget")
-    return upsert(target.select(*hr.PROJECT_COLUMNS), winners, "project_name", "project_id", "seq")
+    return upsert(target.select(*hr.PROJECT_COLUMNS), winners, "project_name", "project_id", "seq", taken=taken)
 
 
 def load_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +288,14 @@ def load_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- departments ------------------------------------------------------------
 
 def seed_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the department seed batch by exact name; write the merged table anew.
+    """Upsert the department seed batch by exact name; write the merged table anew."""
+    path = new_work_dir(spark, "departments")
+    merge_departments(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_departments(spark: SparkSession, tables_dir: str, taken: DataFrame | None = None) -> DataFrame:
+    """The stored departments with the seed batch applied; no new department gets an id in ``taken``.
 
     The whole batch is rejected (the table is unchanged) when any row lacks a
     name, location or budget.
@@ -287,10 +305,7 @@ def seed_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
                       ["seq", "department_name", "location", "budget"])
     broken = feed.where(F.col("department_name").isNull() | F.col("location").isNull()
                         | F.col("budget").isNull()).limit(1).count() > 0
-    merged = target if broken else upsert(target, feed, "department_name", "department_id", "seq")
-    path = new_work_dir(spark, "departments")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    return target if broken else upsert(target, feed, "department_name", "department_id", "seq", taken=taken)
 
 
 # --- assignments ------------------------------------------------------------
@@ -341,12 +356,15 @@ def load_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the bridge and the quarantined rows (with their reasons) under a
     new folder and returns the bridge as written.
     """
-    feed, emp, proj = assignment_inputs(spark, tables_dir)
-    path = new_work_dir(spark, "employee_projects")
+    return write_assignments(*assignment_inputs(spark, tables_dir), new_work_dir(spark, "employee_projects"))
+
+
+def write_assignments(feed: DataFrame, emp: DataFrame, proj: DataFrame, path: str) -> DataFrame:
+    """Write the bridge and the quarantined rows of a typed feed under ``path``; return the bridge."""
     loaded_assignments(feed, emp, proj).write.parquet(f"{path}/bridge")
     quarantine = classify_assignments(feed, emp, proj).where("missing_employee OR missing_project")
     quarantine.write.parquet(f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/bridge")
+    return feed.sparkSession.read.parquet(f"{path}/bridge")
 
 
 def check_foreign_keys_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:

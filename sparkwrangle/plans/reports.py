@@ -184,7 +184,11 @@ def salary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Cells without employees are 0. Employees without a department give the
     'Unknown' row, which is all zeros because NULL departments are not grouped.
     """
-    df = hr.cleaned_employees(spark, tables_dir)
+    return department_matrix(hr.cleaned_employees(spark, tables_dir))
+
+
+def department_matrix(df: DataFrame) -> DataFrame:
+    """Mean salary of cleaned employees by department and position."""
     salary = F.when(F.col("department_name").isNotNull(), F.col("salary").cast("double"))
     return reshape.mean_matrix(df, department_label(), F.col("position"), salary,
                                ["department_name", "position", "mean_salary"])
@@ -192,7 +196,11 @@ def salary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def position_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position-by-start-year matrix of mean cleaned salary in long form, 0 where empty."""
-    df = start_year(hr.cleaned_employees(spark, tables_dir))
+    return year_matrix(start_year(hr.cleaned_employees(spark, tables_dir)))
+
+
+def year_matrix(df: DataFrame) -> DataFrame:
+    """Mean salary of cleaned employees by position and start year."""
     return reshape.mean_matrix(df, F.col("position"), F.col("start_year"), F.col("salary").cast("double"),
                                ["position", "start_year", "mean_salary"])
 

@@ -51,8 +51,8 @@ staged_employee_feed AS (
     CASE WHEN employee_id > 2147483647 THEN 2147483647 WHEN employee_id < -2147483648 THEN -2147483648
          ELSE employee_id END AS employee_id,
     name, position, start_date AS raw_start_date, salary AS raw_salary,
-    CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
-           OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
+    CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$')
+           OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$')
          THEN TRY_CAST(replace(substr(sd, 1, 10), '/', '-') AS DATE) END AS start_date,
     CAST(CASE WHEN sal > 2147483647 THEN 2147483647 WHEN sal < -2147483648 THEN -2147483648
               ELSE sal END AS INTEGER) AS salary,
@@ -77,9 +77,9 @@ loaded_assignments AS (
 staged_project_feed AS (
   SELECT seq, batch_id, project_name, project_type,
     start_date AS raw_start_date, end_date AS raw_end_date, budget AS raw_budget,
-    CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$') OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
+    CASE WHEN regexp_matches(sd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$') OR regexp_matches(sd, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$')
          THEN TRY_CAST(replace(substr(sd, 1, 10), '/', '-') AS DATE) END AS start_date,
-    CASE WHEN regexp_matches(ed, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$') OR regexp_matches(ed, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$')
+    CASE WHEN regexp_matches(ed, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$') OR regexp_matches(ed, '^[0-9]{4}/[0-9]{2}/[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$')
          THEN TRY_CAST(replace(substr(ed, 1, 10), '/', '-') AS DATE) END AS end_date,
     CAST(CASE WHEN bud BETWEEN -2147483648 AND 2147483647 THEN bud END AS INTEGER) AS budget
   FROM (

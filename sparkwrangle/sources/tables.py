@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,6 +20,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def read_evolved_table(spark: SparkSession, base_dir: str, name: str, schema: str,
+                       defaults: dict[str, str]) -> DataFrame:
+    """Read a table whose older files may lack some columns.
+
+    ``schema`` is the current one, whichever file is read first. Rows from files without a
+    column take its value in ``defaults`` (SQL text), or NULL; rows from files with it keep
+    their value, NULL included. This is how Spark reads a column added with a DEFAULT, so
+    the scan still prunes columns and pushes filters down.
+    """
+    fields = T.StructType.fromDDL(schema).fields
+    declared = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": defaults[f.name]} if f.name in defaults
+                                           else None) for f in fields])
+    return spark.read.schema(declared).parquet(table_path(base_dir, name)).select(*declared.names)
+
+
 def scan_ordered(df: DataFrame, columns: Sequence[str], key: str | Sequence[str]) -> DataFrame:
     """Named columns of a table in ascending key order (a distributed range sort)."""
     keys = [key] if isinstance(key, str) else list(key)

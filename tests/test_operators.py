@@ -37,10 +37,11 @@ def test_number_text(spark):
 
 def test_date_text(spark):
     texts = ["2021-03-04", " 2021/03/04 ", "2021-03-04T00:00:00", "2021-02-30", "2019-13-01",
-             "04.03.2021", "2021-03/04", "", "n/a", None]
+             "04.03.2021", "2021-03/04", "", "n/a", None, "2021-03-04T23:59:59.5", "2021-03-04T99:99", "2021-03-04T24:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_date_text("t")).collect()]
-    assert got == [D(2021, 3, 4), D(2021, 3, 4), D(2021, 3, 4), None, None, None, None, None, None, None]
+    assert got == [D(2021, 3, 4), D(2021, 3, 4), D(2021, 3, 4), None, None, None, None, None, None, None,
+                   D(2021, 3, 4), None, None]
 
 
 def test_clamp_keeps_null(spark):
@@ -225,9 +226,10 @@ def test_matrix_compares_labels_exactly(spark):
 
 def test_title_case_is_stable_for_letters_with_two_capitals(spark):
     from sparkwrangle.functions.text import title_case_letter_runs
-    df = spark.createDataFrame([("\ufb01nance lead",), ("\u00dfales",), ("ML engineer",)], "t string")
+    texts = ["\ufb01nance lead", "\u00dfales", "ML engineer", "M\u00dcHEND\u0130S", "\u0130\u0130", "\u0390a", "\u01c6ep \u0149a"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
     once = df.select(title_case_letter_runs("t").alias("t"))
-    assert [r.t for r in once.collect()] == ["Finance Lead", "Ssales", "Ml Engineer"]
+    assert [r.t for r in once.collect()][:6] == ["Finance Lead", "Ssales", "Ml Engineer", "M\u00fchendis", "\u0130i", "\u0390a"]
     assert once.select(title_case_letter_runs("t")).collect() == once.collect()
 
 
@@ -237,6 +239,20 @@ def test_employees_written_before_is_dirty_existed(spark, sf001, tmp_path):
     assert hr.employees(spark, str(tmp_path)).where("is_dirty = false").count() == hr.employees(spark, sf001).count()
 
 
+def test_employees_partly_written_before_is_dirty_existed(spark, sf001, tmp_path):
+    from sparkwrangle.plans import hr
+    stored = hr.employees(spark, sf001).coalesce(1)
+    old, new = stored.where("employee_id % 2 = 0").drop("is_dirty"), stored.where("employee_id % 2 = 1")
+    want = [tuple(r)[:6] + (r.is_dirty and r.employee_id % 2 == 1,) for r in stored.collect()]
+    for k, parts in enumerate([(old, new), (new, old), (old,), (new,)]):
+        for name, part in zip("ab", parts):  # the first file by name gives a table its columns, if none are declared
+            part.write.parquet(str(tmp_path / str(k) / "employees.parquet" / f"part={name}"))
+        got = hr.employees(spark, str(tmp_path / str(k)))
+        assert got.columns == hr.EMPLOYEE_COLUMNS
+        kept = {1, 0} if len(parts) == 2 else {0} if k == 2 else {1}
+        assert sorted(map(tuple, got.collect()), key=str) == sorted((r for r in want if r[0] % 2 in kept), key=str)
+
+
 def test_unmarked_rows_keep_their_values(spark, sf01):
     from sparkwrangle.plans import hr, synth
     stored = {r.employee_id: r for r in hr.employees(spark, sf01).collect()}
