@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions.text import strip_whitespace, title_case_letter_runs
+from sparkwrangle.operators.dependencies import discover_dependencies
 from sparkwrangle.operators.prefix import with_previous
 from sparkwrangle.plans import hr
 from sparkwrangle.plans.hr import UNKNOWN, department_label
@@ -36,6 +37,11 @@ def join_assignments(pairs: DataFrame, emp: DataFrame, dept: DataFrame, proj: Da
                     "role_on_project"))
 
 
+def discover_keys_and_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal keys and dependencies of the joined assignments, which show how the flat table splits into clean ones."""
+    return discover_dependencies(assignments_joined(spark, tables_dir))
+
+
 def normalized_role(column: str = "role_on_project") -> F.Column:
     """Trimmed, title-cased role; NULL becomes 'Unknown'."""
     return F.coalesce(title_case_letter_runs(F.col(column)), F.lit(UNKNOWN))
