@@ -68,13 +68,12 @@ class EmployeeLoader:
                                           self.departments.select("department_id"),
                                           written=True, made=made)
         rejected = summarize_bad_rows(result.bad_rows, pending_rows)
-        version = (prior["version"] + 1) if prior else 1
+        version = self.table.next_version()
         self.table.write_side("batches", result.batches, version)
         self.table.write_side("rejected", rejected, version)
         record = self.table.commit(result.inserted, {
             "last_batch": int(last), "rows_before": rows_before, "rounds": result.rounds})
         result.release()
-        self.table.compact()
         return record
 
     def read(self) -> DataFrame:
@@ -94,13 +93,13 @@ class EmployeeLoader:
 
     def batch_status(self) -> DataFrame:
         like = self.departments.sparkSession.createDataFrame([], "batch_id bigint, accepted boolean")
-        return self.table.read_side("batches", like)
+        return self.table.committed("batches", like)
 
     def rejected(self) -> DataFrame:
         like = self.departments.sparkSession.createDataFrame(
             [], "batch_id bigint, bad_rows bigint, first_bad_seq bigint, first_bad_index bigint, "
                 "reason string")
-        return self.table.read_side("rejected", like)
+        return self.table.committed("rejected", like)
 
 
 def employee_loader(spark: SparkSession, tables_dir: str, root: str | None = None) -> EmployeeLoader:

@@ -15,10 +15,8 @@ from sparkwrangle.plans import hr
 from sparkwrangle.plans.loads import EmployeeLoader
 from sparkwrangle.plans.employee_load import resolve_employee_batches
 from sparkwrangle.session import materialize, new_work_dir
-from sparkwrangle.streaming.feeds import (AssignmentStore, ProjectSnapshots,
-                                          assignments_per_day_handler, batch_quality_handler,
-                                          read_feed_stream, run_to_end, stream_new_employees,
-                                          stream_projects)
+from sparkwrangle.streaming.feeds import (ProjectSnapshots, daily_assignments, quality_counts, read_feed_stream,
+                                          stream_assignments, stream_new_employees, stream_projects)
 
 
 def employee_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -51,14 +49,8 @@ def stream_project_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_assignment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bridge after streaming the assignment feed: lowest seq per known pair."""
-    root = new_work_dir(spark, "assignment_stream")
-    store = AssignmentStore(spark, f"{root}/table", hr.employees(spark, tables_dir),
-                            hr.projects(spark, tables_dir))
-    stream = read_feed_stream(spark, tables_dir, "assignment_feed")
-    run_to_end(stream, store.apply, f"{root}/checkpoint")
-    like = spark.createDataFrame(
-        [], "seq bigint, employee_id bigint, project_id bigint, role_on_project string")
-    return store.bridge(like)
+    return stream_assignments(read_feed_stream(spark, tables_dir, "assignment_feed"), new_work_dir(spark, "assignment_stream"),
+                              hr.employees(spark, tables_dir), hr.projects(spark, tables_dir))
 
 
 def stream_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,32 +58,17 @@ def stream_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     accepted comes from resolving the load over the distinct rows received.
     """
-    root = new_work_dir(spark, "quality_stream")
     dept = hr.departments(spark, tables_dir)
-    handle, seen, partials = batch_quality_handler(spark, root, dept)
-    run_to_end(read_feed_stream(spark, tables_dir, "employee_feed"), handle, f"{root}/checkpoint")
-    like = spark.createDataFrame(
-        [], "batch_id bigint, rows bigint, bad_salary_text bigint, bad_date_text bigint, "
-            "distinct_rows bigint, null_keys bigint, unknown_departments bigint")
-    totals = partials.read(schema_from=like).groupBy("batch_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in like.columns if c != "batch_id"])
-    received = seen.table.read(schema_from=None)
+    counts, received = quality_counts(read_feed_stream(spark, tables_dir, "employee_feed"),
+                                      new_work_dir(spark, "quality_stream"), dept)
     result = resolve_employee_batches(received, hr.employees(spark, tables_dir), dept)
     status = materialize(result.batches, "batch-status")
     result.release()
-    return totals.join(status, "batch_id", "left").select(
+    return counts.join(status, "batch_id", "left").select(
         "batch_id", "rows", "distinct_rows", "bad_salary_text", "bad_date_text", "null_keys",
         "unknown_departments", F.coalesce("accepted", F.lit(False)).alias("accepted"))
 
 
 def stream_assignments_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct assignment rows, distinct employees and hot-project rows, by event day."""
-    root = new_work_dir(spark, "daily_stream")
-    handle, partials = assignments_per_day_handler(spark, root)
-    run_to_end(read_feed_stream(spark, tables_dir, "assignment_feed"), handle, f"{root}/checkpoint")
-    like = spark.createDataFrame(
-        [], "day date, assignments bigint, hot_project_rows bigint, employees bigint")
-    return partials.read(schema_from=like).groupBy("day").agg(
-        F.sum("assignments").cast("long").alias("assignments"),
-        F.sum("employees").cast("long").alias("employees"),
-        F.sum("hot_project_rows").cast("long").alias("hot_project_rows"))
+    return daily_assignments(read_feed_stream(spark, tables_dir, "assignment_feed"), new_work_dir(spark, "daily_stream"))

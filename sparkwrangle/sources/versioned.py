@@ -1,131 +1,70 @@
-"""An append-only table made of committed versions, with a commit log.
+"""A table that grows by commits: one folder of rows for each, and a record of what was applied.
 
-Each commit writes its rows to ``<root>/data/v=<n>`` and then one record to
-``<root>/_log/<n>``. Spark's output committer only publishes a folder's files
-when its job succeeds, so a version counts once its log record is readable;
-data left by a failed run is ignored and rewritten by the next one. Readers
-see the base table (if any) plus every committed version. Writers are
-assumed to be one at a time.
+A commit writes its rows to ``<root>/data/v=<n>`` and then its record to ``<root>/log/<n>``. Rows
+count once their record is there, so what a failed run left is ignored and written again by the next.
+Writers are assumed to be one at a time.
 """
 
 from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
+    """The rows of ``base``, if any, and those of every commit under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._commits: list[dict] | None = None
-
-    # -- log -------------------------------------------------------------
-    def commits(self) -> list[dict]:
-        """Committed log records, oldest first (one small row per commit).
-
-        The log is read once per instance and then kept up to date by
-        :meth:`commit`; one writer at a time is assumed.
-        """
-        if self._commits is None:
-            self._commits = self._read_log()
-        return list(self._commits)
-
-    def _read_log(self) -> list[dict]:
-        try:
-            log = self.spark.read.text(f"{self.root}/_log/*")
-            rows = log.collect()
-        except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        records = [json.loads(r.value) for r in rows if r.value.strip()]
-        return sorted(records, key=lambda r: r["version"])
+        self._last: dict | None = None
 
     def last_commit(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
-
-    # -- data ------------------------------------------------------------
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        """One scan over version folders; no partition column is inferred from 'v=N'."""
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths)
-
-    def live_versions(self) -> list[int]:
-        """Committed versions holding rows that no later compaction replaced."""
-        commits = self.commits()
-        replaced = {v for c in commits for v in c.get("compacts", [])}
-        return [c["version"] for c in commits if c.get("rows", 0) > 0 and c["version"] not in replaced]
-
-    def read(self, schema_from: DataFrame | None = None, include_base: bool = True) -> DataFrame:
-        """The base plus every committed version's rows.
-
-        All versions are read by one multi-path scan, so the plan stays a
-        single scan however many versions a long-running stream has committed.
-        """
-        versions = self.live_versions()
-        like = schema_from if schema_from is not None else self.base
-        parts = [] if (self.base is None or not include_base) else [self.base]
-        if versions:
-            paths = [f"{self.root}/data/v={v}" for v in versions]
-            parts.append(self._read_paths(paths))
-        if not parts:
-            if like is None:
-                raise ValueError(f"nothing committed under {self.root}")
+        """The newest record; only this one reaches the driver."""
+        if self._last is None:
+            number = F.get_json_object("value", "$.version").cast("int")
+            try:
+                found = self.spark.read.text(f"{self.root}/log/*").agg(F.max_by("value", number)).first()[0]
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # nothing is committed yet
+                    raise
+                found = None
+            self._last = json.loads(found) if found else None
+        return self._last
+
+    def committed(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows that all commits wrote under ``name``, in one scan; ``like`` gives their columns."""
+        last = self.last_commit()
+        if last is None:
             return like.limit(0)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p.select(*out.columns))
-        return out
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("v") <= last["version"]).select(*like.columns)
 
     def read_deltas(self, like: DataFrame) -> DataFrame:
-        """Only the rows the committed versions added, without the base."""
-        return self.read(schema_from=like, include_base=False)
+        """Only the rows that were committed, without the base."""
+        return self.committed("data", like)
 
-    def commit(self, rows: DataFrame | None, record: dict) -> dict:
-        """Write ``rows`` as the next version, then its log record. Returns the record."""
-        last = self.last_commit()
-        version = (last["version"] + 1) if last else 1
-        record = dict(record, version=version)
-        if rows is not None:
-            rows.write.mode("overwrite").parquet(f"{self.root}/data/v={version}")
-            record["rows"] = self.spark.read.parquet(f"{self.root}/data/v={version}").count()
-        else:
-            record["rows"] = 0
+    def read(self) -> DataFrame:
+        return self.base.unionByName(self.read_deltas(self.base))
+
+    def next_version(self) -> int:
+        return (self.last_commit() or {"version": 0})["version"] + 1
+
+    def commit(self, rows: DataFrame, record: dict) -> dict:
+        """Write ``rows`` as the next version, then its record with their number. Returns the record."""
+        version = self.next_version()
+        rows.write.mode("overwrite").parquet(f"{self.root}/data/v={version}")
+        record = dict(record, version=version, rows=self.spark.read.parquet(f"{self.root}/data/v={version}").count())
         if "rows_before" in record:
             record["rows_after"] = record["rows_before"] + record["rows"]
-        line = json.dumps(record, default=str)
-        (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.root}/_log/{version:09d}"))
-        self._commits = self.commits() + [record]
+        self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(f"{self.root}/log/{version:09d}")
+        self._last = record
         return record
 
-    def compact(self, max_versions: int = 32) -> dict | None:
-        """Rewrite the live versions as one once there are more than ``max_versions``.
-
-        The new version's log record lists the versions it replaces and carries
-        the previous record's bookkeeping (last batch, epoch, row count), so
-        readers and resumed writers see the same table and position.
-        """
-        live = self.live_versions()
-        if len(live) <= max_versions:
-            return None
-        prior = self.last_commit() or {}
-        paths = [f"{self.root}/data/v={v}" for v in live]
-        rows = self._read_paths(paths)
-        carried = {k: prior[k] for k in ("last_batch", "epoch", "rows_after") if k in prior}
-        return self.commit(rows, dict(carried, compacts=live))
-
     def write_side(self, name: str, df: DataFrame, version: int) -> None:
-        """Write a side output (such as a rejection report) for a version."""
+        """Write a side output (such as a rejection report) for the version about to be committed."""
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-
-    def read_side(self, name: str, like: DataFrame) -> DataFrame:
-        """A side output over every committed version (one multi-path scan)."""
-        versions = [c["version"] for c in self.commits() if "compacts" not in c]
-        if not versions:
-            return like.limit(0)
-        paths = [f"{self.root}/{name}/v={v}" for v in versions]
-        return self._read_paths(paths)

@@ -1,12 +1,12 @@
 """Streaming loads and running feed reports built on ``foreachBatch``.
 
 Each micro-batch is handed to the same set-based code as the batch jobs and
-committed to a versioned table with a commit log. Spark's checkpoint records
-which input files were consumed; the commit log records what was applied,
-so a micro-batch replayed after a failure is recognised and skipped, and a
-restarted query neither loses nor repeats a batch. State that must outlive a
-trigger (seen rows, seen day/employee pairs) is kept as tables, not in
-memory, so it grows on disk with the data and survives executor loss.
+written to a folder of its own, or committed with a record of the last batch
+applied. Spark's checkpoint records which input files were consumed; a
+micro-batch replayed after a failure overwrites its folder or is recognised by
+the record, so a restarted query neither loses nor repeats a batch. What
+earlier triggers have seen is known to Spark's state store, which is part of
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators.keyed import first_per_key, keys_present, last_per_key, upsert
+from sparkwrangle.operators.keyed import first_per_key, last_per_key, upsert
 from sparkwrangle.plans.hr import PROJECT_COLUMNS
 from sparkwrangle.plans.loads import EmployeeLoader, classify_assignments, project_winners
 from sparkwrangle.plans.staging import employee_text_defects, stage_employee_rows, stage_project_rows
@@ -45,17 +45,6 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class _EpochGuard:
-    """Skips micro-batches already committed to a versioned table (replays)."""
-
-    def __init__(self, table: VersionedTable):
-        self.table = table
-
-    def seen(self, epoch_id: int) -> bool:
-        last = self.table.last_commit()
-        return last is not None and last.get("epoch", -1) >= epoch_id
-
-
 # --- whole batches from any cut of the stream -------------------------------
 
 class WholeBatches:
@@ -83,8 +72,8 @@ class WholeBatches:
         return self.spark.read.parquet(f"{self.held.root}/data/v={last['version']}")
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        if _EpochGuard(self.held).seen(epoch_id):
-            return
+        if (self.held.last_commit() or {"epoch": -1})["epoch"] >= epoch_id:
+            return  # a replay
         rows = self.held_rows().unionByName(batch.select(*self.like.columns))
         newest = rows.agg(F.max("batch_id")).first()[0]
         if newest is None:
@@ -134,8 +123,7 @@ class ProjectSnapshots:
 
     def current(self) -> DataFrame:
         rows = self.base.withColumn("_v", F.lit(0).cast("long"))
-        if self.table.live_versions():
-            rows = rows.unionByName(self.table.read(schema_from=self.like))
+        rows = rows.unionByName(self.table.read_deltas(self.like))
         return last_per_key(rows, "project_name", "_v").drop("_v")
 
     def last_batch(self):
@@ -167,10 +155,7 @@ class ProjectSnapshots:
         if last is None:
             return
         changed = self.changes(pending_rows)
-        prior = self.table.last_commit()
-        version = (prior["version"] + 1) if prior else 1
-        self.table.commit(changed.withColumn("_v", F.lit(version).cast("long")), {"last_batch": int(last)})
-        self.table.compact()
+        self.table.commit(changed.withColumn("_v", F.lit(self.table.next_version()).cast("long")), {"last_batch": int(last)})
 
 
 def stream_projects(spark: SparkSession, stream: DataFrame, store: ProjectSnapshots,
@@ -188,91 +173,67 @@ def stream_projects(spark: SparkSession, stream: DataFrame, store: ProjectSnapsh
 
 # --- assignments ------------------------------------------------------------
 
-class AssignmentStore:
-    """Known assignment rows as committed deltas, plus quarantined rows.
+def stream_assignments(stream: DataFrame, root: str, employees: DataFrame, projects: DataFrame) -> DataFrame:
+    """Run the assignment stream to the end of its input; return the bridge.
 
-    The bridge is read as the lowest-seq row per (employee, project) over all
-    deltas, so the result does not depend on arrival order.
+    Rows of known employees and projects are written under ``root`` as known, the others as
+    quarantine. The bridge takes the lowest-seq row per pair over all triggers, so the result does
+    not depend on arrival order.
     """
+    def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
+        rows = classify_assignments(batch, employees, projects)
+        held = F.col("missing_employee") | F.col("missing_project")
+        return {"known": rows.where(~held).select("seq", "employee_id", "project_id", "role_on_project"),
+                "quarantine": rows.where(held)}
 
-    def __init__(self, spark: SparkSession, root: str, employees: DataFrame, projects: DataFrame):
-        self.table = VersionedTable(spark, root)
-        self.guard = _EpochGuard(self.table)
-        self.employees = employees
-        self.projects = projects
-
-    def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        if self.guard.seen(epoch_id):
-            return
-        rows = classify_assignments(batch, self.employees, self.projects)
-        known = rows.where(~F.col("missing_employee") & ~F.col("missing_project")).select(
-            "seq", "employee_id", "project_id", "role_on_project")
-        prior = self.table.last_commit()
-        version = (prior["version"] + 1) if prior else 1
-        self.table.write_side("quarantine",
-                              rows.where("missing_employee OR missing_project"), version)
-        self.table.commit(known, {"epoch": epoch_id})
-        self.table.compact()
-
-    def bridge(self, like: DataFrame) -> DataFrame:
-        rows = self.table.read(schema_from=like)
-        return first_per_key(rows, ["employee_id", "project_id"], "seq").select(
-            "employee_id", "project_id", "role_on_project")
+    known = written_by_epoch(stream, root, sort_out)["known"]
+    return first_per_key(known, ["employee_id", "project_id"], "seq").select("employee_id", "project_id", "role_on_project")
 
 
 # --- running reports --------------------------------------------------------
 
-class SeenRows:
-    """Distinct rows received so far, keyed by seq, kept as committed deltas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
-        self.guard = _EpochGuard(self.table)
+def written_by_epoch(stream: DataFrame, root: str, outputs) -> dict[str, DataFrame]:
+    """Run a stream to the end of its input and write what ``outputs`` makes of each trigger's rows.
 
-    def new_rows(self, batch: DataFrame, like: DataFrame) -> DataFrame:
-        """Rows of ``batch`` whose seq has not been received before, once each."""
-        distinct = batch.dropDuplicates(["seq"])
-        seen = keys_present(self.table.read(schema_from=like), distinct, "seq")
-        return distinct.join(seen, "seq", "left_anti")
+    ``outputs`` returns DataFrames by name. Each trigger has a folder of its own for each of them,
+    which a replay overwrites, so nothing is lost or repeated. Returns all that was written, by name.
+    """
+    spark = stream.sparkSession
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        for name, rows in outputs(batch).items():
+            rows.write.mode("overwrite").parquet(f"{root}/{name}/epoch={epoch_id}")
 
-def _committed(table: VersionedTable, epoch_id: int) -> bool:
-    return _EpochGuard(table).seen(epoch_id)
+    nothing = spark.createDataFrame([], stream.schema)
+    handle(nothing, -1)  # gives every output its columns, also without input
+    run_to_end(stream, handle, f"{root}/checkpoint")
+    return {name: spark.read.parquet(f"{root}/{name}").drop("epoch") for name in outputs(nothing)}
 
 
-def batch_quality_handler(spark: SparkSession, root: str, departments: DataFrame):
-    """foreachBatch handler keeping additive per-batch quality counts.
+def quality_counts(stream: DataFrame, root: str, departments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Quality counts per batch of the employee feed, and the distinct rows' keys, while the feed streams in.
 
-    Raw counts (rows, unparseable texts) add up directly; distinct counts are
-    taken only over rows whose seq is new, so a copy that arrives in a later
-    trigger is not counted again. The partial counts are committed before the
-    seen rows, and each commit is skipped if its table already holds the
-    epoch, so a replay after a failure at any point counts nothing twice.
+    All rows count for texts that don't parse. The other counts take each seq once: Spark's state
+    store knows the ones that earlier triggers have seen, so no trigger reads old rows again.
     """
-    seen = SeenRows(spark, f"{root}/seen")
-    partials = VersionedTable(spark, f"{root}/partials")
     known = departments.select("department_id", F.lit(True).alias("_known"))
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        if _committed(seen.table, epoch_id):
-            return
-        staged = stage_employee_rows(batch)
-        fresh = materialize(seen.new_rows(staged, staged), "fresh-rows")
-        if not _committed(partials, epoch_id):
-            raw = employee_text_defects(batch).groupBy("batch_id").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if("bad_salary_text").alias("bad_salary_text"),
-                F.count_if("bad_date_text").alias("bad_date_text"))
-            new = fresh.join(known, "department_id", "left").groupBy("batch_id").agg(
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.count_if(F.col("employee_id").isNull()).alias("null_keys"),
-                F.count_if(F.col("department_id").isNotNull() & F.col("_known").isNull())
-                .alias("unknown_departments"))
-            partials.commit(raw.join(new, "batch_id", "left").na.fill(0), {"epoch": epoch_id})
-        seen.table.commit(fresh, {"epoch": epoch_id})
-        seen.table.compact()
-        partials.compact()
-    return handle, seen, partials
+    def texts(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"texts": employee_text_defects(batch).groupBy("batch_id").agg(
+            F.count("*").alias("rows"), F.count_if("bad_salary_text").alias("bad_salary_text"),
+            F.count_if("bad_date_text").alias("bad_date_text"))}
+
+    def keys(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"keys": stage_employee_rows(batch)}
+
+    texts_seen = written_by_epoch(stream, f"{root}/all-rows", texts)["texts"]
+    distinct = written_by_epoch(stream.dropDuplicates(["seq"]), f"{root}/distinct-rows", keys)["keys"]
+    unknown = F.col("department_id").isNotNull() & F.col("_known").isNull()
+    per_batch = distinct.join(known, "department_id", "left").groupBy("batch_id").agg(
+        F.count("*").alias("distinct_rows"), F.count_if(F.col("employee_id").isNull()).alias("null_keys"),
+        F.count_if(unknown).alias("unknown_departments"))
+    counts = texts_seen.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in ("rows", "bad_salary_text", "bad_date_text")])
+    return counts.join(per_batch, "batch_id"), distinct
 
 
 def utc_day(column: str):
@@ -280,38 +241,23 @@ def utc_day(column: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"))
 
 
-def assignments_per_day_handler(spark: SparkSession, root: str):
-    """foreachBatch handler keeping additive daily counts over new distinct rows.
+def daily_assignments(stream: DataFrame, root: str) -> DataFrame:
+    """Distinct rows, distinct employees and rows of project 1 per UTC day, while the assignment feed streams in.
 
-    Distinct employees per day are counted from (day, employee_id) pairs not
-    seen before, so they also add up across triggers. Partial counts are
-    committed first, then the seen pairs and rows, each guarded by its epoch.
+    Each row is looked up twice in Spark's state store, by its seq and by its day and employee, and
+    counts where it is the first. A trigger writes its counts only, and these add up.
     """
-    seen = SeenRows(spark, f"{root}/seen")
-    pairs = VersionedTable(spark, f"{root}/pairs")
-    partials = VersionedTable(spark, f"{root}/partials")
-    pair_like = spark.createDataFrame([], "day date, employee_id bigint")
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        if _committed(seen.table, epoch_id):
-            return
-        rows = batch.select("seq", "employee_id", "project_id", "assigned_at")
-        fresh = materialize(seen.new_rows(rows, rows).withColumn("day", utc_day("assigned_at")),
-                            "fresh-rows")
-        new_pairs = (fresh.where(F.col("employee_id").isNotNull()).select("day", "employee_id")
-                     .distinct()
-                     .join(pairs.read(schema_from=pair_like), ["day", "employee_id"], "left_anti"))
-        new_pairs = materialize(new_pairs, "fresh-pairs")
-        if not _committed(partials, epoch_id):
-            counts = fresh.groupBy("day").agg(
-                F.count(F.lit(1)).alias("assignments"),
-                F.count_if(F.col("project_id") == 1).alias("hot_project_rows"))
-            people = new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("employees"))
-            partials.commit(counts.join(people, "day", "full_outer").na.fill(0), {"epoch": epoch_id})
-        if not _committed(pairs, epoch_id):
-            pairs.commit(new_pairs, {"epoch": epoch_id})
-        seen.table.commit(fresh.select("seq", "employee_id", "project_id", "assigned_at"),
-                          {"epoch": epoch_id})
-        for table in (seen.table, pairs, partials):
-            table.compact()
-    return handle, partials
+    day = utc_day("assigned_at")
+    none = F.lit(None).cast("date")
+    marks = F.array(F.struct(F.lit("row").alias("kind"), none.alias("on"), F.col("seq").alias("id")),
+                    F.struct(F.lit("person").alias("kind"), day.alias("on"), F.col("employee_id").alias("id")))
+    firsts = stream.select(day.alias("day"), (F.col("project_id") == 1).alias("hot"), F.inline(marks)) \
+        .where("id is not null").dropDuplicates(["kind", "on", "id"])
+
+    def count(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"counts": batch.groupBy("day").agg(
+            F.count_if(F.col("kind") == "row").alias("assignments"), F.count_if(F.col("kind") == "person").alias("employees"),
+            F.count_if(F.col("hot") & (F.col("kind") == "row")).alias("hot_project_rows"))}
+
+    counts = written_by_epoch(firsts, root, count)["counts"]
+    return counts.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("assignments", "employees", "hot_project_rows")])

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.plans import assignments, hr, loads
 from sparkwrangle.plans.loads import EmployeeLoader, batch_quality_report
-from sparkwrangle.streaming.feeds import (AssignmentStore, ProjectSnapshots, assignments_per_day_handler,
-                                          batch_quality_handler, run_to_end,
+from sparkwrangle.streaming.feeds import (ProjectSnapshots, daily_assignments, quality_counts, stream_assignments,
                                           stream_employees, stream_projects)
 from sparkwrangle.plans.staging import stage_employee_rows
 from sparkwrangle.sources.tables import read_table
@@ -47,7 +46,7 @@ def test_employee_stream_many_triggers_with_restart(spark, sf01):
     loader = EmployeeLoader(spark, f"{root}/table", base, depts)
     query = (stream().writeStream.foreachBatch(lambda df, e: loader.apply(stage_employee_rows(df)))
         .option("checkpointLocation", f"{root}/ckpt").trigger(processingTime="0 seconds").start())
-    while len(loader.table.commits()) < 2:
+    while (loader.table.last_commit() or {"version": 0})["version"] < 2:
         query.awaitTermination(1)
     query.stop()
     # Restart on the same checkpoint and table: must neither lose nor repeat a batch.
@@ -55,7 +54,8 @@ def test_employee_stream_many_triggers_with_restart(spark, sf01):
     final = stream_employees(spark, stream(), loader, f"{root}/ckpt")
     want = canon(loads.load_employees(spark, sf01).collect())
     assert canon(final.collect()) == want
-    assert len({c["last_batch"] for c in loader.table.commits()}) == len(loader.table.commits())
+    batches = [r.batch_id for r in loader.batch_status().collect()]
+    assert len(set(batches)) == len(batches) and max(batches) == loader.last_batch()
 
 
 def test_project_stream_equals_batch_load(spark, sf01):
@@ -84,62 +84,59 @@ def test_assignment_stream_any_order(spark, sf01):
     for g in (4, 3, 2, 1, 0):
         df.where(F.col("_g") == g).drop("_g").coalesce(1).write.mode("append").parquet(target)
     root = tempfile.mkdtemp(prefix="assign-stream-")
-    store = AssignmentStore(spark, f"{root}/table", hr.employees(spark, sf01), hr.projects(spark, sf01))
     stream = spark.readStream.schema(df.drop("_g").schema).option("maxFilesPerTrigger", 1).parquet(target)
-    run_to_end(stream, store.apply, f"{root}/ckpt")
-    like = spark.createDataFrame([], "seq bigint, employee_id bigint, project_id bigint, role_on_project string")
-    assert canon(store.bridge(like).collect()) == canon(assignments.bridge(spark, sf01).collect())
+    bridge = stream_assignments(stream, root, hr.employees(spark, sf01), hr.projects(spark, sf01))
+    assert canon(bridge.collect()) == canon(assignments.bridge(spark, sf01).collect())
+
+
+def feed_in_parts(spark, feed, parts):
+    """A stream that takes one part of a feed per trigger, and the folder it reads."""
+    target = os.path.join(tempfile.mkdtemp(prefix="parts-"), "feed")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(target)
+    return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(target), target
 
 
 def test_running_reports_count_copies_once(spark, sf01):
-    root = tempfile.mkdtemp(prefix="quality-")
-    handle, seen, partials = batch_quality_handler(spark, root, hr.departments(spark, sf01))
-    # Feed the same rows twice, in two triggers: distinct counts must not change.
-    first = read_table(spark, sf01, "employee_feed")
-    handle(first, 0)
-    handle(first.where("batch_id = 0"), 1)
-    handle(first.where("batch_id = 0"), 1)  # a replayed epoch is skipped
-    like = spark.createDataFrame([], "batch_id bigint, rows bigint, bad_salary_text bigint, bad_date_text bigint, "
-                                     "distinct_rows bigint, null_keys bigint, unknown_departments bigint")
-    totals = {r.batch_id: r for r in partials.read(schema_from=like).groupBy("batch_id")
-              .agg(F.sum("distinct_rows").alias("d"), F.sum("rows").alias("n")).collect()}
+    feed = read_table(spark, sf01, "employee_feed")
+    # The rows of one batch come twice, in two triggers: distinct counts must not change.
+    stream, _ = feed_in_parts(spark, feed, [feed, feed.where("batch_id = 0")])
+    counts, distinct = quality_counts(stream, tempfile.mkdtemp(prefix="quality-"), hr.departments(spark, sf01))
+    got = {r.batch_id: r for r in counts.collect()}
     want = {r.batch_id: r for r in batch_quality_report(spark, sf01).collect()}
+    assert got.keys() == want.keys() and distinct.count() == sum(r.distinct_rows for r in want.values())
     for b, r in want.items():
-        assert totals[b].d == r.distinct_rows
-        extra = want[0].rows if b == 0 else 0
-        assert totals[b].n == r.rows + extra
+        assert (got[b].distinct_rows, got[b].null_keys, got[b].unknown_departments) == (r.distinct_rows, r.null_keys, r.unknown_departments)
+        assert (got[b].rows, got[b].bad_date_text) == (r.rows * (1 + (b == 0)), r.bad_date_text * (1 + (b == 0)))
 
 
-def test_daily_counts_across_triggers(spark, sf01):
+def test_daily_counts_across_triggers_and_restarts(spark, sf01):
     root = tempfile.mkdtemp(prefix="daily-")
-    handle, partials = assignments_per_day_handler(spark, root)
     feed = read_table(spark, sf01, "assignment_feed")
     halves = feed.randomSplit([0.5, 0.5], seed=3)
-    handle(halves[0], 0)
-    handle(halves[1], 1)
-    handle(feed, 2)  # everything again: adds nothing
-    like = spark.createDataFrame([], "day date, assignments bigint, hot_project_rows bigint, employees bigint")
-    got = canon(partials.read(schema_from=like).groupBy("day").agg(
-        F.sum("assignments"), F.sum("employees"), F.sum("hot_project_rows")).collect())
+    stream, target = feed_in_parts(spark, feed, [halves[0], halves[1]])
+    first = canon(daily_assignments(stream, root).collect())
     d = feed.dropDuplicates(["seq"]).withColumn("day", F.to_date("assigned_at"))
     want = canon(d.groupBy("day").agg(F.count(F.lit(1)), F.count_distinct("employee_id"),
                                       F.count_if(F.col("project_id") == 1)).collect())
-    assert got == want
+    assert first == want
+    feed.coalesce(1).write.mode("append").parquet(target)  # everything again, after a restart: adds nothing
+    assert canon(daily_assignments(stream, root).collect()) == want
+    # The last trigger has read only its own rows, and has written none of the old ones again.
+    assert spark.read.parquet(f"{root}/counts").where("epoch = 2").count() == 0
 
 
-def test_compaction_keeps_rows_and_position(spark, tmp_path):
+def test_uncommitted_rows_do_not_count(spark, tmp_path):
     from sparkwrangle.sources.versioned import VersionedTable
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    for i in range(5):
-        table.commit(spark.createDataFrame([(i, f"r{i}")], "k int, v string"), {"epoch": i, "last_batch": i})
-    record = table.compact(max_versions=3)
-    assert record["compacts"] == [1, 2, 3, 4, 5]
-    assert record["epoch"] == 4 and record["last_batch"] == 4
-    assert table.live_versions() == [6]
-    assert sorted(map(tuple, table.read().collect())) == [(i, f"r{i}") for i in range(5)]
-    again = VersionedTable(spark, str(tmp_path / "t"))
-    assert again.live_versions() == [6] and again.last_commit()["last_batch"] == 4
-    assert table.compact(max_versions=3) is None
+    root, like = str(tmp_path / "t"), spark.createDataFrame([], "k int")
+    table = VersionedTable(spark, root)
+    assert table.last_commit() is None and table.read_deltas(like).count() == 0
+    for k in range(11):
+        table.commit(spark.createDataFrame([(k,)], "k int"), {"last_batch": k})
+    spark.range(5).selectExpr("cast(id as int) k").write.parquet(f"{root}/data/v=12")  # left by a run that failed
+    again = VersionedTable(spark, root)
+    assert again.last_commit() == {"last_batch": 10, "version": 11, "rows": 1}
+    assert sorted(r.k for r in again.read_deltas(like).collect()) == list(range(11))
 
 
 def test_employee_stream_cut_through_batches(spark, sf01):
