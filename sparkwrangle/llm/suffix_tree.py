@@ -122,20 +122,19 @@ def count_corpus(docs: DataFrame) -> DataFrame:
         .groupBy("kind", "key").agg(F.sum("count").alias("count"))
 
 
-def grow_tree(counts: DataFrame, min_share: float = 1e-6, min_divergence: float = 4.0) -> SuffixTree:
+def grow_tree(counts: DataFrame, min_count: int = 3, min_divergence: float = 4.0) -> SuffixTree:
     """Choose the states from the counts of symbols in context (key, count).
 
-    A context needs ``min_share`` of all symbols, which bounds the tree whatever the corpus
-    size (at most DEPTH / min_share contexts), and a divergence from the next shorter
-    context of ``min_divergence`` nats over all its occurrences.
+    A context needs ``min_count`` occurrences, whatever the corpus size, so the tree grows with
+    the corpus, and a divergence from the next shorter context of ``min_divergence`` nats over
+    all its occurrences.
     """
     masks = F.array(*[F.lit((1 << 8 * (d + 1)) - 1) for d in range(DEPTH + 1)])
     pairs = counts.select(F.posexplode(masks).alias("depth", "mask"), "key", "count") \
         .groupBy("depth", F.col("key").bitwiseAND(F.col("mask")).alias("key")).agg(F.sum("count").alias("count"))
     pairs = materialize(pairs.withColumn("context", F.shiftright("key", 8)), "contexts")
-    total = pairs.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     states = pairs.groupBy("depth", "context").agg(F.sum("count").alias("total")) \
-        .where(F.col("total") >= min_share * total)
+        .where((F.col("total") >= min_count) | (F.col("depth") == 0))
     common = pairs.join(states, ["depth", "context"])
     shorter = common.select((F.col("depth") + 1).alias("depth"), F.col("key").alias("short_key"),
                             F.col("count").alias("short_count"), F.col("total").alias("short_total"))

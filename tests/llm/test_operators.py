@@ -162,10 +162,51 @@ def test_text_probabilities(spark):
     assert suffix_tree.score_texts(table(spark, []), table(spark, [])).count() == 0
 
 
-def test_symbol_chances_sum_to_one():
-    data = np.frombuffer((prose(2, 400) + " ").encode(), np.uint8)
-    keys, starts = suffix_tree.symbol_keys(data, np.array([0, len(data)]))
-    assert len(keys) == len(data) + 1 and list(starts) == [0, len(keys)]
+def plain_tree(texts, min_count, min_divergence):
+    """States (contexts of up to five symbols) with the counts of what follows, and the symbols of a text."""
+    def symbols(text):
+        words = [w.encode().lower() for w in WORD.findall(text or "")]
+        return b"".join(w + b" " for w in words) + b"\xff"
+    counts = {}
+    for text in texts:
+        found = b"\xff" * 5 + symbols(text)
+        for i in range(5, len(found)):
+            for depth in range(6):
+                counts.setdefault(found[i - depth:i], Counter())[found[i]] += 1
+    def divergence(context):
+        longer, shorter = counts[context], counts[context[1:]]
+        return sum(n * math.log(n * shorter.total() / (shorter[x] * longer.total())) for x, n in longer.items())
+    states = {c: found for c, found in counts.items() if not c or (
+        found.total() >= min_count and counts[c[1:]].total() >= min_count and divergence(c) >= min_divergence)}
+    return states, symbols
+
+
+def test_tree_equals_a_plain_one(spark):
+    texts = [None, ""] + [prose(7, 70).upper() if k % 2 else prose(k, 50) for k in range(60)]
+    docs = table(spark, texts)
+    states, symbols = plain_tree(texts, 3, 4.0)
+    assert max(map(len, states)) == 5
+    for row in suffix_tree.score_texts(docs, docs).collect():
+        found, total = b"\xff" * 5 + symbols(texts[row.doc_id - 1]), 0.0
+        for i in range(5, len(found)):
+            chance = 1 / 256
+            for depth in range(6):
+                if counts := states.get(found[i - depth:i]):
+                    chance = (counts[found[i]] + len(counts) * chance) / (counts.total() + len(counts))
+            total += math.log10(chance)
+        assert row.score == pytest.approx(total)
+
+
+def test_symbol_chances_sum_to_one(spark):
+    docs = table(spark, [prose(k % 9, 60) for k in range(40)])
+    counts = suffix_tree.count_corpus(docs).where("kind = 0")
+    tree = suffix_tree.grow_tree(counts)
+    for context in (b"xxxxx", b"aeiok", *[prose(k, 9).encode()[-5:] for k in range(9)]):
+        keys = np.uint64(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
+        assert np.sum(10 ** tree.log10(keys)) == pytest.approx(1)
+    # Twice the texts lift more contexts over the least count.
+    more = suffix_tree.grow_tree(counts.withColumn("count", F.col("count") * 2))
+    assert sum(map(len, more.contexts)) > sum(map(len, tree.contexts))
 
 
 def test_secret_forms_and_random_tokens(spark):
