@@ -56,3 +56,52 @@ def assignments_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("held", F.last("version", ignorenulls=True).over(order)).where("seq is not null") \
         .select("seq", "employee_id", "project_id", "assigned_at", F.col("held").isNotNull().alias("known"),
                 "held.position", "held.salary", "held.department_id")
+
+
+def month_number(moment: str, up: bool = False) -> F.Column:
+    """Number of a timestamp's UTC month; with ``up``, of the first month that begins at or after it."""
+    micros = F.unix_micros(moment)
+    day = F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+    begins = (F.dayofmonth(day) == 1) & (F.pmod(micros, F.lit(86_400_000_000)) == 0)
+    return F.year(day) * 12 + F.month(day) - 1 + (F.when(begins, 0).otherwise(1) if up else 0)
+
+
+def department_movements(versions: DataFrame) -> DataFrame:
+    """People per month and department: opening, joined, moved_in, moved_out and closing.
+
+    ``versions`` are those of :func:`employee_versions`. Only versions that hold when a month begins
+    count, so what someone was in between leaves no trace. Each employee is reduced to the months in
+    which they join or change department; stocks are running sums of these few numbers.
+    """
+    first, last = versions.agg(F.min(month_number("valid_from")), F.max(month_number("valid_from"))).first()
+    if first is None:
+        first, last = 0, -1  # nothing has a time, so there are no months
+    held = versions.select("employee_id", "department_id", F.coalesce(month_number("valid_from", up=True), F.lit(first)).alias("begin"),
+                           month_number("valid_to", up=True).alias("end")).where("end is null or begin < end")
+    steps = held.withColumn("before", F.lag(F.struct("department_id")).over(Window.partitionBy("employee_id").orderBy("begin")))
+    new, stays = F.col("before").isNull(), F.col("before.department_id").eqNullSafe(F.col("department_id"))
+    # Who is there when the first month begins belongs to its opening stock, kept under the month before.
+    month = F.col("begin") - 1
+    changes = steps.where(new | ~stays).select(F.inline(F.array(
+        F.struct(month.alias("number"), "department_id", F.when(new, 1).otherwise(0).alias("joined"),
+                 F.when(new, 0).otherwise(1).alias("moved_in"), F.lit(0).alias("moved_out")),
+        F.struct(month.alias("number"), F.col("before.department_id").alias("department_id"), F.lit(0).alias("joined"),
+                 F.lit(0).alias("moved_in"), F.when(new, 0).otherwise(1).alias("moved_out"))))) \
+        .where("joined + moved_in + moved_out > 0").groupBy("number", "department_id").agg(
+            *[F.sum(c).alias(c) for c in ("joined", "moved_in", "moved_out")])
+    zero = F.lit(0).cast("bigint")
+    months = changes.select("department_id").distinct().select(
+        F.explode(F.sequence(F.lit(first - 1), F.lit(last))).alias("number"), "department_id",
+        *[zero.alias(c) for c in ("joined", "moved_in", "moved_out")])
+    net = F.col("joined") + F.col("moved_in") - F.col("moved_out")
+    stock = F.sum(net).over(Window.partitionBy("department_id").orderBy("number"))
+    return changes.unionByName(months).groupBy("number", "department_id").agg(
+        *[F.sum(c).alias(c) for c in ("joined", "moved_in", "moved_out")]).withColumn("closing", stock) \
+        .withColumn("opening", F.col("closing") - net).where((F.col("number") >= first) & ((F.col("opening") > 0) | (F.col("closing") > 0))) \
+        .select(F.make_date(F.floor(F.col("number") / 12).cast("int"), (F.col("number") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+                "department_id", "opening", "joined", "moved_in", "moved_out", "closing")
+
+
+def workforce_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how many people each department had, gained, lost and exchanged with others."""
+    return department_movements(employee_history(spark, tables_dir))
