@@ -97,6 +97,32 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(table(spark, []), 40, 5, 1 << 20).count() == 0
 
 
+@pytest.mark.parametrize("merged_at_once", [64, 2])
+def test_repeated_lines_equal_a_plain_count(spark, monkeypatch, merged_at_once):
+    """Every task and level of the filter tree sees some holders of a line; one line is in most documents."""
+    monkeypatch.setattr(line_dedup, "MERGED_AT_ONCE", merged_at_once)
+    pick = random.Random(3)
+    lines = [prose(k, 12) for k in range(60)]
+    texts = ODD + ["\n".join(["\t" + lines[0].upper()] * (k % 5 > 0) + pick.choices(lines, k=3) + ["short", prose(1000 + k, 12)])
+                   for k in range(150)] + ["\n".join(prose(2000 + k, 12) for k in range(20_000)) + "\n" + lines[0]]
+    ids = [k // 2 if k % 10 == 0 else k for k in range(len(texts))]  # some documents have two rows
+    holders = {}
+    for doc_id, text in zip(ids, texts):
+        for line in (text or "").split("\n"):
+            key = line.strip("\x20\t\n\x0b\x0c\r").lower()
+            if len(key) >= 40:
+                holders.setdefault(key, set()).add(doc_id)
+    want = []
+    for doc_id, text in zip(ids, texts):
+        kept = [line for line in (text or "").split("\n") if len(found := holders.get(
+            line.strip("\x20\t\n\x0b\x0c\r").lower(), ())) < 5 or doc_id == max(found)]
+        want.append((doc_id, "\n".join(kept)))
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string").repartition(7)
+    got = line_dedup.drop_repeated_lines(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(want)
+    assert sum(r.n_dropped for r in got) > 300
+
+
 def test_repeated_passages(spark):
     length = 40
     shared, other = prose(5, 30), prose(6, 30)
