@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwrangle.llm.joins import join_counted
 from sparkwrangle.llm.words import mix, powers, text_slices
 from sparkwrangle.session import materialize
 
@@ -98,11 +99,14 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                                        pa.array(np.concatenate(hashes).view(np.int64))],
                                       names=["text_key", "place", "anchor"])
 
-    sampled = texts.select("text_key", "text").mapInArrow(sample, "text_key binary, place int, anchor bigint")
-    same = Window.partitionBy("anchor")
-    repeated = sampled.withColumn("spot", F.xxhash64("text_key", "place")) \
-        .withColumn("again", F.min("spot").over(same) != F.max("spot").over(same)).where("again") \
-        .groupBy("text_key").agg(F.collect_set("place").alias("places"))
+    sampled = materialize(texts.select("text_key", "text").mapInArrow(
+        sample, "text_key binary, place int, anchor bigint"), "anchors")
+    # Counts combine before the shuffle, so a passage that is everywhere costs no task more than others.
+    spot = F.xxhash64("text_key", "place")
+    again = materialize(sampled.groupBy("anchor").agg(
+        F.count("*").alias("copies"), F.min(spot).alias("low"), F.max(spot).alias("high"))
+        .where("low != high").select("anchor", "copies"), "repeated-anchors")
+    repeated = join_counted(sampled, again, ["anchor"]).groupBy("text_key").agg(F.collect_set("place").alias("places"))
     wanted = copies.join(repeated, "text_key", "left").where("copies > 1 or places is not null")
     chosen = materialize(
         texts.join(wanted, ["text_key", "row"]).dropDuplicates(["text_key", "row"]).drop("row"), "passages")
@@ -141,14 +145,17 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                         pa.array(suffix, pa.int32())], names=["first", "second", "text_key", "place"])
 
     runs = F.collect_list(F.struct("first", "last"))
-    alike = Window.partitionBy("stretch")
-    compared = chosen.where("places is not null").select("text_key", "text", "places") \
-        .mapInArrow(stretches, "anchor bigint, stretch bigint, text_key binary, first int, last int") \
-        .withColumn("alike", F.count("*").over(alike)) \
-        .withColumn("copy", F.row_number().over(alike.orderBy("text_key", "first"))) \
-        .withColumn("single", F.min("alike").over(Window.partitionBy("anchor")) == 1)
-    compared = materialize(compared, "stretches")
-    unsettled = compared.where("single and copy = 1").groupBy("text_key").agg(runs.alias("runs"))
+    compared = materialize(chosen.where("places is not null").select("text_key", "text", "places")
+        .mapInArrow(stretches, "anchor bigint, stretch bigint, text_key binary, first int, last int")
+        .withColumn("spot", F.xxhash64("text_key", "first")), "stretches")
+    stretch = ["anchor", "stretch"]
+    kinds = materialize(compared.groupBy(*stretch).agg(F.count("*").alias("alike"), F.min("spot").alias("lead")), "kinds")
+    anchors = materialize(kinds.groupBy("anchor").agg(
+        F.count("*").alias("kinds"), F.min("alike").alias("fewest")), "anchor-kinds")
+    kinds = materialize(join_counted(kinds, anchors, ["anchor"], "kinds")
+                        .select(*stretch, "alike", "lead", (F.col("fewest") == 1).alias("single")), "judged-kinds")
+    compared = materialize(join_counted(compared, kinds, stretch, "alike"), "judged-stretches")
+    unsettled = compared.where("single and spot = lead").groupBy("text_key").agg(runs.alias("runs"))
     settled = compared.where("alike > 1").groupBy("text_key").agg(runs.alias("runs"))
     ordered = chosen.select("text_key", "text").join(unsettled, "text_key") \
         .mapInArrow(suffixes, "first bigint, second bigint, text_key binary, place int")
