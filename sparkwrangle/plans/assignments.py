@@ -131,6 +131,48 @@ def peak_concurrent_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by("day", F.struct(-F.col("projects"), F.col("day"))).alias("peak_from"))
 
 
+def split_days(periods: DataFrame) -> DataFrame:
+    """Days of each person on each project, where a day on several projects is split evenly.
+
+    ``periods`` has person, project, begin and finish (the day after the last). Returns one row per
+    change, (person, project, days), whose sums are the shares. A person's running total of 1/n per
+    day is kept over their days of change, so a period's share is the difference between its ends
+    and no days or pairs of projects are written out.
+    """
+    changes = periods.where("begin < finish").select("person", "project", F.inline(F.array(
+        F.struct(F.col("begin").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("finish").alias("day"), F.lit(-1).alias("change")))))
+    order = Window.partitionBy("person").orderBy("day", "project", "change")
+    before = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    passed = F.datediff("day", F.lag("day").over(order))
+    step = F.when((passed > 0) & (before > 0), passed / before).otherwise(0.0)
+    return changes.withColumn("step", step).withColumn("total", F.sum("step").over(order)) \
+        .select("person", "project", (-F.col("change") * F.col("total")).alias("days"))
+
+
+def project_labour_cost(spark: SparkSession, tables_dir: str, as_of: dt.date = hr.REPORT_AS_OF) -> DataFrame:
+    """What each project has cost in salaries before ``as_of``, against its budget.
+
+    A person's daily pay (cleaned salary / 365.25) is split evenly among the projects they are on
+    that day, from their cleaned start date on.
+    """
+    proj = hr.projects(spark, tables_dir)
+    dates = proj.select("project_id", F.col("start_date").alias("opened"), F.date_add("end_date", 1).alias("closed")) \
+        .where("opened is not null and (closed is null or closed > opened)")
+    people = hr.cleaned_employees(spark, tables_dir).select("employee_id", "salary", F.col("start_date").alias("hired"))
+    periods = bridge(spark, tables_dir).select("employee_id", "project_id").join(dates, "project_id") \
+        .join(people.select("employee_id", "hired"), "employee_id").select(
+            F.col("employee_id").alias("person"), F.col("project_id").alias("project"),
+            F.greatest("opened", "hired").alias("begin"), F.least("closed", F.lit(as_of)).alias("finish"))
+    shares = split_days(periods).join(people, F.col("person") == F.col("employee_id"))
+    costs = shares.groupBy(F.col("project").alias("project_id")).agg(
+        F.sum("days").alias("person_days"), F.sum(F.col("days") * F.col("salary") / 365.25).alias("labour_cost"))
+    cost = F.coalesce("labour_cost", F.lit(0.0))
+    return proj.join(costs, "project_id", "left").select(
+        "project_id", "project_name", F.coalesce("person_days", F.lit(0.0)).alias("person_days"),
+        cost.alias("labour_cost"), "budget", F.when(F.col("budget") != 0, cost / F.col("budget")).alias("cost_to_budget"))
+
+
 def project_staffing_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignments, distinct employees and distinct projects' budget per department and type."""
     joined = assignments_joined(spark, tables_dir).withColumn(

@@ -45,6 +45,7 @@ class EmployeeLoadResult:
     cached: DataFrame | None = None
     made: list | None = None
     report: DataFrame | None = None  # per batch: what happened to its rows
+    placed: DataFrame | None = None  # the inserted rows with the batch_id and seq they came with
 
     def release(self) -> None:
         """Drop the cached intermediate and delete the folders the resolution wrote.
@@ -152,8 +153,8 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
     inserted_from = first_per_key(accepted_rows.select("batch_id", "seq", "employee_id"), "employee_id", "batch_id")
     # A row sent twice has one seq; the join's partitioning serves the removal of its copies.
     place = ["seq", "batch_id", "employee_id"]
-    inserted = (rows.join(inserted_from.select(*place), place, "left_semi")
-                .dropDuplicates(place).select(*EMPLOYEE_COLUMNS))
+    placed = (rows.join(inserted_from.select(*place), place, "left_semi")
+              .dropDuplicates(place).select("batch_id", "seq", *EMPLOYEE_COLUMNS))
 
     null_rows = (staged.where(F.col("employee_id").isNull()).select("batch_id", "seq")
                  .dropDuplicates(["seq"]).withColumn("reason", F.lit("null_key")))
@@ -161,7 +162,7 @@ def resolve_employee_batches(staged: DataFrame, existing_ids: DataFrame,
                   .withColumn("reason", F.lit("unknown_department")))
     bad_rows = null_rows.unionByName(orphan_bad)
     report = _load_report(staged, candidates, new_rows, decided, inserted_from)
-    return EmployeeLoadResult(decided, inserted, bad_rows, rounds, new_rows, made, report)
+    return EmployeeLoadResult(decided, placed.select(*EMPLOYEE_COLUMNS), bad_rows, rounds, new_rows, made, report, placed)
 
 
 def _load_report(staged: DataFrame, candidates: DataFrame, new_rows: DataFrame, decided: DataFrame,
