@@ -59,12 +59,52 @@ def distinct_terms(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.unique(terms[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
 
 
+def _evidence(both: np.ndarray, toxic: np.ndarray, count: int, count_toxic: float) -> np.ndarray:
+    """Log-likelihood ratio of each term's link with the label.
+
+    ``both`` and ``toxic`` are the texts, and the toxic texts, that hold the term.
+    """
+    share = count_toxic / max(1, count)
+
+    def part(seen, expected):
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0)
+
+    rest, rest_toxic = count - both, count_toxic - toxic
+    return 2 * (part(toxic, both * share) + part(both - toxic, both * (1 - share))
+                + part(rest_toxic, rest * share) + part(rest - rest_toxic, rest * (1 - share)))
+
+
+def _linked_together(text: np.ndarray, term: np.ndarray, labels: np.ndarray, first: np.ndarray, size: int,
+                     min_texts: int, min_evidence: float) -> np.ndarray:
+    """Which terms are linked with the label among the texts that hold one of the terms ``first``.
+
+    As many pairs are tried, chance alone reaches higher ratios, and the least one rises with their number.
+    """
+    least = min_evidence + 2 * np.log(max(1, len(first) * size))
+    starts = np.searchsorted(text, np.arange(len(labels) + 1))
+    by_term = np.argsort(term, kind="stable")
+    bounds = np.searchsorted(term[by_term], np.stack([first, first + 1]))
+    linked = np.zeros(size, bool)
+    for begin, end in bounds.T:
+        holders = text[by_term[begin:end]]
+        count, count_toxic = len(holders), labels[holders].sum()
+        if not 0 < count_toxic < count:
+            continue
+        lengths = starts[holders + 1] - starts[holders]
+        place = np.repeat(starts[holders] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        both = np.bincount(term[place], minlength=size).astype(float)
+        toxic = np.bincount(term[place], np.repeat(labels[holders], lengths), size)
+        linked |= (both >= min_texts) & (_evidence(both, toxic, count, count_toxic) >= least)
+    return linked
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, min_texts: int = 4,
         min_evidence: float = 10.0, penalty: float = 1e-3, steps: int = 150) -> FactorizationMachine:
     """Learn from the distinct terms of labelled texts.
 
     Terms take part if ``min_texts`` texts hold them and their link with the label has a
-    log-likelihood ratio of ``min_evidence``. Gradient steps use all texts (Adam).
+    log-likelihood ratio of ``min_evidence``. So do terms that are harmless alone, if they have such
+    a link among the texts that hold one of the first terms. Gradient steps use all texts (Adam).
     """
     labels = np.asarray(labels, float)
     share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3)) if len(labels) else 1e-3
@@ -75,13 +115,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, min_texts
     both = np.bincount(term, minlength=len(terms)).astype(float)
     toxic = np.bincount(term, labels[text], len(terms))
 
-    def part(seen, expected):
-        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0)
-
-    rest, rest_toxic = len(labels) - both, labels.sum() - toxic
-    evidence = 2 * (part(toxic, both * share) + part(both - toxic, both * (1 - share))
-                    + part(rest_toxic, rest * share) + part(rest - rest_toxic, rest * (1 - share)))
-    chosen = (both >= min_texts) & (evidence >= min_evidence)
+    chosen = (both >= min_texts) & (_evidence(both, toxic, len(labels), labels.sum()) >= min_evidence)
+    chosen |= _linked_together(text, term, labels, np.flatnonzero(chosen), len(terms), min_texts, min_evidence)
     keep = chosen[term]
     text, term = text[keep], (np.cumsum(chosen) - 1)[term[keep]]
     terms = terms[chosen]

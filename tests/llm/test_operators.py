@@ -157,6 +157,23 @@ def test_toxicity_learns_meetings_of_terms():
     assert np.mean((scores >= 0.5) == np.array(labels[900:])) > 0.97
 
 
+def test_toxicity_learns_a_term_that_is_harmless_alone():
+    # Made-up terms: 1 is toxic only with 3, and 2 only without it, so 3 by itself says nothing.
+    pick = np.random.default_rng(1)
+    texts, labels = [], []
+    for k in range(4000):
+        terms = {int(t) for t in pick.integers(10, 400, 12)} | ({1 + k // 2 % 2} if k % 3 == 0 else set()) | ({3} if pick.random() < 0.5 else set())
+        texts.append(np.array(sorted(terms), np.uint32))
+        labels.append(int({1, 3} <= terms or (2 in terms and 3 not in terms)))
+    learned, shown = np.array(labels[:3000], float), np.array([3 in t for t in texts[:3000]])
+    assert toxicity._evidence(np.array([shown.sum()]), np.array([learned[shown].sum()]), 3000, learned.sum())[0] < 10
+    model = toxicity.fit(texts[:3000], learned)
+    assert 3 in model.terms and len(model.terms) < 10
+    held = texts[3000:]
+    scores = model.scores(np.concatenate(held), np.cumsum([0, *map(len, held)]))
+    assert np.mean((scores >= 0.5) == np.array(labels[3000:])) > 0.97
+
+
 def test_toxicity_scores_any_text(spark):
     insult = [prose(k, 30) + (" dunderhead," if k % 4 == 0 else "") for k in range(200)]
     docs = table(spark, insult + ODD)
