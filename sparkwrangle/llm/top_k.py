@@ -1,10 +1,10 @@
 """Exact search for the vectors with the highest inner product, by MaxScore.
 
 Every dimension is a term whose posting list holds the vectors' values. For a query, the
-greatest share each term can add to a score is known. The terms that vary most are
-essential: their postings are read for all vectors. The other terms are looked up only for
-vectors that can still reach the query's lowest kept score. Shards of vectors are searched
-apart and their best rows merged.
+greatest share each term can add to a score is known. Terms are essential until the others
+together cannot reach the query's lowest kept score: their postings are read for all vectors.
+The other terms are looked up only for vectors that can still reach that score. Shards of
+vectors are searched apart and their best rows merged.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 4096
 QUERY_ROWS = 512
-SHARDS_TOGETHER = 8
+SHARDS_TOGETHER = 32
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
@@ -36,7 +36,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     seed = queries @ vectors[:256].T
     seed[query_ids[:, None] == ids[None, :256]] = -np.inf
     floor = np.sort(seed, axis=1)[:, -k] if seed.shape[1] >= k else np.full(len(queries), -np.inf)
-    essential = terms // 2
+    # Queries of a block share one split, at their mean; a row's own bounds decide whether it stays.
+    essential = int(np.ceil((most_left[:, :-1] >= floor[:, None]).sum(axis=1).mean())) if len(queries) else 0
     partial = queries[:, :essential] @ vectors[:, :essential].T
     query, row = np.nonzero(partial + most_left[:, essential, None] >= floor[:, None])
     score = partial[query, row]
@@ -61,7 +62,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     take no part; shorter vectors count as padded with zeros. Returns query_id, rank (from 1),
     vec_id and score, with ties to the smaller vec_id; fewer than k rows if there are fewer
     vectors. Equal rows are one, in both tables. Queries are searched in blocks of about
-    QUERY_ROWS, so no table is broadcast.
+    QUERY_ROWS, so no table is broadcast; a task compares a block with some SHARDS_TOGETHER shards.
     """
     def pack(rows_at_once):
         def packed(batches):
@@ -92,9 +93,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     # Copies of one row would otherwise fill a shard's k places and push out other vectors.
     wanted = _terms(queries).distinct()
     blocks = max(1, -(-wanted.count() // QUERY_ROWS))
+    salts = max(8, -(-vectors.count() // (SHARD_ROWS * SHARDS_TOGETHER)))
     shards = _terms(vectors).distinct().withColumn("block", F.lit(0)) \
         .mapInArrow(pack(SHARD_ROWS), "block bigint, ids binary, rows binary").drop("block") \
-        .withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(SHARDS_TOGETHER)).cast("int")) \
+        .withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(salts)).cast("int")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     # Each block's rows are packed from sorted partitions, then copied to every salt.
     by_block = wanted.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
@@ -102,7 +104,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         lambda table: pa.Table.from_batches(pack(1 << 30)(table.combine_chunks().to_batches())),
         "block bigint, ids binary, rows binary")
     queries_at = packed.select("block", F.col("ids").alias("query_ids"), F.col("rows").alias("queries")) \
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SHARDS_TOGETHER - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     best = shards.join(queries_at, ["block", "salt"]).select("query_ids", "queries", "ids", "rows") \
         .mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
