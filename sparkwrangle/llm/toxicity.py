@@ -92,9 +92,10 @@ def _linked_together(text: np.ndarray, term: np.ndarray, labels: np.ndarray, fir
             continue
         lengths = starts[holders + 1] - starts[holders]
         place = np.repeat(starts[holders] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        both = np.bincount(term[place], minlength=size).astype(float)
-        toxic = np.bincount(term[place], np.repeat(labels[holders], lengths), size)
-        linked |= (both >= min_texts) & (_evidence(both, toxic, count, count_toxic) >= least)
+        both = np.bincount(term[place], minlength=size)
+        seen = np.flatnonzero((both >= min_texts) & ~linked)
+        toxic = np.bincount(term[place], np.repeat(labels[holders], lengths), size)[seen]
+        linked[seen[_evidence(both[seen].astype(float), toxic, count, count_toxic) >= least]] = True
     return linked
 
 
