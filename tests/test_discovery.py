@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from sparkwrangle.operators.dependencies import discover_dependencies
 from sparkwrangle.operators.links import smallest_linked
 from sparkwrangle.plans.people import same_people
+from sparkwrangle.session import materialize
 
 
 def smallest(links, ids):
@@ -107,3 +110,18 @@ def test_dependencies_of_the_joined_assignments(spark, sf001):
         want |= {(",".join(columns[k] for k in sorted(c)), "*" if target is None else columns[target])
                  for c in holds if not any(other < c for other in holds)}
     assert set(map(tuple, discover_keys_and_dependencies(spark, sf001).collect())) == want
+
+
+def test_dependency_search_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+        return set(re.findall(r"shuffle_\d+_\S*data", env.blockManager().diskBlockManager().getAllFiles().mkString(" ")))
+
+    rows = materialize(spark.range(3000).selectExpr("id as a", "id % 50 as b", "id % 7 as c", "id % 10 as d").repartition(4), "rows")
+    before = shuffle_files()
+    assert {("a", "*"), ("b", "d")} <= set(map(tuple, discover_dependencies(rows).collect()))
+    for _ in range(50):  # they are deleted in the background
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffle_files() - before
