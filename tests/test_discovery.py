@@ -12,7 +12,7 @@ import pytest
 
 from sparkwrangle.operators.dependencies import discover_dependencies
 from sparkwrangle.operators.links import smallest_linked
-from sparkwrangle.plans.people import same_people
+from sparkwrangle.plans.people import same_people, sharing_half
 from sparkwrangle.session import materialize
 
 
@@ -125,3 +125,19 @@ def test_dependency_search_leaves_no_shuffle_files(spark):
             break
         time.sleep(0.2)
     assert not shuffle_files() - before
+
+
+def test_only_names_that_share_a_half_are_looked_up(spark):
+    pick = random.Random(5)
+    names = sorted({"".join(pick.choice("abcd") for _ in range(pick.randint(1, 9))) for _ in range(400)})
+    rows = [(k % 2, n, k) for k, n in enumerate(names)] + [(0, "xyzzy xyzzy", 1000), (0, "quux", 1001)]
+    kept = {tuple(r) for r in sharing_half(spark.createDataFrame(rows, "team int, plain string, first long"), ["team"]).collect()}
+
+    def one_apart(a, b):
+        short, long = sorted((a, b), key=len)
+        if len(short) == len(long):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(long) == len(short) + 1 and any(long[:k] + long[k + 1:] == short for k in range(len(long)))
+
+    linked = {r for r in rows if any(r[0] == o[0] and one_apart(r[1], o[1]) for o in rows)}
+    assert linked and linked <= kept <= set(rows[:-2])
