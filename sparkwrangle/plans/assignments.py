@@ -123,9 +123,9 @@ def peak_concurrent_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "employee_id", F.inline(F.array(
             F.struct(F.col("start_date").alias("day"), F.lit(1).alias("change")),
             F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("change"))))).where("day is not null")
-    so_far = Window.partitionBy("employee_id").orderBy("day")
-    daily = changes.groupBy("employee_id", "day").agg(F.sum("change").alias("change")) \
-        .withColumn("projects", F.sum("change").over(so_far))
+    # In order of days, the sum takes in all changes of its day, so these need not be grouped first.
+    so_far = Window.partitionBy("employee_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = changes.withColumn("projects", F.sum("change").over(so_far))
     return daily.groupBy("employee_id").agg(
         F.max("projects").alias("peak_projects"),
         F.min_by("day", F.struct(-F.col("projects"), F.col("day"))).alias("peak_from"))
