@@ -63,6 +63,11 @@ def assignment_role_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = feed.where(F.col("employee_id").isNotNull() & F.col("project_id").isNotNull())
     # A role per row, with NULL as a value of its own for the distinct count.
     role_key = F.struct(F.col("role_on_project"))
+    # Most pairs have one role. They are told apart by numbers alone, so that only the others' rows, with their text, are gathered.
+    role_hash = F.xxhash64(role_key)
+    several = rows.groupBy("employee_id", "project_id").agg(F.min(role_hash).alias("low"), F.max(role_hash).alias("high")) \
+        .where("low != high").select("employee_id", "project_id")
+    rows = rows.join(several, ["employee_id", "project_id"], "left_semi")
     per_pair = rows.groupBy("employee_id", "project_id").agg(
         F.count_distinct("seq").alias("sends"),
         F.count_distinct(role_key).alias("roles"),

@@ -1,11 +1,11 @@
-"""Concurrent projects: results on small tables, and what the plan gathers."""
+"""Role conflicts and concurrent projects: results on small tables, and what their plans gather."""
 
 import contextlib
 import datetime as dt
 import io
 import re
 
-from sparkwrangle.plans.assignments import peak_concurrent_projects
+from sparkwrangle.plans.assignments import assignment_role_conflicts, peak_concurrent_projects
 
 
 def plan_of(df):
@@ -15,6 +15,16 @@ def plan_of(df):
     return text.getvalue()
 
 
+def test_role_conflicts_gather_text_of_conflicting_pairs_only(spark, tmp_path):
+    rows = [(1, 1, 1, "Lead"), (2, 1, 1, "Lead"), (3, 1, 2, "Lead"), (4, 1, 2, None), (4, 1, 2, None), (5, 2, 1, None), (6, 2, 1, None),
+            (7, 3, 1, "lead"), (8, 3, 1, "Lead"), (9, 3, 1, "lead"), (10, None, 1, "a"), (11, None, 1, "b")]
+    spark.createDataFrame(rows, "seq long, employee_id long, project_id long, role_on_project string") \
+        .write.parquet(f"{tmp_path}/assignment_feed.parquet")
+    found = assignment_role_conflicts(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2, 2, "Lead", None), (3, 1, 3, 2, "lead", "lead")]
+    assert "LeftSemi" in plan_of(found)
+
+
 def test_concurrent_projects_are_counted_without_grouping_days(spark, tmp_path):
     day = dt.date
     tables = {
