@@ -12,7 +12,8 @@ threshold. The order is cut into fragments:
   summed per pair, as a product of bounded incidence matrices.
 
 Groups of equal sets are joined as one set. Groups of near copies are compared in
-blocks of bounded size and return a spanning forest, not their pairs.
+blocks of bounded size and return a spanning forest, not their pairs. Only texts that
+have candidates are shuffled; a small bit map of their ids leaves out nearly all others.
 """
 
 from __future__ import annotations
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.llm.components import connected_components
 from sparkwrangle.llm.words import gram_hashes, mix, text_slices, word_hashes
-from sparkwrangle.session import materialize
+from sparkwrangle.session import brief_shuffles, materialize
 
 # N-grams and sets in one block of a group of candidates: two blocks meet in one task.
 BLOCK_GRAMS = 1 << 18
 BLOCK_SETS = 512
 # Cells of one incidence matrix (documents x n-grams of a fragment).
 MATRIX_CELLS = 1 << 21
+# Size of the bit map that tells which documents have candidates: with more of them, more others pass.
+BITS_PER_ID = 16
+LARGEST_MAP = 1 << 30
 
 
 class FragmentPlan:
@@ -120,17 +124,18 @@ def link_documents(docs: DataFrame, words: int = 3, similarity: Fraction = Fract
     # Fragments are as large as the texts, so they are computed again rather than written.
     fragmented = docs.mapInArrow(
         outline, "doc_id bigint, n_shingles bigint, set_key bigint, needed bigint, fragments array<bigint>")
-    outlines = materialize(fragmented.drop("fragments"), "outlines")
-    sets = outlines.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"),
-        F.max("needed").alias("needed")).where("first_id is not null")
-    candidates = _candidates(fragmented, sets)
-    links = _compare(docs, candidates, words, similarity)
-    ids = sets.select("set_key", "first_id")
-    edges = links.join(ids, "set_key").join(
-        ids.select(F.col("set_key").alias("other_key"), F.col("first_id").alias("other_id")), "other_key") \
-        .select(F.col("first_id").alias("a"), F.col("other_id").alias("b"))
-    components = connected_components(edges)
+    with brief_shuffles(docs.sparkSession):
+        outlines = materialize(fragmented.drop("fragments"), "outlines")
+        sets = outlines.where("n_shingles > 0").groupBy("set_key").agg(
+            F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"),
+            F.max("needed").alias("needed")).where("first_id is not null")
+        candidates = _candidates(fragmented, sets)
+        links = _compare(docs, candidates, words, similarity)
+        ids = sets.select("set_key", "first_id")
+        edges = links.join(ids, "set_key").join(
+            ids.select(F.col("set_key").alias("other_key"), F.col("first_id").alias("other_id")), "other_key") \
+            .select(F.col("first_id").alias("a"), F.col("other_id").alias("b"))
+        components = connected_components(edges)
     known = sets.join(components, sets.first_id == components.node, "left").select(
         F.col("set_key"), F.coalesce("component", "first_id").alias("component_id"))
     # A set of one document needs no lookup, so only repeated and linked sets are joined.
@@ -157,6 +162,21 @@ def _candidates(fragmented: DataFrame, sets: DataFrame) -> DataFrame:
         .select("hub", "set_key", "size", "first_id"), "candidates")
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (doc_id), and a few others, without a shuffle of ``docs``.
+
+    The ids are hashed to the places of a bit map, which is broadcast in pieces.
+    """
+    bits = min(LARGEST_MAP, BITS_PER_ID * ids.count() + 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    marked = ids.groupBy(F.bitmap_bucket_number(place).alias("_piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("_piece", F.bitmap_bucket_number(place)).join(F.broadcast(marked), "_piece") \
+        .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _compare(docs: DataFrame, candidates: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """(set_key, other_key): links that connect all linked sets of each hub."""
     def grams_of(batches):
@@ -179,12 +199,13 @@ def _compare(docs: DataFrame, candidates: DataFrame, words: int, similarity: Fra
     blocks = candidates.groupBy("hub").agg(F.count("*").alias("sets"), F.ceil(F.greatest(
         F.sum("size") / F.lit(BLOCK_GRAMS), F.count("*") / F.lit(BLOCK_SETS))).cast("int").alias("blocks")) \
         .where("sets > 1")
+    compared = candidates.join(blocks, "hub", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
     placed = candidates.join(blocks, "hub") \
         .withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
         .select(F.col("first_id").alias("doc_id"), "hub", F.least("own", "other").alias("i"),
                 F.greatest("own", "other").alias("j"))
-    return docs.join(placed, "doc_id").select("hub", "i", "j", "text") \
+    return rows_of(docs, compared).join(placed, "doc_id").select("hub", "i", "j", "text") \
         .mapInArrow(grams_of, "hub bigint, i int, j int, set_key bigint, grams binary") \
         .groupBy("hub", "i", "j").applyInArrow(linked, "set_key bigint, other_key bigint").distinct()
 

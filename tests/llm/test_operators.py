@@ -83,6 +83,18 @@ def test_linked_documents(spark, monkeypatch, words, similarity):
     assert ngram_join.link_documents(table(spark, []), words, similarity).count() == 0
 
 
+def test_only_texts_with_candidates_are_shuffled(spark):
+    docs = table(spark, [prose(k, 20) for k in range(3000)]).select("doc_id", "text")
+    wanted = [3, 700, 2999, 5000]
+    few = ngram_join.rows_of(docs, spark.createDataFrame([(k,) for k in wanted], "doc_id bigint"))
+    found = {r.doc_id for r in few.collect()}
+    assert {3, 700, 2999} <= found and len(found) < 600
+    many = ngram_join.rows_of(docs, docs.where("doc_id % 2 = 0").select("doc_id"))
+    found = {r.doc_id for r in many.collect()}
+    assert set(range(2, 3001, 2)) <= found and len(found) < 1700
+    assert ngram_join.rows_of(docs, docs.select("doc_id").limit(0)).count() == 0
+
+
 def test_repeated_lines(spark):
     line = "This line is made up and is found in MANY documents."
     texts = ODD + [f"head {k}\n {line.lower() if k % 2 else line}\t\ntail" for k in range(6)] + [f"{line}\n{line}\nend"]
