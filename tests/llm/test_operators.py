@@ -341,6 +341,47 @@ def test_a_word_is_cut_differently_at_its_places():
     assert len({pieces.encode_text(f"government {k}", model, 0.1, 1)[:12] for k in range(100)}) > 3
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.6, 1.0])
+def test_texts_encoded_together_equal_words_merged_one_by_one(monkeypatch, dropout):
+    model = pieces.load_pieces(piece_model())
+    merge = pieces._encode_skipping
+    texts = [text or "" for text in ODD] + ["  two  spaces ", "don't ²x _a_, (b)", " ", "the▁end 🎈🎈"] \
+        + [prose(k, 20 + k).replace("a ", "a, ") for k in range(100)]
+
+    def one_by_one(text):
+        key = hashlib.blake2b(text.encode(), digest_size=8, key=b"5").digest()
+        gaps = pieces.merges_between(dropout, int.from_bytes(key))
+        left, found = next(gaps), []
+        for spaces, word in re.findall("( +)([^ ]*)", " " + text if text else ""):
+            count = len(spaces)
+            for part in re.findall(r"[^\W_]+|[\W_]+", word) if word and model.joiners.isdisjoint(word) else [word]:
+                numbers, merges = [], merge(count, part, model, iter(()))[1]
+                while left < merges:
+                    numbers.append(left)
+                    left += 1 + next(gaps)
+                    merges = merge(count, part, model, iter(numbers))[1]
+                left -= merges
+                found += merge(count, part, model, iter(numbers))[0]
+                count = 0
+        return found
+
+    alone = []
+    monkeypatch.setattr(pieces, "_encode_skipping", lambda *given: alone.append(given) or merge(*given))
+    ids, bounds = pieces.encode_texts(texts, model, dropout, 5)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [one_by_one(text) for text in texts]
+    assert len(alone) < 0.3 * sum(len(text.split()) for text in texts)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
+def test_a_long_word_is_cut_the_same_after_other_texts():
+    model = pieces.load_pieces(piece_model())
+    text = "well, " * 3 + "government" * 9
+    first = pieces.encode_text(text, model, 0.3, 1)
+    assert first == pieces.encode_text(text, model, 0.3, 1)
+    assert pieces.encode_texts([prose(1, 50), text], model, 0.3, 1)[0].tobytes().endswith(first)
+
+
 def test_nearest_vectors(spark):
     pick = np.random.default_rng(2)
     rows = [(int(k), [float(x) for x in pick.normal(0, 0.2, 16)]) for k in range(700)]
